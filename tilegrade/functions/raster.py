@@ -82,6 +82,53 @@ def tissue_order(ink_sum: np.ndarray) -> np.ndarray:
     return np.lexsort((idx, -ink_sum))
 
 
+def rank_tiles(
+    img: np.ndarray, s: int, pad_mode: int, pad_value: int, threshold: float, cap: int = 0
+) -> dict:
+    """Orient, pad and cut one image, then rank its tiles by ink and mark the kept ones.
+
+    Returns the padded shape, all tiles in grid order, ink, tissue, the grid
+    order by rank, each tile's rank and the kept flags. Kept tiles are always
+    the first ranks, since tissue falls with rank.
+    """
+    arr = pad_to_grid(orient(img), s, pad_mode, pad_value)
+    tiles = cut_grid(arr, s)
+    ink_sum = ink(tiles, pad_value)
+    tis = tissue(ink_sum, s * s * arr.shape[2], pad_value)
+    order = tissue_order(ink_sum)
+    rank = np.empty_like(order)
+    rank[order] = np.arange(order.shape[0])
+    kept = (tis > threshold) | (rank == 0)
+    if cap and cap > 0:
+        kept &= rank < cap
+    return {
+        "shape": arr.shape,
+        "tiles": tiles,
+        "ink": ink_sum,
+        "tissue": tis,
+        "order": order,
+        "rank": rank,
+        "kept": kept,
+    }
+
+
+def grid_side(num_tiles: int) -> int:
+    """g = floor(sqrt(num_tiles)), the side of the square slot grid."""
+    g = int(np.sqrt(num_tiles))
+    while (g + 1) * (g + 1) <= num_tiles:
+        g += 1
+    while g * g > num_tiles:
+        g -= 1
+    return g
+
+
+def slot_ranks(kept: int, slots: int, replace: bool) -> list[int | None]:
+    """Tile rank per slot by rank order: i mod kept with ``replace``, else i or blank (None)."""
+    if kept <= 0:
+        return [None] * slots
+    return [i % kept if replace else (i if i < kept else None) for i in range(slots)]
+
+
 def position_checksum(flat: np.ndarray) -> np.ndarray:
     """Per row of a (n, k) uint8 array: sum over k of (k + 1) * value, as int64."""
     weights = np.arange(1, flat.shape[1] + 1, dtype=np.int64)

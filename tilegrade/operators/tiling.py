@@ -233,17 +233,10 @@ def cut_tiles(
                     continue
                 if marked:
                     img = R.whiten(img, R.pen_region(img, **pen_args), zero_to_white)
-                arr = R.pad_to_grid(R.orient(img), s, pad_mode, pad_value)
-                tiles = R.cut_grid(arr, s)
-                cols_n = arr.shape[1] // s
-                ink = R.ink(tiles, pad_value)
-                tis = R.tissue(ink, s * s * arr.shape[2], pad_value)
-                order = R.tissue_order(ink)
-                rank = np.empty_like(order)
-                rank[order] = np.arange(order.shape[0])
-                kept = (tis > threshold) | (rank == 0)
-                if cap > 0:
-                    kept &= rank < cap
+                ranked = R.rank_tiles(img, s, pad_mode, pad_value, threshold, cap)
+                arr_shape, tiles, ink, tis = ranked["shape"], ranked["tiles"], ranked["ink"], ranked["tissue"]
+                order, rank, kept = ranked["order"], ranked["rank"], ranked["kept"]
+                cols_n = arr_shape[1] // s
                 if masks:
                     m0 = np.zeros(img.shape[:2] + (1,), np.uint8) if msk is None else msk[:, :, :1]
                     mtiles = R.cut_grid(R.pad_to_grid(R.orient(m0), s, pad_mode, 0), s)
@@ -255,8 +248,8 @@ def cut_tiles(
                     out["grid_idx"].append(int(g))
                     out["grid_row"].append(int(g // cols_n))
                     out["grid_col"].append(int(g % cols_n))
-                    out["padded_height"].append(int(arr.shape[0]))
-                    out["padded_width"].append(int(arr.shape[1]))
+                    out["padded_height"].append(int(arr_shape[0]))
+                    out["padded_width"].append(int(arr_shape[1]))
                     out["ink"].append(int(ink[g]))
                     out["tissue"].append(float(tis[g]))
                     out["kept"].append(bool(kept[g]))
