@@ -6,10 +6,13 @@ schemas and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilegrade.operators import cohort as C
+from tilegrade.session import store_dir
 from tilegrade.sources.tables import Tables
 
 
@@ -75,3 +78,42 @@ def build_cohort(spark: SparkSession, root: str) -> DataFrame:
 
 def head_fraction(spark: SparkSession, root: str, p: float = 0.25) -> DataFrame:
     return C.head_fraction(Tables(spark, root).slides, p)
+
+
+def ingested_labels(t: Tables) -> DataFrame:
+    """One row per labelled id: cleaned label, status, patient, marker and exclusion flags."""
+    status = C.label_status(t.slides)
+    excluded = t.excluded_slides.select("image_id").distinct().withColumn("excluded", F.lit(True))
+    rows = C.marker_flags(status.join(C.patient_of(t.patients), "image_id", "left"), t.marked_slides)
+    rows = rows.join(excluded, "image_id", "left")
+    return rows.select(
+        "image_id",
+        "data_provider",
+        "isup_grade",
+        "gleason_score",
+        "patient_id",
+        F.col("marker").cast("int").alias("marked"),
+        F.coalesce(F.col("excluded"), F.lit(False)).alias("excluded"),
+        "status",
+    )
+
+
+def ingest_slide_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Validate label, patient and id-list tables and write clean, quarantined and id-list tables.
+
+    Every input is read with its declared schema. The job writes, under its
+    store folder: ``slides`` (accepted labels), ``quarantine`` (rejected
+    label rows as read, with the reason), ``marked_slides`` and
+    ``excluded_slides`` (distinct ids). It returns one row per labelled id.
+    """
+    t = Tables(spark, root)
+    base = store_dir(spark, root, "ingest_slide_labels")
+    table = ingested_labels(t)
+    table.write.mode("overwrite").parquet(os.path.join(base, "labels"))
+    stored = spark.read.parquet(os.path.join(base, "labels"))
+    stored.where(F.col("status") == "ok").write.mode("overwrite").parquet(os.path.join(base, "slides"))
+    rejected = stored.where(F.col("status") != "ok").select("image_id", F.col("status").alias("reason"))
+    t.slides.join(rejected, "image_id", "inner").write.mode("overwrite").parquet(os.path.join(base, "quarantine"))
+    for name in ("marked_slides", "excluded_slides"):
+        getattr(t, name).select("image_id").distinct().write.mode("overwrite").parquet(os.path.join(base, name))
+    return stored

@@ -14,7 +14,8 @@ from tilegrade.functions.kappa import agreement, full_confusion, quadratic_kappa
 from tilegrade.operators import predictions as PR
 from tilegrade.operators.cohort import clean_labels, patient_of
 from tilegrade.session import store_dir
-from tilegrade.sources.tables import Tables
+from tilegrade.sources.tables import Tables, table_path
+from tilegrade.streaming.incremental import validation_kappa
 
 ALL = "all"
 
@@ -257,3 +258,44 @@ def evaluate_holdout_job(spark: SparkSession, root: str) -> DataFrame:
     )
     report.write.mode("overwrite").parquet(f"{out}/report")
     return spark.read.parquet(f"{out}/report")
+
+
+def stream_validation_kappa(spark: SparkSession, root: str) -> DataFrame:
+    """Pooled validation kappa per model, kept current while predictions are read as a stream."""
+    folder = store_dir(spark, root, "stream_validation_kappa")
+    return validation_kappa(spark, table_path(root, "predictions"), Tables(spark, root).slides, folder)
+
+
+RESULT_COLUMNS = ["model", "fold", "split", "image_id", "isup_grade", "prediction", "prediction_raw", "data_provider"]
+
+
+def write_results(rows: DataFrame, store: str) -> None:
+    """Write prediction rows partitioned by model, fold and split, replacing only the partitions present."""
+    (
+        rows.select(*RESULT_COLUMNS)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("model", "fold", "split")
+        .parquet(store)
+    )
+
+
+def read_results(spark: SparkSession, store: str) -> DataFrame:
+    rows = spark.read.parquet(store)
+    return rows.select(
+        F.col("model").cast("string"),
+        F.col("fold").cast("int"),
+        F.col("split").cast("string"),
+        "image_id",
+        F.col("isup_grade").cast("int"),
+        F.col("prediction").cast("int"),
+        F.col("prediction_raw").cast("double"),
+        "data_provider",
+    )
+
+
+def result_sinks(spark: SparkSession, root: str) -> DataFrame:
+    """Write the standard prediction rows to a partitioned store and read them back."""
+    store = store_dir(spark, root, "results")
+    write_results(prediction_table(spark, root), store)
+    return read_results(spark, store)

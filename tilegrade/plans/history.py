@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tilegrade.operators import checkpoints as CK
 from tilegrade.operators import history as H
 from tilegrade.session import store_dir
-from tilegrade.sources.tables import Tables
+from tilegrade.sources.tables import Tables, table_path
+from tilegrade.streaming.incremental import history_best_step
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -121,3 +122,9 @@ def checkpoint_cleanup_job(spark: SparkSession, root: str) -> DataFrame:
     out = store_dir(spark, root, "cleanup_plan")
     plan.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+def stream_history_best_step(spark: SparkSession, root: str) -> DataFrame:
+    """Best step per run and fold, kept current while the history table is read as a stream."""
+    folder = store_dir(spark, root, "stream_history_best_step")
+    return history_best_step(spark, table_path(root, "train_history"), folder)
