@@ -105,8 +105,10 @@ def checkpoint_actions(listing: DataFrame, min_steps: int = 5, keep_n: int = 5)
 def retention_plan(listing: DataFrame, min_steps: int = 5, keep_n: int = 5) -> DataFrame:
     """Keep or drop each checkpoint and cut file; runs without a log keep everything.
 
-    A cut file follows its checkpoint (the same fold and step, four-digit
-    name); cut files that belong to no checkpoint are kept.
+    In a fold whose top checkpoint step is below ``min_steps`` (run with a
+    log), every checkpoint and cut file drops. Otherwise a cut file follows
+    its checkpoint (the same fold and step, four-digit name), and cut files
+    that belong to no checkpoint are kept.
     """
     actions = checkpoint_actions(listing, min_steps, keep_n)
     ckpt_rows = actions.select(
@@ -115,14 +117,25 @@ def retention_plan(listing: DataFrame, min_steps: int = 5, keep_n: int = 5) -> D
     owner = actions.groupBy(F.col("cut_path").alias("path")).agg(
         F.when(F.bool_or(F.col("action") == "keep"), F.lit("keep")).otherwise(F.lit("drop")).alias("_owner")
     )
-    coef_rows = cut_files(listing).join(owner, "path", "left").select(
-        "path",
-        F.lit("coef").alias("kind"),
-        "experiment",
-        "run",
-        "fold",
-        "step",
-        F.coalesce(F.col("_owner"), F.lit("keep")).alias("action"),
+    short = (
+        actions.where(F.col("has_log") & (F.col("top_step") < F.lit(min_steps)))
+        .select("experiment", "run", "fold")
+        .distinct()
+        .withColumn("_short", F.lit(True))
+    )
+    coef_rows = (
+        cut_files(listing)
+        .join(owner, "path", "left")
+        .join(short, ["experiment", "run", "fold"], "left")
+        .select(
+            "path",
+            F.lit("coef").alias("kind"),
+            "experiment",
+            "run",
+            "fold",
+            "step",
+            F.when(F.col("_short"), F.lit("drop")).otherwise(F.coalesce(F.col("_owner"), F.lit("keep"))).alias("action"),
+        )
     )
     return ckpt_rows.unionByName(coef_rows)
 
