@@ -126,7 +126,7 @@ def test_weighted_draws_balance_grades(spark, mid_root):
 
 def test_score_quantiles_rank_error(spark, small_root):
     t = Tables(spark, small_root)
-    bagged = PR.with_kind(PR.bagged_mean(t.predictions), t.predictions)
+    bagged = PR.with_kind(PR.bag_aggregate(t.predictions), t.predictions)
     scores = defaultdict(list)
     for r in bagged.where(~F.col("is_classifier") & F.col("score").isNotNull()).collect():
         scores[(r.model, r.split)].append(r.score)

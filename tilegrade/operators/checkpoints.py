@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tilegrade.session import materialize
+
 DECIMAL = r"-?\d+(?:\.\d+)?"
 # models/{experiment}/{run}/fold_{k}/ckpt_{step}_{val_loss}_{val_kappa}.pt
 CKPT_PATTERN = rf"^models/([^/]+)/([^/]+)/fold_(\d+)/ckpt_(\d+)_({DECIMAL})_({DECIMAL})\.pt$"
@@ -110,6 +112,7 @@ def retention_plan(listing: DataFrame, min_steps: int = 5, keep_n: int = 5) -> D
     its checkpoint (the same fold and step, four-digit name), and cut files
     that belong to no checkpoint are kept.
     """
+    listing = materialize(listing.select("path"))
     actions = checkpoint_actions(listing, min_steps, keep_n)
     ckpt_rows = actions.select(
         "path", F.lit("ckpt").alias("kind"), "experiment", "run", "fold", "step", "action"
@@ -188,5 +191,10 @@ def directory_plan(listing: DataFrame, min_steps: int = 5, keep_n: int = 5) -> D
 
 
 def cleanup_plan(listing: DataFrame, min_steps: int = 5, keep_n: int = 5) -> DataFrame:
-    """The whole plan: checkpoint, cut file, fold directory and run directory rows."""
+    """The whole plan: checkpoint, cut file, fold directory and run directory rows.
+
+    The listing's paths are kept once, so every part of the plan reads them
+    from that copy instead of listing or scanning the source again.
+    """
+    listing = materialize(listing.select("path"))
     return retention_plan(listing, min_steps, keep_n).unionByName(directory_plan(listing, min_steps, keep_n))

@@ -89,19 +89,33 @@ def linear_tile_scores(tiles: DataFrame, weights: Sequence[float], bias: float =
 def extremes(scored: DataFrame, r: int = 4) -> DataFrame:
     """(encoder, image_id, extremes): the R highest then the R lowest scores, both descending.
 
-    Each side is a row-number filter, which Spark evaluates as a partial top-k
-    before the shuffle; only 2R rows per slide reach the final grouping. Slides
-    with fewer than R tiles get null; the sides overlap below 2R tiles.
+    Each tile is stacked as a candidate for the top side and for the bottom
+    side, and one row-number filter per (slide, side) keeps R of each; Spark
+    evaluates that filter as a partial top-k before the shuffle, so only 2R
+    rows per slide and task move, however many tiles a slide has, and the
+    features are read once. Slides with fewer than R tiles get null; the
+    sides overlap below 2R tiles.
     """
-    hi = Window.partitionBy(*SLIDE_KEY).orderBy(F.col("score").desc(), F.col("tile_rank").asc())
-    lo = Window.partitionBy(*SLIDE_KEY).orderBy(F.col("score").asc(), F.col("tile_rank").desc())
-    top = scored.withColumn("_r", F.row_number().over(hi)).where(F.col("_r") <= r).select(
-        *SLIDE_KEY, "score", "_r", F.lit(0).alias("_side")
+    side = F.col("_side")
+    score = F.col("score")
+    stacked = scored.select(*SLIDE_KEY, "score", "tile_rank", F.explode(F.array(F.lit(0), F.lit(1))).alias("_side"))
+    # Top side: score descending (NaN first), then rank ascending.
+    # Bottom side: score ascending (NaN last), then rank descending.
+    keyed = stacked.select(
+        *SLIDE_KEY,
+        "score",
+        "_side",
+        F.when(side == 0, F.when(F.isnan(score), 0).otherwise(1))
+        .otherwise(F.when(F.isnan(score), 1).otherwise(0))
+        .alias("_nan"),
+        F.when(side == 0, score).otherwise(-score).alias("_k"),
+        F.when(side == 0, F.col("tile_rank")).otherwise(-F.col("tile_rank")).alias("_t"),
     )
-    bottom = scored.withColumn("_r", F.row_number().over(lo)).where(F.col("_r") <= r).select(
-        *SLIDE_KEY, "score", "_r", F.lit(1).alias("_side")
+    order = Window.partitionBy(*SLIDE_KEY, "_side").orderBy(
+        F.col("_nan").asc(), F.col("_k").desc(), F.col("_t").asc()
     )
-    both = top.unionByName(bottom).groupBy(*SLIDE_KEY).agg(
+    kept = keyed.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= r)
+    both = kept.groupBy(*SLIDE_KEY).agg(
         F.array_sort(F.collect_list(F.struct(F.col("_side"), F.col("_r"), F.col("score")))).alias("_s"),
         F.count(F.when(F.col("_side") == 0, 1)).alias("_n_top"),
     )
@@ -123,12 +137,22 @@ def dense_head(vec: Column, hidden: Sequence[Sequence[float]], out: Sequence[flo
 
 
 def align_branches(pooled: DataFrame, encoders: Sequence[str]) -> DataFrame:
-    """(image_id, features): slides present in every branch, vectors concatenated in branch order."""
-    joined = None
-    for i, enc in enumerate(encoders):
-        side = pooled.where(F.col("encoder") == enc).select("image_id", F.col("pooled").alias(f"_b{i}"))
-        joined = side if joined is None else joined.join(side, "image_id", "inner")
-    return joined.select("image_id", F.concat(*[F.col(f"_b{i}") for i in range(len(encoders))]).alias("features"))
+    """(image_id, features): slides present in every branch, vectors concatenated in branch order.
+
+    One grouping by slide gathers every branch's vector, so the pooled table
+    is computed once whatever the number of branches.
+    """
+    enc = list(encoders)
+    gathered = pooled.where(F.col("encoder").isin(enc)).groupBy("image_id").agg(
+        *[F.max(F.when(F.col("encoder") == e, F.col("pooled"))).alias(f"_b{i}") for i, e in enumerate(enc)]
+    )
+    present = None
+    for i in range(len(enc)):
+        c = F.col(f"_b{i}").isNotNull()
+        present = c if present is None else present & c
+    return gathered.where(present).select(
+        "image_id", F.concat(*[F.col(f"_b{i}") for i in range(len(enc))]).alias("features")
+    )
 
 
 def slot_layout(

@@ -56,11 +56,8 @@ def _drop_internal(df: DataFrame, alias: str) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.startswith(f"_{alias}_")])
 
 
-def bagged_mean(predictions: DataFrame, width: int | None = None) -> DataFrame:
-    """Per (model, fold, split, image_id): mean valid raw score, element-wise mean logits, bag count.
-
-    Rows equal in all columns count once; null and NaN raw scores are skipped.
-    """
+def bag_aggregate(predictions: DataFrame, width: int | None = None) -> DataFrame:
+    """The bag aggregate behind bagged_mean: one row per (model, fold, split, image_id)."""
     width = array_width(predictions, "logits") if width is None else width
     rows = predictions.distinct()
     agg = rows.groupBy(*BAG_KEY).agg(
@@ -72,18 +69,30 @@ def bagged_mean(predictions: DataFrame, width: int | None = None) -> DataFrame:
     return _drop_internal(out, "lg").select(*BAG_KEY, "score", "logits", "n_bags")
 
 
+def bagged_mean(predictions: DataFrame, width: int | None = None) -> DataFrame:
+    """Per (model, fold, split, image_id): mean valid raw score, element-wise mean logits, bag count.
+
+    Rows equal in all columns count once; null and NaN raw scores are skipped.
+    """
+    return bag_aggregate(predictions, width).select(*BAG_KEY, "score", "logits", "n_bags")
+
+
 def model_kinds(predictions: DataFrame) -> DataFrame:
-    """(model, is_classifier): a model is a classifier when most of its rows carry logits."""
+    """(model, is_classifier): a model is a classifier when most of its rows carry logits.
+
+    A per-model count with map-side partial aggregation: it reads three columns
+    and shuffles one row per model and task.
+    """
     return predictions.groupBy("model").agg(
-        (
-            F.count(F.col("logits")) > F.count(valid_score(F.col("prediction_raw")))
-        ).alias("is_classifier")
+        (F.count(F.col("logits")) > F.count(valid_score(F.col("prediction_raw")))).alias("is_classifier")
     )
 
 
-def with_kind(bagged: DataFrame, predictions: DataFrame) -> DataFrame:
-    return bagged.join(model_kinds(predictions), "model", "left").withColumn(
-        "is_classifier", F.coalesce(F.col("is_classifier"), F.lit(False))
+def with_kind(bags: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Add ``is_classifier`` from the models' raw rows."""
+    return (
+        bags.join(model_kinds(predictions), "model", "left")
+        .withColumn("is_classifier", F.coalesce(F.col("is_classifier"), F.lit(False)))
     )
 
 
@@ -96,14 +105,12 @@ def standard_grade(cuts=DEFAULT_CUTS) -> Column:
 
 def graded_bags(predictions: DataFrame, width: int | None = None, cuts=DEFAULT_CUTS) -> DataFrame:
     """bagged_mean rows with ``is_classifier`` and the standard ``prediction``."""
-    return with_kind(bagged_mean(predictions, width), predictions).withColumn(
-        "prediction", standard_grade(cuts)
-    )
+    return with_kind(bag_aggregate(predictions, width), predictions).withColumn("prediction", standard_grade(cuts))
 
 
 def grade_regression(predictions: DataFrame, cuts=DEFAULT_CUTS) -> DataFrame:
     """Regression models' bag-averaged scores graded with ordinal cuts."""
-    bagged = with_kind(bagged_mean(predictions), predictions).where(~F.col("is_classifier"))
+    bagged = with_kind(bag_aggregate(predictions), predictions).where(~F.col("is_classifier"))
     return bagged.select(*BAG_KEY, grade_with_cuts(F.col("score"), cuts).alias("prediction"))
 
 
@@ -136,8 +143,9 @@ def with_truth(graded: DataFrame, slides: DataFrame) -> DataFrame:
 
 def validation_rows(predictions: DataFrame, slides: DataFrame) -> DataFrame:
     """Graded validation rows with truth: the rows every validation metric is computed on."""
-    bagged = bagged_mean(predictions.where(F.col("split") == "val"))
-    graded = with_kind(bagged, predictions).withColumn("prediction", standard_grade())
+    graded = with_kind(bag_aggregate(predictions.where(F.col("split") == "val")), predictions).withColumn(
+        "prediction", standard_grade()
+    )
     return with_truth(graded, slides)
 
 
@@ -153,7 +161,4 @@ def holdout_scores(predictions: DataFrame, width: int | None = None, cuts=DEFAUL
         *elementwise_mean("logits", width, "lg"),
     )
     out = _drop_internal(agg.withColumn("logits", finish_elementwise(width, "lg")), "lg")
-    out = out.join(model_kinds(predictions), "model", "left").withColumn(
-        "is_classifier", F.coalesce(F.col("is_classifier"), F.lit(False))
-    )
-    return out.withColumn("prediction", standard_grade(cuts))
+    return with_kind(out, predictions).withColumn("prediction", standard_grade(cuts))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilegrade.functions.hashing import exact_rank, uniform
+from tilegrade.session import materialize
 
 DEFAULT_SEED = 42069
 HOLDOUT_STRATA = ["isup_grade", "data_provider"]
@@ -127,7 +128,7 @@ def holdout_split(
     strata_cols: Sequence[str] = HOLDOUT_STRATA,
 ) -> DataFrame:
     """(patient_id, is_test): ceil(test_size * U) unforced patients, apportioned over strata."""
-    patients = patient_table(cohort, strata_cols, strata_cols)
+    patients = materialize(patient_table(cohort, strata_cols, strata_cols))
     return holdout_from(patients, test_size, seed).select("patient_id", "is_test")
 
 
@@ -139,7 +140,7 @@ def kfold_assign(
     fold_cols: Sequence[str] = FOLD_STRATA,
 ) -> DataFrame:
     """(patient_id, fold) for the patients outside the holdout."""
-    patients = holdout_from(patient_table(cohort, HOLDOUT_STRATA, fold_cols), test_size, seed)
+    patients = materialize(holdout_from(materialize(patient_table(cohort, HOLDOUT_STRATA, fold_cols)), test_size, seed))
     return folds_from(patients, k, seed)
 
 
@@ -147,7 +148,7 @@ def patient_folds(
     cohort: DataFrame, test_size: float = 0.1, k: int = 10, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """(patient_id, fold, is_test): holdout patients have a null fold."""
-    patients = holdout_from(patient_table(cohort), test_size, seed)
+    patients = materialize(holdout_from(materialize(patient_table(cohort)), test_size, seed))
     folds = folds_from(patients, k, seed)
     return patients.join(folds, "patient_id", "left").select(
         "patient_id", F.when(~F.col("is_test"), F.col("fold")).alias("fold"), "is_test"

@@ -161,7 +161,7 @@ def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
 def approx_score_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
     """Approximate deciles of bag-averaged regression scores per model and split."""
     t = Tables(spark, root)
-    bagged = PR.with_kind(PR.bagged_mean(t.predictions), t.predictions)
+    bagged = PR.with_kind(PR.bag_aggregate(t.predictions), t.predictions)
     rows = bagged.where(~F.col("is_classifier") & F.col("score").isNotNull())
     probs = [round(0.1 * i, 1) for i in range(1, 10)]
     return rows.groupBy("model", "split").agg(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tilegrade.operators import features as FT
 from tilegrade.plans.cohort import cohort_of
+from tilegrade.session import materialize
 from tilegrade.sources.tables import Tables
 
 # A fixed example head for scoring pooled vectors: 32 inputs, 8 hidden units.
@@ -52,28 +53,32 @@ def branch_alignment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encoder_coverage(spark: SparkSession, root: str) -> DataFrame:
-    """Per encoder: cohort slides with stored features, slides missing, tiles and the largest count."""
+    """Per encoder: cohort slides with stored features, slides missing, tiles and the largest count.
+
+    One aggregation over the tile features gives, per (encoder, slide), the
+    distinct ranks with non-null features; it is kept once and both the
+    encoder list and the cohort coverage are read from it.
+    """
     t = Tables(spark, root)
-    cohort = cohort_of(t).select("image_id")
+    cohort = materialize(cohort_of(t).select("image_id"))
     size = cohort.count()
-    per_slide = (
-        t.tile_features.where(F.col("features").isNotNull())
-        .groupBy("encoder", "image_id")
-        .agg(F.count_distinct("tile_rank").alias("_tiles"))
-        .join(cohort, "image_id", "left_semi")
+    per_slide = materialize(
+        t.tile_features.groupBy("encoder", "image_id").agg(
+            F.count_distinct(F.when(F.col("features").isNotNull(), F.col("tile_rank"))).alias("_tiles")
+        )
     )
-    stats = per_slide.groupBy("encoder").agg(
+    covered = per_slide.where(F.col("_tiles") > 0).join(cohort, "image_id", "left_semi")
+    stats = covered.groupBy("encoder").agg(
         F.count(F.lit(1)).alias("covered"),
         F.sum("_tiles").alias("tiles"),
         F.max("_tiles").alias("max_tiles"),
     )
-    encoders = t.tile_features.select("encoder").distinct()
-    out = encoders.join(stats, "encoder", "left")
-    covered = F.coalesce(F.col("covered"), F.lit(0)).cast("long")
+    out = per_slide.select("encoder").distinct().join(stats, "encoder", "left")
+    n_covered = F.coalesce(F.col("covered"), F.lit(0)).cast("long")
     return out.select(
         "encoder",
-        covered.alias("covered"),
-        (F.lit(size) - covered).cast("long").alias("missing"),
+        n_covered.alias("covered"),
+        (F.lit(size) - n_covered).cast("long").alias("missing"),
         F.coalesce(F.col("tiles"), F.lit(0)).cast("long").alias("tiles"),
         F.col("max_tiles").cast("long").alias("max_tiles"),
     )

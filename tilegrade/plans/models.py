@@ -16,7 +16,7 @@ from tilegrade.operators import splits as S
 from tilegrade.plans.cohort import cohort_of
 from tilegrade.plans.features import pooled_slides
 from tilegrade.plans.tiling import _files_exist
-from tilegrade.session import store_dir
+from tilegrade.session import materialize, store_dir
 from tilegrade.sources.tables import Tables
 
 PRIMARY_MODEL = "reg_r34_224"
@@ -44,7 +44,7 @@ def _features(t: Tables, encoders) -> DataFrame:
 
 def _head_scores(spark: SparkSession, root: str, encoders, folds=None) -> DataFrame:
     t = Tables(spark, root)
-    cohort = cohort_of(t)
+    cohort = materialize(cohort_of(t))
     roles = S.split_by_fold(S.fold_column(cohort, folds if folds is not None else S.stand_in_folds(cohort)))
     frame = HD.fold_frame(_features(t, encoders), roles, cohort)
     return HD.score_folds(frame)
@@ -112,7 +112,7 @@ def run_folds(spark: SparkSession, root: str, name: str, model: str, encoders, f
     """
     t = Tables(spark, root)
     base = store_dir(spark, root, name)
-    cohort = cohort_of(t)
+    cohort = materialize(cohort_of(t))
     roles = S.split_by_fold(S.fold_column(cohort, S.patient_folds(cohort)))
     frame = None
     for f in folds:

@@ -13,7 +13,7 @@ from tilegrade.operators import splits as S
 from tilegrade.operators.tiling import tile_version
 from tilegrade.plans.cohort import cohort_of
 from tilegrade.plans.tiling import CAP, LEVEL, PAD_MODE, SIZE, _files_exist, slides_at_level, with_slide_stats
-from tilegrade.session import store_dir
+from tilegrade.session import materialize, store_dir
 from tilegrade.sources.tables import Tables
 
 NUM_TILES = 16
@@ -65,13 +65,13 @@ def stats_for(t: Tables, cohort: DataFrame, folds: DataFrame) -> DataFrame:
 
 def fold_image_stats(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    cohort = cohort_of(t)
+    cohort = materialize(cohort_of(t))
     return stats_for(t, cohort, S.stand_in_folds(cohort))
 
 
 def split_augment_plan(spark: SparkSession, root: str, fold: int = 0, tta_val: bool = False,
                        tta_test: bool = True, test_bags: int = 5) -> DataFrame:
-    cohort = cohort_of(Tables(spark, root))
+    cohort = materialize(cohort_of(Tables(spark, root)))
     roles = S.split_by_fold(S.fold_column(cohort, S.stand_in_folds(cohort))).where(F.col("fold") == fold)
     bags = F.when(F.col("split") == "test", F.lit(test_bags)).otherwise(F.lit(1))
     augmented = (
@@ -158,7 +158,7 @@ def cohort_folds_stats_job(spark: SparkSession, root: str, session: str = DEFAUL
     """
     t = Tables(spark, root)
     base = store_dir(spark, root, "cohort_folds_stats_job")
-    cohort = cohort_of(t)
+    cohort = materialize(cohort_of(t))
     folds = saved_split(spark, os.path.join(base, "folds"), session, lambda: S.patient_folds(cohort))
     folds = folds.drop("session")
     check_no_leak(folds)

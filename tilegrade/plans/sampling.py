@@ -2,30 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilegrade.operators import sampling as SM
 from tilegrade.plans.cohort import cohort_of
+from tilegrade.functions.sizing import small_side
+from tilegrade.session import materialize
 from tilegrade.sources.tables import Tables
 
 
 def batch_stratified(spark: SparkSession, root: str) -> DataFrame:
-    cohort = cohort_of(Tables(spark, root))
+    cohort = materialize(cohort_of(Tables(spark, root)).select("image_id", "isup_grade"))
     return SM.stratified_batches(cohort, "isup_grade", batch_size=16, drop_last=False, epoch=0)
 
 
 def epoch_batches(spark: SparkSession, root: str) -> DataFrame:
-    cohort = cohort_of(Tables(spark, root))
+    cohort = materialize(cohort_of(Tables(spark, root)).select("image_id"))
     return SM.epoch_batches(cohort, batch_size=4, mode="sequential", drop_last=True)
 
 
 def weighted_draws(spark: SparkSession, root: str) -> DataFrame:
     """As many draws as cohort slides, weighted by inverse grade frequency."""
-    cohort = cohort_of(Tables(spark, root))
-    weighted = cohort.withColumn(
-        "w", F.lit(1.0) / F.count(F.lit(1)).over(Window.partitionBy("isup_grade"))
-    )
+    cohort = materialize(cohort_of(Tables(spark, root)).select("image_id", "isup_grade"))
+    per_grade = cohort.groupBy("isup_grade").agg((F.lit(1.0) / F.count(F.lit(1))).alias("w"))
+    weighted = cohort.join(small_side(per_grade), "isup_grade")
     return SM.weighted_draws(spark, weighted, "w")
 
 

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tilegrade.operators import splits as S
 from tilegrade.plans.cohort import cohort_of
+from tilegrade.session import materialize
 from tilegrade.sources.tables import Tables
 
 
 def _cohort(spark: SparkSession, root: str) -> DataFrame:
-    return cohort_of(Tables(spark, root))
+    return materialize(cohort_of(Tables(spark, root)))
 
 
 def forced_groups(spark: SparkSession, root: str) -> DataFrame:

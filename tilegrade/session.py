@@ -6,7 +6,7 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_SCRATCH: dict[str, str] = {}
 
@@ -40,6 +40,8 @@ def shared_dir(spark: SparkSession) -> str:
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(conf)
         return conf
     ctx_dir = spark.sparkContext.getCheckpointDir()
     if ctx_dir:
@@ -54,6 +56,18 @@ def shared_dir(spark: SparkSession) -> str:
     return _LOCAL_SCRATCH[key]
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
+
+    For small derived tables (one row per slide or patient) that a plan reads
+    several times: later reads scan the checkpoint instead of recomputing the
+    joins and aggregations over the large inputs, and a lost executor does
+    not force that recomputation either.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def store_dir(spark: SparkSession, root: str, name: str) -> str:
     """A stable store folder for job ``name`` over the input tables at ``root``.
 
