@@ -156,3 +156,18 @@ def test_augment_laws(spark, tiny_root):
         sums = summary[(r.image_id, r.tile_rank)].sum
         for c in range(3):
             assert abs(r.ymean[c] - (r.gain * sums[c] / 256 + r.shift)) < 1e-9
+
+
+def test_shift_augment_identity_when_not_applied(spark, tiny_root):
+    kept = {(r.image_id, r.tile_rank): r.grid_idx for r in tiling.select_tiles(spark, tiny_root).collect()}
+    grid = {(r.image_id, r.grid_idx): r.checksum for r in tiling.orient_pad_grid(spark, tiny_root).collect()}
+    rows = tiling.shift_augment(spark, tiny_root).collect()
+    assert {(r.image_id, r.tile_rank) for r in rows} == set(kept)
+    applied = 0
+    for r in rows:
+        assert -45 <= r.angle <= 45 and 0.9 <= r.scale <= 1.1 and abs(r.dx) <= 0.0625 and abs(r.dy) <= 0.0625
+        if (r.angle, r.scale, r.dx, r.dy) == (0.0, 1.0, 0.0, 0.0):
+            assert r.checksum == grid[(r.image_id, kept[(r.image_id, r.tile_rank)])]
+        else:
+            applied += 1
+    assert 0 < applied < len(rows)

@@ -212,3 +212,49 @@ def test_erosion_treats_outside_as_set():
     full = np.ones((6, 6), bool)
     assert R.erode(full).all()
     assert not R.dilate(np.zeros((6, 6), bool)).any()
+
+
+def brute_warp(img, angle, scale, dx, dy):
+    """Per-pixel inverse mapping with bilinear weights and mirrored borders."""
+    import math
+
+    h, w, ch = img.shape
+    t = math.radians(angle)
+    a, b = scale * math.cos(t), scale * math.sin(t)
+    cx, cy = w / 2, h / 2
+    m = [[a, b, (1 - a) * cx - b * cy + dx * w], [-b, a, b * cx + (1 - a) * cy + dy * h]]
+    det = m[0][0] * m[1][1] - m[0][1] * m[1][0]
+
+    def mirror(i, n):
+        if n == 1:
+            return 0
+        while i < 0 or i >= n:
+            i = -i if i < 0 else 2 * (n - 1) - i
+        return i
+
+    out = np.zeros_like(img)
+    for y in range(h):
+        for x in range(w):
+            u, v = x - m[0][2], y - m[1][2]
+            sx = (m[1][1] * u - m[0][1] * v) / det
+            sy = (-m[1][0] * u + m[0][0] * v) / det
+            x0, y0 = math.floor(sx), math.floor(sy)
+            fx, fy = sx - x0, sy - y0
+            for c in range(ch):
+                p00 = img[mirror(y0, h), mirror(x0, w), c]
+                p01 = img[mirror(y0, h), mirror(x0 + 1, w), c]
+                p10 = img[mirror(y0 + 1, h), mirror(x0, w), c]
+                p11 = img[mirror(y0 + 1, h), mirror(x0 + 1, w), c]
+                val = (p00 * (1 - fx) + p01 * fx) * (1 - fy) + (p10 * (1 - fx) + p11 * fx) * fy
+                out[y, x, c] = min(255, max(0, int(np.rint(val))))
+    return out
+
+
+@pytest.mark.parametrize("params", [(0.0, 1.0, 0.0, 0.0), (30.0, 1.1, 0.05, -0.05), (-45.0, 0.9, -0.0625, 0.03)])
+def test_affine_warp_matches_pixel_loop(params):
+    img = make_slide(10, 10, 21)
+    got = R.affine_warp(img, *params)
+    want = brute_warp(img, *params)
+    assert np.abs(got.astype(int) - want.astype(int)).max() <= 1
+    if params == (0.0, 1.0, 0.0, 0.0):
+        assert np.array_equal(got, img)

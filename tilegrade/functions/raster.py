@@ -152,6 +152,51 @@ def flip_transpose(tile: np.ndarray, t: bool, v: bool, h: bool) -> np.ndarray:
     return np.ascontiguousarray(out)
 
 
+def reflect_101(idx: np.ndarray, n: int) -> np.ndarray:
+    """Fold indexes into 0..n-1 by mirroring about the edge pixels (dcb|abcd|cba)."""
+    if n == 1:
+        return np.zeros_like(idx)
+    period = 2 * (n - 1)
+    idx = np.mod(idx, period)
+    return np.where(idx >= n, period - idx, idx)
+
+
+def affine_matrix(width: int, height: int, angle: float, scale: float, dx: float, dy: float) -> np.ndarray:
+    """2 x 3 forward map: rotate by ``angle`` degrees (counter-clockwise) and scale about the
+    image centre (width / 2, height / 2), then shift by (dx * width, dy * height)."""
+    theta = np.deg2rad(angle)
+    a, b = scale * np.cos(theta), scale * np.sin(theta)
+    cx, cy = width / 2.0, height / 2.0
+    return np.array(
+        [
+            [a, b, (1 - a) * cx - b * cy + dx * width],
+            [-b, a, b * cx + (1 - a) * cy + dy * height],
+        ]
+    )
+
+
+def affine_warp(img: np.ndarray, angle: float, scale: float, dx: float, dy: float) -> np.ndarray:
+    """Warp an (H, W, C) uint8 image by ``affine_matrix``: bilinear sampling, mirrored borders.
+
+    Each output pixel takes the value at the inverse-mapped source position.
+    """
+    h, w = img.shape[:2]
+    fwd = np.vstack([affine_matrix(w, h, angle, scale, dx, dy), [0.0, 0.0, 1.0]])
+    inv = np.linalg.inv(fwd)
+    ys, xs = np.mgrid[0:h, 0:w].astype(np.float64)
+    sx = inv[0, 0] * xs + inv[0, 1] * ys + inv[0, 2]
+    sy = inv[1, 0] * xs + inv[1, 1] * ys + inv[1, 2]
+    x0, y0 = np.floor(sx).astype(np.int64), np.floor(sy).astype(np.int64)
+    fx, fy = (sx - x0)[..., None], (sy - y0)[..., None]
+    xa, xb = reflect_101(x0, w), reflect_101(x0 + 1, w)
+    ya, yb = reflect_101(y0, h), reflect_101(y0 + 1, h)
+    src = img.astype(np.float64)
+    top = src[ya, xa] * (1 - fx) + src[ya, xb] * fx
+    bottom = src[yb, xa] * (1 - fx) + src[yb, xb] * fx
+    out = top * (1 - fy) + bottom * fy
+    return np.clip(np.rint(out), 0, 255).astype(np.uint8)
+
+
 def erode(mask: np.ndarray, element: np.ndarray = ELLIPSE_5X5, times: int = 1) -> np.ndarray:
     """Binary erosion; cells outside the image count as set."""
     out = mask.astype(bool)

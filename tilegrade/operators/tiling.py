@@ -412,6 +412,19 @@ def with_gain_shift_mean(tiles: DataFrame, col: str = "tile") -> DataFrame:
     return with_kernel_columns(tiles, compute, [T.StructField("ymean", T.ArrayType(T.DoubleType()))])
 
 
+def with_affine(tiles: DataFrame, col: str = "tile") -> DataFrame:
+    """Replace the tile by its affine warp with the row's angle, scale, dx and dy (``{col}_aug``)."""
+
+    def compute(batch: pa.RecordBatch) -> dict[str, list]:
+        params = [batch.column(c).to_pylist() for c in ("angle", "scale", "dx", "dy")]
+        out = []
+        for tile, angle, scale, dx, dy in zip(_decode(batch.column(col)), *params):
+            out.append(None if tile is None else _raster(R.affine_warp(tile, angle, scale, dx, dy)))
+        return {f"{col}_aug": out}
+
+    return with_kernel_columns(tiles, compute, [T.StructField(f"{col}_aug", IMAGE)])
+
+
 # ---------------------------------------------------------------------------
 # Whole-image kernels
 

@@ -216,6 +216,46 @@ def brightness_contrast_augment(
     return TL.with_gain_shift_mean(params).select("image_id", "tile_rank", "gain", "shift", "ymean")
 
 
+def shift_augment(
+    spark: SparkSession,
+    root: str,
+    shift_limit: float = 0.0625,
+    scale_limit: float = 0.1,
+    rotate_limit: float = 45.0,
+    p: float = 0.5,
+    seed: int = DEFAULT_SEED,
+    epoch: int = 0,
+) -> DataFrame:
+    """Kept tiles with a repeatable random shift, scale and rotation, and the warped tile's checksum.
+
+    With probability ``p`` a tile is warped by a shift of up to ``shift_limit``
+    of its size on each axis, a scale within 1 +- ``scale_limit`` and a
+    rotation within +- ``rotate_limit`` degrees (bilinear, mirrored border);
+    otherwise it is left as it is (angle 0, scale 1, no shift).
+    """
+    tiles = kept_tiles(Tables(spark, root))
+
+    def draw(name: str):
+        return uniform(seed, f"{name}:{epoch}", "image_id", "tile_rank")
+
+    on = draw("shift") < p
+
+    def spread(name: str, limit: float):
+        return draw(name) * (2 * limit) - limit
+
+    params = tiles.select(
+        "image_id",
+        "tile_rank",
+        "tile",
+        F.when(on, spread("angle", rotate_limit)).otherwise(F.lit(0.0)).alias("angle"),
+        F.when(on, 1.0 + spread("scale", scale_limit)).otherwise(F.lit(1.0)).alias("scale"),
+        F.when(on, spread("dx", shift_limit)).otherwise(F.lit(0.0)).alias("dx"),
+        F.when(on, spread("dy", shift_limit)).otherwise(F.lit(0.0)).alias("dy"),
+    )
+    warped = TL.with_checksum(TL.with_affine(params), col="tile_aug")
+    return warped.select("image_id", "tile_rank", "angle", "scale", "dx", "dy", "checksum")
+
+
 # ---------------------------------------------------------------------------
 # Stored tiles
 
