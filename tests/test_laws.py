@@ -171,3 +171,15 @@ def test_shift_augment_identity_when_not_applied(spark, tiny_root):
         else:
             applied += 1
     assert 0 < applied < len(rows)
+
+
+def test_tiling_profile_agrees_with_tile_scores(spark, tiny_root):
+    scores = defaultdict(list)
+    for r in tiling.tissue_scores(spark, tiny_root).collect():
+        scores[r.image_id].append(r.tissue)
+    kept = Counter(r.image_id for r in tiling.select_tiles(spark, tiny_root).collect())
+    for r in tiling.tiling_profile(spark, tiny_root).collect():
+        assert r.grid_tiles == len(scores[r.image_id])
+        assert r.kept_tiles == kept[r.image_id] >= 1
+        assert abs(r.best_tissue - max(scores[r.image_id])) < 1e-12
+        assert abs(r.kept_share - r.kept_tiles / r.grid_tiles) < 1e-12

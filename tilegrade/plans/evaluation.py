@@ -299,3 +299,19 @@ def result_sinks(spark: SparkSession, root: str) -> DataFrame:
     store = store_dir(spark, root, "results")
     write_results(prediction_table(spark, root), store)
     return read_results(spark, store)
+
+
+def calibration_by_grade(spark: SparkSession, root: str) -> DataFrame:
+    """Per regression model, validation fold and true grade: count, mean and spread of raw scores.
+
+    Where the mean scores of neighbouring grades sit shows where ordinal cuts
+    belong and which grades a model confuses, before any cut fitting.
+    """
+    rows = validation(spark, root).where(~F.col("is_classifier") & F.col("score").isNotNull())
+    return rows.groupBy("model", "fold", "isup_grade").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("score").alias("mean_score"),
+        F.stddev_samp("score").alias("sd_score"),
+        F.min("score").alias("min_score"),
+        F.max("score").alias("max_score"),
+    )

@@ -101,6 +101,24 @@ def tile_channel_stats(spark: SparkSession, root: str) -> DataFrame:
     return tiles.select("image_id", "tile_rank", "mean", "std")
 
 
+def tiling_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per slide: grid size, kept tiles, kept share and tissue of the kept and best tiles.
+
+    A quality check of the tissue threshold: slides that keep only their
+    fallback tile (blank or faint scans) or nearly their whole grid stand out.
+    """
+    tiles = kept_tiles(Tables(spark, root), pixels=False, keep_all=True)
+    return tiles.groupBy("image_id").agg(
+        F.count(F.lit(1)).cast("int").alias("grid_tiles"),
+        F.count(F.when(F.col("kept"), 1)).cast("int").alias("kept_tiles"),
+        (F.count(F.when(F.col("kept"), 1)) / F.count(F.lit(1))).alias("kept_share"),
+        F.avg(F.when(F.col("kept"), F.col("tissue"))).alias("mean_kept_tissue"),
+        F.max("tissue").alias("best_tissue"),
+        F.max("padded_height").alias("padded_height"),
+        F.max("padded_width").alias("padded_width"),
+    )
+
+
 def tile_counts_of(tiles: DataFrame) -> DataFrame:
     return tiles.groupBy("image_id").agg(F.count(F.lit(1)).cast("int").alias("num_tiles"))
 
