@@ -160,7 +160,7 @@ def with_slide_stats(spark: SparkSession, tiles: DataFrame, slides: DataFrame, *
     fallback = table.where(F.col("stratum").isNull()).select(
         F.col("norm_mean").alias("_gm"), F.col("norm_std").alias("_gs")
     )
-    provider = slide_providers(slides)
+    provider = small_side(slide_providers(slides))
     staged = (
         tiles.join(provider, "image_id", "left")
         .join(per_provider, F.col("data_provider") == F.col("stratum"), "left")
@@ -323,7 +323,7 @@ def tile_slides_job(
     level: int = LEVEL,
     pad_mode: int = PAD_MODE,
     threshold: float = THRESHOLD,
-    files_per_chunk: int = 64,
+    chunks: int = 32,
 ) -> DataFrame:
     """The tiling job: tile every non-excluded level slide and store tiles, counts and a quarantine.
 
@@ -335,8 +335,9 @@ def tile_slides_job(
     * ``counts/tile_version=V``: kept tiles per slide;
     * ``quarantine/tile_version=V``: slides whose level rows disagree.
 
-    The image table is processed in chunks of input files; each chunk commits
-    on its own, so a rerun after a stop tiles only the chunks not yet written.
+    The image table is processed in ``chunks`` groups of input files; each
+    chunk is one job over all of its files and commits on its own, so a rerun
+    after a stop tiles only the chunks not yet written.
     Slides stored more than once are handled in a chunk of their own. Marked
     slides are cleaned of pen marks in the same pass as tiling.
     """
@@ -375,14 +376,18 @@ def tile_slides_job(
             tiles.write.mode("overwrite").parquet(target)
 
     files = sorted(spark.read.parquet(table_path(root, "slide_images")).inputFiles())
-    for k in range(0, len(files), files_per_chunk):
-        part = spark.read.schema(t.slide_images.schema).parquet(*files[k : k + files_per_chunk])
+    per_chunk = max(1, -(-len(files) // max(1, int(chunks))))
+    for k in range(0, len(files), per_chunk):
+        part = spark.read.schema(t.slide_images.schema).parquet(*files[k : k + per_chunk])
         part = part.where(F.col("level") == F.lit(level)).join(repeated, "image_id", "left_anti")
-        write_chunk(f"{k // files_per_chunk:05d}", tile_chunk(part.select("image_id", "image", "mask")))
+        write_chunk(f"{k // per_chunk:05d}", tile_chunk(part.select("image_id", "image", "mask")))
 
-    clean, quarantine = TL.level_images(t.slide_images.join(repeated, "image_id", "left_semi"), level)
-    write_chunk("repeated", tile_chunk(clean))
     quarantine_dir = os.path.join(base, "quarantine", f"tile_version={version}")
+    if repeated.limit(1).count() > 0:
+        clean, quarantine = TL.level_images(t.slide_images.join(repeated, "image_id", "left_semi"), level)
+        write_chunk("repeated", tile_chunk(clean))
+    else:
+        quarantine = spark.createDataFrame([], "image_id string, versions int")
     if not _files_exist(spark, os.path.join(quarantine_dir, "_SUCCESS")):
         quarantine.write.mode("overwrite").parquet(quarantine_dir)
 
