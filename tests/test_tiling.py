@@ -258,3 +258,72 @@ def test_affine_warp_matches_pixel_loop(params):
     assert np.abs(got.astype(int) - want.astype(int)).max() <= 1
     if params == (0.0, 1.0, 0.0, 0.0):
         assert np.array_equal(got, img)
+
+
+def brute_pen_region(rgb, ink_limit, erosions, min_extent, dilations):
+    """Pixel loops for pen-outline removal: erode, 8-components, fill each, filter by extent, dilate."""
+    h, w = rgb.shape[:2]
+    elem = [(dy - 2, dx - 2) for dy in range(5) for dx in range(5) if R.ELLIPSE_5X5[dy, dx]]
+    cur = [[rgb[y, x, 0] <= ink_limit for x in range(w)] for y in range(h)]
+    for _ in range(erosions):
+        cur = [
+            [all(cur[y + dy][x + dx] if 0 <= y + dy < h and 0 <= x + dx < w else True for dy, dx in elem)
+             for x in range(w)]
+            for y in range(h)
+        ]
+    labels, n = brute_components(cur, diagonal=True)
+    region = [[False] * w for _ in range(h)]
+    for k in range(1, n + 1):
+        cells = [(y, x) for y in range(h) for x in range(w) if labels[y][x] == k]
+        ys = [c[0] for c in cells]
+        xs = [c[1] for c in cells]
+        if max(ys) - min(ys) <= min_extent or max(xs) - min(xs) <= min_extent:
+            continue
+        comp = [[labels[y][x] == k for x in range(w)] for y in range(h)]
+        outside = [[False] * w for _ in range(h)]
+        stack = [(y, x) for y in range(h) for x in range(w) if (y in (0, h - 1) or x in (0, w - 1)) and not comp[y][x]]
+        for y, x in stack:
+            outside[y][x] = True
+        while stack:
+            y, x = stack.pop()
+            for dy, dx in ((1, 0), (-1, 0), (0, 1), (0, -1)):
+                ny, nx = y + dy, x + dx
+                if 0 <= ny < h and 0 <= nx < w and not comp[ny][nx] and not outside[ny][nx]:
+                    outside[ny][nx] = True
+                    stack.append((ny, nx))
+        for y in range(h):
+            for x in range(w):
+                if not outside[y][x]:
+                    region[y][x] = True
+    for _ in range(dilations):
+        region = [
+            [any(region[y + dy][x + dx] for dy, dx in elem if 0 <= y + dy < h and 0 <= x + dx < w) for x in range(w)]
+            for y in range(h)
+        ]
+    return np.array(region, dtype=bool)
+
+
+def outlined_slide(seed):
+    rng = np.random.default_rng(seed)
+    img = np.full((40, 36, 3), 235, np.uint8)
+    img[rng.integers(0, 40, 60), rng.integers(0, 36, 60)] = (0, 120, 90)
+    for _ in range(3):
+        y0, x0 = rng.integers(0, 20), rng.integers(0, 18)
+        y1, x1 = y0 + rng.integers(4, 20), x0 + rng.integers(4, 18)
+        t = int(rng.integers(1, 7))
+        ink = rng.integers(0, 190, 3)
+        img[y0 : y1 + 1, x0 : x0 + t] = ink
+        img[y0 : y1 + 1, x1 : x1 + t] = ink
+        img[y0 : y0 + t, x0 : x1 + 1] = ink
+        if rng.random() < 0.7:
+            img[y1 : y1 + t, x0 : x1 + 1] = ink
+    return img
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3, 4])
+@pytest.mark.parametrize("params", [(200, 0, 5, 0), (200, 1, 3, 1), (150, 0, 8, 2)])
+def test_pen_region_matches_pixel_loops(seed, params):
+    img = outlined_slide(seed)
+    got = R.pen_region(img, *params)
+    want = brute_pen_region(img, *params)
+    assert np.array_equal(got, want)
