@@ -189,6 +189,7 @@ def cut_tiles(
     masks: bool = False,
     pen: dict | None = None,
     flush_rows: int = 4096,
+    flush_bytes: int = 32 << 20,
 ) -> DataFrame:
     """Tiles of each slide row (image_id, image[, mask]), ranked by tissue.
 
@@ -203,7 +204,8 @@ def cut_tiles(
     null mask counts as zeros) is cut alongside as a one-channel raster.
     With ``pen`` (keyword arguments of ``raster.pen_region`` plus
     ``zero_to_white``), rows whose boolean ``pen`` column is true are cleaned
-    of pen marks before tiling, in the same pass.
+    of pen marks before tiling, in the same pass. Output batches are cut at
+    ``flush_rows`` tiles or ``flush_bytes`` of pixels, whichever comes first.
     """
     R.check_pad_mode(pad_mode)
     ship_package()
@@ -223,6 +225,7 @@ def cut_tiles(
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = fresh()
+        pending = 0
         for batch in batches:
             ids = batch.column("image_id").to_pylist()
             imgs = _decode(batch.column("image"))
@@ -255,11 +258,14 @@ def cut_tiles(
                     out["kept"].append(bool(kept[g]))
                     if pixels:
                         out["tile"].append(_raster(tiles[g]))
+                        pending += tiles[g].nbytes
                     if masks:
                         out["mask_tile"].append(_raster(mtiles[g]))
-                if len(out["image_id"]) >= flush_rows:
-                    yield emit(out)
-                    out = fresh()
+                        pending += mtiles[g].nbytes
+                    if len(out["image_id"]) >= flush_rows or pending >= flush_bytes:
+                        yield emit(out)
+                        out = fresh()
+                        pending = 0
         if out["image_id"]:
             yield emit(out)
 
