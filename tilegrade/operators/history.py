@@ -2,15 +2,21 @@
 
 History is keyed by (run, fold, step). A run restarted after a stop logs some
 steps again, later; the latest log of a step wins. Merging is a ``max_by``
-aggregation (partial aggregation, one shuffle), and every metric afterwards is
-a window partitioned by (run, fold) and ordered by step, so each run's fold is
-one bounded window partition and runs spread over all tasks.
+aggregation (partial aggregation, one shuffle). Running means and best-so-far
+flags are computed in step buckets: per-bucket aggregates, a prefix over the
+small bucket table, then a window inside each bucket, so even a fold that holds
+most of the log is spread over many tasks. The moving average is a sequential
+recurrence and walks each fold once.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tilegrade.functions.sizing import ship_package
 
 HISTORY_COLUMNS = [
     "run",
@@ -49,36 +55,78 @@ def merge_history(history: DataFrame) -> DataFrame:
     return merged.select(*KEY, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
-def _by_step(frame_end: int = 0):
+STEP_BUCKET = 1024
+
+
+def _bucketed(merged: DataFrame, bucket: int, per_bucket, offsets) -> DataFrame:
+    """Rows with ``_b`` = step // bucket and the prefix values of all earlier buckets of their fold.
+
+    ``per_bucket`` are aggregate Columns over one bucket; ``offsets`` maps each
+    of their names to the window function that combines earlier buckets. The
+    bucket table holds one row per (run, fold, bucket), so its window over a
+    fold is small however long the run; the per-row windows then partition by
+    (run, fold, bucket), so no fold's whole log sits in one task.
+    """
+    staged = merged.withColumn("_b", F.floor(F.col("step") / F.lit(bucket)))
+    buckets = staged.groupBy("run", "fold", "_b").agg(*per_bucket)
+    earlier = Window.partitionBy("run", "fold").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = buckets.select("run", "fold", "_b", *[fn(F.col(c)).over(earlier).alias(f"_o_{c}") for c, fn in offsets.items()])
+    return staged.join(prefix, ["run", "fold", "_b"], "inner")
+
+
+def _within(frame_end: int):
     return (
-        Window.partitionBy("run", "fold")
+        Window.partitionBy("run", "fold", "_b")
         .orderBy("step")
         .rowsBetween(Window.unboundedPreceding, frame_end)
     )
 
 
-def running_epoch_metrics(merged: DataFrame) -> DataFrame:
+def running_epoch_metrics(merged: DataFrame, bucket: int = STEP_BUCKET) -> DataFrame:
     """Cumulative mean of training loss and kappa up to each step (nulls skipped)."""
-    w = _by_step(0)
-    return merged.select(
+    rows = _bucketed(
+        merged,
+        bucket,
+        [
+            F.sum("loss").alias("sl"),
+            F.count("loss").alias("nl"),
+            F.sum("kappa_score").alias("sk"),
+            F.count("kappa_score").alias("nk"),
+        ],
+        {"sl": F.sum, "nl": F.sum, "sk": F.sum, "nk": F.sum},
+    )
+    w = _within(0)
+
+    def running_mean(col: str, s: str, n: str) -> F.Column:
+        total = F.coalesce(F.col(f"_o_{s}"), F.lit(0.0)) + F.coalesce(F.sum(col).over(w), F.lit(0.0))
+        count = F.coalesce(F.col(f"_o_{n}"), F.lit(0)) + F.count(col).over(w)
+        return F.when(count > 0, total / count)
+
+    return rows.select(
         "run",
         "fold",
         "step",
-        F.avg("loss").over(w).alias("cum_loss"),
-        F.avg("kappa_score").over(w).alias("cum_kappa"),
+        running_mean("loss", "sl", "nl").alias("cum_loss"),
+        running_mean("kappa_score", "sk", "nk").alias("cum_kappa"),
     )
 
 
-def improvement_flags(merged: DataFrame) -> DataFrame:
+def improvement_flags(merged: DataFrame, bucket: int = STEP_BUCKET) -> DataFrame:
     """Steps whose validation loss (kappa) strictly beats every earlier non-null value."""
-    before = _by_step(-1)
-    prev_min = F.min("val_loss").over(before)
-    prev_max = F.max("val_kappa_score").over(before)
+    rows = _bucketed(
+        merged,
+        bucket,
+        [F.min("val_loss").alias("mn"), F.max("val_kappa_score").alias("mx")],
+        {"mn": F.min, "mx": F.max},
+    )
+    before = _within(-1)
+    prev_min = F.least(F.col("_o_mn"), F.min("val_loss").over(before))
+    prev_max = F.greatest(F.col("_o_mx"), F.max("val_kappa_score").over(before))
     loss_best = F.col("val_loss").isNotNull() & (prev_min.isNull() | (F.col("val_loss") < prev_min))
     kappa_best = F.col("val_kappa_score").isNotNull() & (
         prev_max.isNull() | (F.col("val_kappa_score") > prev_max)
     )
-    flagged = merged.select(
+    flagged = rows.select(
         "run", "fold", "step", loss_best.alias("loss_best"), kappa_best.alias("kappa_best")
     )
     return flagged.withColumn("saves", F.col("loss_best") | F.col("kappa_best"))
@@ -100,28 +148,39 @@ def moving_average(merged: DataFrame, beta: float = 0.1, column: str = "val_loss
     """Exponential moving average per (run, fold) over steps, restarting after a null or zero.
 
     ma = v when the previous ma is null or 0, else beta * v + (1 - beta) * previous;
-    a null v gives a null ma. The recursion runs over each fold's sorted step
-    list, which is bounded by the training length.
+    a null v gives a null ma. The recurrence is sequential within a fold, so each
+    fold's log is one group, walked once in step order (linear in its length);
+    folds spread over all tasks.
     """
-    steps = merged.groupBy("run", "fold").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("step"), F.col(column).alias("v")))).alias("_s")
-    )
-    b = F.lit(float(beta))
-    empty = F.array().cast("array<struct<step:int,ma:double>>")
-
-    def step(acc, x):
-        prev = F.element_at(acc, -1)["ma"]
-        restart = (F.size(acc) == 0) | prev.isNull() | (prev == 0)
-        ma = F.when(x["v"].isNull(), F.lit(None).cast("double")).when(restart, x["v"]).otherwise(
-            b * x["v"] + (1 - b) * prev
-        )
-        return F.concat(acc, F.array(F.struct(x["step"].alias("step"), ma.alias("ma"))))
-
-    series = steps.select("run", "fold", F.explode(F.aggregate("_s", empty, step)).alias("e"))
-    return series.select(
-        "run", "fold", F.col("e.step").alias("step"), F.col("e.ma").alias(f"ma_{column}")
+    ship_package()
+    name = f"ma_{column}"
+    schema = T.StructType(
+        [
+            T.StructField("run", T.StringType()),
+            T.StructField("fold", T.IntegerType()),
+            T.StructField("step", T.IntegerType()),
+            T.StructField(name, T.DoubleType()),
+        ]
     )
 
+    def walk(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("step")
+        out = []
+        prev = None
+        for v in pdf["v"].tolist():
+            if v is None or v != v:
+                ma = None
+            elif prev is None or prev == 0:
+                ma = float(v)
+            else:
+                ma = beta * v + (1 - beta) * prev
+            out.append(ma)
+            prev = ma
+        return pd.DataFrame({"run": pdf["run"], "fold": pdf["fold"], "step": pdf["step"], name: out})
+
+    rows = merged.select("run", "fold", "step", F.col(column).cast("double").alias("v"))
+    return rows.groupBy("run", "fold").applyInPandas(walk, schema)
+
 
 def training_time_summary(history: DataFrame) -> DataFrame:
     """Per (run, fold): distinct steps, logged rows, redone rows, merged seconds and wall span."""
