@@ -183,3 +183,33 @@ def test_tiling_profile_agrees_with_tile_scores(spark, tiny_root):
         assert r.kept_tiles == kept[r.image_id] >= 1
         assert abs(r.best_tissue - max(scores[r.image_id])) < 1e-12
         assert abs(r.kept_share - r.kept_tiles / r.grid_tiles) < 1e-12
+
+
+def test_random_slot_layout_is_a_repeatable_permutation(spark):
+    from tilegrade.operators.features import slot_layout
+
+    slides = spark.createDataFrame([("a", 3), ("b", 16), ("c", 40), ("d", 1)], "image_id string, M int")
+    rows = slot_layout(slides, num_tiles=16, replace=False, bags=2, sample_random=True).collect()
+    again = slot_layout(slides.repartition(3), num_tiles=16, replace=False, bags=2, sample_random=True).collect()
+    assert sorted(rows) == sorted(again)
+    per = defaultdict(list)
+    for r in rows:
+        per[(r.image_id, r.bag)].append((r.slot, r.tile_rank))
+    m = {"a": 3, "b": 16, "c": 40, "d": 1}
+    for (img, bag), cells in per.items():
+        ranks = [t for _, t in sorted(cells) if t is not None]
+        assert len(cells) == 16
+        assert len(set(ranks)) == len(ranks) == min(16, m[img])
+        assert all(0 <= t < m[img] for t in ranks)
+    assert [t for _, t in sorted(per[("c", 0)])] != [t for _, t in sorted(per[("c", 1)])]
+
+
+def test_order_rank_with_shared_prefixes(spark):
+    from tilegrade.functions.hashing import string_order_rank
+
+    ids = [f"slide_0000_{i:05d}" for i in range(300)] + [f"x{i}" for i in range(7)]
+    df = spark.createDataFrame([(i,) for i in ids], "image_id string")
+    got = {r.image_id: r.rank for r in string_order_rank(df, "image_id", total="n").collect()}
+    assert got == {k: i for i, k in enumerate(sorted(ids))}
+    again = {r.image_id: r.rank for r in string_order_rank(df.repartition(5), "image_id", partitions=3).collect()}
+    assert again == got

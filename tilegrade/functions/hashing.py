@@ -94,14 +94,31 @@ def string_order_rank(
     by: Sequence[str] = (),
     name: str = "rank",
     total: str | None = None,
-    prefix: int = 3,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Exact rank by a string column in byte order, bucketed by its leading characters."""
-    return exact_rank(
-        df,
-        order=[F.col(key)],
-        bucket=F.substring(F.col(key), 1, prefix),
-        by=by,
-        name=name,
-        total=total,
+    """Exact 0-based rank by ``key`` in byte order (keys distinct within ``by``).
+
+    Rows are range-partitioned on (by, key), so each partition holds one
+    contiguous, sampled-to-balance slice of the order whatever the keys look
+    like. Per-partition counts, prefix-summed over the small count table, give
+    each partition its offset, and a row number inside the partition finishes
+    the rank.
+    """
+    by = list(by)
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *[F.col(c) for c in by], F.col(key)).withColumn(
+        "_part", F.spark_partition_id()
+    )
+    counts = ranged.groupBy("_part", *by).agg(F.count(F.lit(1)).alias("_cnt"))
+    running = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_cnt").over(running), F.lit(0)))
+    if total:
+        offsets = offsets.withColumn(total, F.sum("_cnt").over(Window.partitionBy(*by)))
+    offsets = offsets.drop("_cnt")
+    within = Window.partitionBy("_part", *by).orderBy(F.col(key))
+    return (
+        ranged.join(offsets, ["_part"] + by, "inner")
+        .withColumn(name, (F.col("_offset") + F.row_number().over(within) - 1).cast("long"))
+        .drop("_part", "_offset")
     )

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilegrade.functions.hashing import uniform
+from tilegrade.functions.hashing import uniform, uniform_rank
 
 PRIMARY_ENCODER = "enc_r34_224"
 SECONDARY_ENCODER = "enc_r50_300"
@@ -184,11 +184,10 @@ def slot_layout(
     grid = grid.withColumn("_pos", pos)
     if not sample_random:
         return grid.select("image_id", F.col("bag").cast("int"), F.col("slot").cast("int"), F.col("_pos").cast("int").alias("tile_rank"))
-    perm = base.withColumn("_rank", F.explode(F.sequence(F.lit(0), F.col("M") - 1))).withColumn(
-        "_u", uniform(seed, "slots", F.col("bag"), "image_id", F.col("_rank"))
-    )
-    order = Window.partitionBy("image_id", "bag").orderBy("_u", "_rank")
-    perm = perm.withColumn("_pos", F.row_number().over(order) - 1).select("image_id", "bag", "_pos", "_rank")
+    perm = base.withColumn("_rank", F.explode(F.sequence(F.lit(0), F.col("M") - 1)))
+    perm = uniform_rank(
+        perm, uniform(seed, "slots", F.col("bag"), "image_id", F.col("_rank")), ["_rank"], by=["image_id", "bag"], name="_pos"
+    ).select("image_id", "bag", "_pos", "_rank")
     return grid.join(perm, ["image_id", "bag", "_pos"], "left").select(
         "image_id", F.col("bag").cast("int"), F.col("slot").cast("int"), F.col("_rank").cast("int").alias("tile_rank")
     )
