@@ -91,3 +91,23 @@ def test_tiling_job_resumes_only_missing_chunks(spark, tiny_root, scratch_dir):
     counts = spark.read.parquet(os.path.join(base, "counts", "tile_version=train_tiles_16_0_1_0"))
     per_slide = {r.image_id: r.num_tiles for r in counts.collect()}
     assert sum(per_slide.values()) == len(first)
+
+
+def test_training_job_resumes_at_the_first_unfinished_fold(spark, small_root, scratch_dir):
+    from tilegrade.plans import models
+
+    root = os.path.join(scratch_dir, "tables")
+    copy_tables(spark, small_root, root)
+    first = sorted(models.train_score_job(spark, root).collect())
+    base = store_dir(spark, root, "train_score_job")
+    folds = [os.path.join(base, "predictions", "model=reg_r34_224", f"fold={f}") for f in range(5)]
+    done = {f: snapshot(p) for f, p in enumerate(folds)}
+    # simulate a stop before fold 4 finished: its last output never committed
+    os.remove(os.path.join(base, "history", "model=reg_r34_224", "fold=4", "_SUCCESS"))
+    second = sorted(models.train_score_job(spark, root).collect())
+    assert second == first
+    for f in range(4):
+        assert snapshot(folds[f]) == done[f]
+    assert snapshot(folds[4]) != done[4]
+    assert {r.fold for r in first} == set(range(5))
+    assert all(0 <= r.prediction <= 5 for r in first)

@@ -60,8 +60,13 @@ def blend_head_fit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _fold_outputs(spark: SparkSession, base: str, model: str, fold: int, scored: DataFrame, cohort: DataFrame) -> None:
-    """Fit cuts on the fold's validation rows, grade val and test, write predictions, cuts and history."""
-    cuts = fitted_cuts(scored.where(F.col("split") == "val"), ["fold"])
+    """Fit cuts on the fold's validation rows, grade val and test, write predictions, cuts and history.
+
+    The fold's scores and cuts are small and used several times, so each is
+    computed once.
+    """
+    scored = materialize(scored)
+    cuts = materialize(fitted_cuts(scored.where(F.col("split") == "val"), ["fold"]))
     graded = (
         scored.join(cuts.select("fold", "cuts"), "fold", "left")
         .withColumn("cuts", F.coalesce(F.col("cuts"), F.array(*[F.lit(c) for c in DEFAULT_CUTS])))
@@ -82,15 +87,12 @@ def _fold_outputs(spark: SparkSession, base: str, model: str, fold: int, scored:
     cuts.select(F.lit(model).alias("model"), "fold", "cuts", "kappa_default", "kappa_fitted").write.mode(
         "overwrite"
     ).parquet(os.path.join(base, "cuts", f"model={model}", f"fold={fold}"))
-    stored = spark.read.parquet(target)
-    history = stored.agg(
+    history = scored.agg(
         F.lit(model).alias("run"),
         F.lit(fold).alias("fold"),
         F.lit(1).alias("step"),
-        F.avg(F.when(F.col("split") == "val", F.pow(F.col("prediction_raw") - F.col("isup_grade"), 2))).alias(
-            "val_loss"
-        ),
-    ).join(cuts.select(F.col("kappa_fitted").alias("val_kappa_score")), how="cross")
+        F.avg(F.when(F.col("split") == "val", F.pow(F.col("score") - F.col("isup_grade"), 2))).alias("val_loss"),
+    ).join(cuts.select("fold", F.col("kappa_fitted").alias("val_kappa_score")), "fold", "left")
     history.write.mode("overwrite").parquet(os.path.join(base, "history", f"model={model}", f"fold={fold}"))
     checkpoints = history.select(
         F.lit(model).alias("run"),

@@ -153,23 +153,21 @@ def stats_table(spark: SparkSession, global_stats=GLOBAL_STATS, provider_stats=P
     return spark.createDataFrame(rows, "stratum string, norm_mean array<double>, norm_std array<double>")
 
 
-def with_slide_stats(spark: SparkSession, tiles: DataFrame, slides: DataFrame, **stats) -> DataFrame:
-    """Attach each tile's normalisation statistics: its provider's if listed, else the global ones."""
-    table = F.broadcast(stats_table(spark, **stats))
-    per_provider = table.where(F.col("stratum").isNotNull())
-    fallback = table.where(F.col("stratum").isNull()).select(
-        F.col("norm_mean").alias("_gm"), F.col("norm_std").alias("_gs")
-    )
+def with_slide_stats(
+    spark: SparkSession, tiles: DataFrame, slides: DataFrame, global_stats=GLOBAL_STATS, provider_stats=PROVIDER_STATS
+) -> DataFrame:
+    """Attach each row's normalisation statistics: its provider's if listed, else the global ones."""
+    per_provider = F.broadcast(stats_table(spark, global_stats, provider_stats).where(F.col("stratum").isNotNull()))
     provider = small_side(slide_providers(slides))
-    staged = (
-        tiles.join(provider, "image_id", "left")
-        .join(per_provider, F.col("data_provider") == F.col("stratum"), "left")
-        .crossJoin(fallback)
+    staged = tiles.join(provider, "image_id", "left").join(
+        per_provider, F.col("data_provider") == F.col("stratum"), "left"
     )
+    fallback_mean = F.array(*[F.lit(float(v)) for v in global_stats[0]])
+    fallback_std = F.array(*[F.lit(float(v)) for v in global_stats[1]])
     return staged.select(
         *tiles.columns,
-        F.coalesce("norm_mean", "_gm").alias("norm_mean"),
-        F.coalesce("norm_std", "_gs").alias("norm_std"),
+        F.coalesce("norm_mean", fallback_mean).alias("norm_mean"),
+        F.coalesce("norm_std", fallback_std).alias("norm_std"),
     )
 
 
