@@ -126,10 +126,25 @@ def extremes(scored: DataFrame, r: int = 4) -> DataFrame:
     return both.select(*SLIDE_KEY, out.alias("extremes"))
 
 
-def dense_head(vec: Column, hidden: Sequence[Sequence[float]], out: Sequence[float]) -> Column:
-    """Bias-free two-layer head: sum_j relu(v . W[:, j]) * u_j, with W given as rows W[i][j]."""
+def dense_head(
+    vec: Column,
+    hidden: Sequence[Sequence[float]],
+    out: Sequence[float],
+    batch_norm: tuple[Sequence[float], Sequence[float], Sequence[float], Sequence[float]] | None = None,
+    eps: float = 1e-5,
+) -> Column:
+    """Bias-free two-layer head: sum_j bn(relu(v . W[:, j])) * u_j, with W given as rows W[i][j].
+
+    ``batch_norm`` = (running mean, running variance, gamma, beta) per hidden
+    unit applies the scoring-time batch norm after the ReLU:
+    (h - mean) / sqrt(var + eps) * gamma + beta. Dropout is the identity when scoring.
+    """
     n_hidden = len(out)
     h = [F.greatest(dot(vec, [row[j] for row in hidden]), F.lit(0.0)) for j in range(n_hidden)]
+    if batch_norm is not None:
+        mean, var, gamma, beta = batch_norm
+        scale = [float(gamma[j]) / float(var[j] + eps) ** 0.5 for j in range(n_hidden)]
+        h = [(h[j] - F.lit(float(mean[j]))) * F.lit(scale[j]) + F.lit(float(beta[j])) for j in range(n_hidden)]
     total = F.lit(0.0)
     for j in range(n_hidden):
         total = total + h[j] * F.lit(float(out[j]))
