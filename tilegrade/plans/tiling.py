@@ -101,6 +101,21 @@ def tile_channel_stats(spark: SparkSession, root: str) -> DataFrame:
     return tiles.select("image_id", "tile_rank", "mean", "std")
 
 
+def unlabelled_slide_tiles(spark: SparkSession, root: str) -> DataFrame:
+    """Kept tiles of slides that have an image but no label row, as tiled at scoring time.
+
+    Nothing is stored: the tiles feed scoring directly. Labelled ids are
+    removed before the kernel with a size-checked broadcast anti-join.
+    """
+    t = Tables(spark, root)
+    labelled = small_side(t.slides.select("image_id").distinct())
+    images = slides_at_level(t).join(labelled, "image_id", "left_anti")
+    tiles = TL.with_channel_stats(
+        TL.cut_tiles(images, size=SIZE, pad_mode=PAD_MODE, threshold=THRESHOLD, cap=CAP)
+    )
+    return tiles.select("image_id", "tile_rank", "grid_idx", "tissue", "mean", "std")
+
+
 def tiling_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per slide: grid size, kept tiles, kept share and tissue of the kept and best tiles.
 
