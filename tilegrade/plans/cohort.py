@@ -24,35 +24,42 @@ def cohort_of(t: Tables, **kwargs) -> DataFrame:
 
 
 def available_slides(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled slides with at least one stored image, at any level."""
     t = Tables(spark, root)
     return C.available_slides(t.slides, t.slide_images)
 
 
 def parse_gleason(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct label row with its Gleason score cleaned, 'negative' read as 0+0, and split into its two patterns."""
     return C.parse_gleason(Tables(spark, root).slides)
 
 
 def attach_patients(spark: SparkSession, root: str) -> DataFrame:
+    """Each labelled slide with its patient (the smallest listed id), null when unmapped."""
     t = Tables(spark, root)
     return C.attach_patients(t.slides, t.patients)
 
 
 def marker_flag(spark: SparkSession, root: str) -> DataFrame:
+    """Each labelled slide flagged 1 when it is on the pen-marked list, else 0."""
     t = Tables(spark, root)
     return C.marker_flag(t.slides, t.marked_slides)
 
 
 def drop_excluded(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled slides that are not on the exclusion list."""
     t = Tables(spark, root)
     return C.drop_excluded(t.slides, t.excluded_slides)
 
 
 def attach_tile_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Each labelled slide with its number of stored tiles for the primary encoder (null when never tiled)."""
     t = Tables(spark, root)
     return C.attach_tile_counts(t.slides, t.tile_features)
 
 
 def exact_subsample(spark: SparkSession, root: str, p: float = 0.25) -> DataFrame:
+    """Exactly floor(n p) labelled slides, drawn repeatably without replacement, for quick trial runs."""
     return C.exact_subsample(Tables(spark, root).slides, p)
 
 
@@ -68,15 +75,18 @@ def subset_filter(spark: SparkSession, root: str, subset=None) -> DataFrame:
 
 
 def min_tiles_filter(spark: SparkSession, root: str, min_tiles: int = 6) -> DataFrame:
+    """Labelled slides with strictly more than ``min_tiles`` stored tiles."""
     t = Tables(spark, root)
     return C.min_tiles_filter(C.attach_tile_counts(t.slides, t.tile_features), min_tiles)
 
 
 def build_cohort(spark: SparkSession, root: str) -> DataFrame:
+    """The training cohort: accepted, imaged, not excluded slides with Gleason parts, patient, marker and tile count above 6."""
     return cohort_of(Tables(spark, root))
 
 
 def head_fraction(spark: SparkSession, root: str, p: float = 0.25) -> DataFrame:
+    """The first ceil(n p) labelled slides in id order, the quick-run subset used before blending."""
     return C.head_fraction(Tables(spark, root).slides, p)
 
 

@@ -28,18 +28,22 @@ def _provider_or_all(df: DataFrame) -> DataFrame:
 
 
 def bagged_mean(spark: SparkSession, root: str) -> DataFrame:
+    """Each slide's raw outputs averaged over test-time bags (element-wise for logits), before any grading."""
     return PR.bagged_mean(Tables(spark, root).predictions)
 
 
 def grade_with_cuts(spark: SparkSession, root: str) -> DataFrame:
+    """Regression models' bag-averaged scores graded with the default ordinal cuts."""
     return PR.grade_regression(Tables(spark, root).predictions)
 
 
 def default_grading(spark: SparkSession, root: str) -> DataFrame:
+    """Grades without fitted cuts: argmax of logits, or the score rounded half to even."""
     return PR.default_grading(Tables(spark, root).predictions)
 
 
 def prediction_table(spark: SparkSession, root: str) -> DataFrame:
+    """The standard prediction rows: truth, grade, raw score or logits and provider per model, fold, split and slide."""
     t = Tables(spark, root)
     return PR.prediction_table(t.predictions, t.slides)
 
@@ -50,14 +54,17 @@ def validation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quadratic_kappa(spark: SparkSession, root: str) -> DataFrame:
+    """Quadratic weighted kappa of validation grades per model and fold."""
     return kappa_by(validation(spark, root), ["model", "fold"])
 
 
 def provider_kappa(spark: SparkSession, root: str) -> DataFrame:
+    """Quadratic weighted kappa of validation grades per model, fold and data provider."""
     return kappa_by(validation(spark, root), ["model", "fold", "data_provider"])
 
 
 def grade_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Share of validation slides graded exactly right, per model and fold."""
     rows = validation(spark, root).where(F.col("prediction").isNotNull())
     return rows.groupBy("model", "fold").agg(
         F.count(F.lit(1)).alias("n"),
@@ -66,6 +73,7 @@ def grade_accuracy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Validation counts of true against predicted grade per model, over every pair of labels seen."""
     return full_confusion(validation(spark, root), ["model"])
 
 
@@ -88,6 +96,7 @@ def _regression_val(spark: SparkSession, root: str) -> DataFrame:
 
 
 def regression_losses(spark: SparkSession, root: str) -> DataFrame:
+    """Mean squared, absolute and smooth-L1 error of regression scores on validation rows, per model and fold."""
     rows = _regression_val(spark, root).where(F.col("score").isNotNull())
     s, y = F.col("score"), F.col("isup_grade").cast("double")
     return rows.groupBy("model", "fold").agg(
@@ -99,6 +108,7 @@ def regression_losses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cauchy_loss(spark: SparkSession, root: str) -> DataFrame:
+    """Cauchy loss of regression scores on validation rows, mean and sum per model and fold."""
     rows = _regression_val(spark, root)
     s, y = F.col("score"), F.col("isup_grade").cast("double")
     loss = F.when(s.isNotNull(), L.cauchy(s, y))
@@ -109,6 +119,7 @@ def cauchy_loss(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clipped_mse(spark: SparkSession, root: str) -> DataFrame:
+    """Squared error of regression scores that ignores overshoot beyond the grade bounds, per model and fold."""
     rows = _regression_val(spark, root)
     s, y = F.col("score"), F.col("isup_grade").cast("double")
     loss = F.when(s.isNotNull(), L.clipped_squared_error(s, y))
@@ -120,6 +131,7 @@ def _classifier_val(spark: SparkSession, root: str) -> DataFrame:
 
 
 def label_smoothing_xent(spark: SparkSession, root: str, smoothing: float = 0.1) -> DataFrame:
+    """Cross-entropy of classifier logits, plain and with 0.1 label smoothing, per model and fold."""
     rows = _classifier_val(spark, root)
     x, y = F.col("logits"), F.col("isup_grade")
     return rows.groupBy("model", "fold").agg(
@@ -130,6 +142,7 @@ def label_smoothing_xent(spark: SparkSession, root: str, smoothing: float = 0.1)
 
 
 def logit_bce(spark: SparkSession, root: str) -> DataFrame:
+    """Binary cross-entropy of classifier logits against one-hot grades, per model and fold."""
     rows = _classifier_val(spark, root)
     x, y = F.col("logits"), F.col("isup_grade")
     return rows.groupBy("model", "fold").agg(

@@ -27,15 +27,18 @@ def pooled_slides(t: Tables) -> DataFrame:
 
 
 def concat_pool_slides(spark: SparkSession, root: str) -> DataFrame:
+    """Each slide's tile feature vectors pooled into one: per-dimension maxima followed by means."""
     return pooled_slides(Tables(spark, root))
 
 
 def gem_pool_slides(spark: SparkSession, root: str) -> DataFrame:
+    """Generalised-mean pooling (p = 3) of each slide's tile features per dimension."""
     feats = Tables(spark, root).tile_features
     return FT.gem_pool(FT.resolved_tiles(feats), FT.feature_width(feats), p=3.0, eps=1e-6)
 
 
 def chowder_extremes(spark: SparkSession, root: str, r: int = 4) -> DataFrame:
+    """Each slide's four highest and four lowest linear tile scores, a multiple-instance summary."""
     feats = Tables(spark, root).tile_features
     width = FT.feature_width(feats)
     scored = FT.linear_tile_scores(FT.resolved_tiles(feats), [1.0 / width] * width, 0.0)
@@ -43,12 +46,14 @@ def chowder_extremes(spark: SparkSession, root: str, r: int = 4) -> DataFrame:
 
 
 def dense_head_scores(spark: SparkSession, root: str) -> DataFrame:
+    """A fixed bias-free two-layer ReLU head applied to each slide's pooled vector."""
     pooled = pooled_slides(Tables(spark, root))
     w, u = head_weights()
     return pooled.select("encoder", "image_id", FT.dense_head(F.col("pooled"), w, u).alias("score"))
 
 
 def branch_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """Slides pooled under both encoders, their vectors concatenated in branch order."""
     return FT.align_branches(pooled_slides(Tables(spark, root)), [FT.PRIMARY_ENCODER, FT.SECONDARY_ENCODER])
 
 
@@ -90,10 +95,12 @@ def _layout(t: Tables, replace: bool) -> DataFrame:
 
 
 def tile_slot_layout(spark: SparkSession, root: str) -> DataFrame:
+    """Each cohort slide's 16 tile slots filled by rank, repeating tiles when a slide is short."""
     return _layout(Tables(spark, root), replace=True)
 
 
 def load_tile_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Stored tile features for every slot request of the layout, repeated requests kept."""
     t = Tables(spark, root)
     requests = _layout(t, replace=True)
     return FT.tile_requests(requests, t.tile_features).select("image_id", "slot", "tile_rank", "features")

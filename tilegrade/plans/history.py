@@ -81,18 +81,22 @@ def ingest_training_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def running_epoch_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Cumulative mean of training loss and kappa over the merged steps of each run and fold."""
     return H.running_epoch_metrics(merged(spark, root))
 
 
 def improvement_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Steps whose validation loss or kappa beats every earlier step: the steps that save a checkpoint."""
     return H.improvement_flags(merged(spark, root))
 
 
 def moving_average_metric(spark: SparkSession, root: str) -> DataFrame:
+    """Exponential moving average of validation loss per run and fold, restarting after a gap."""
     return H.moving_average(merged(spark, root), beta=0.1, column="val_loss")
 
 
 def training_time_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and fold: steps completed, rows logged, steps redone after restarts, training seconds and wall span."""
     return H.training_time_summary(Tables(spark, root).train_history)
 
 
@@ -109,10 +113,12 @@ def best_and_latest_step(spark: SparkSession, root: str) -> DataFrame:
 
 
 def checkpoint_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    """Checkpoint paths of the model directory listing parsed into experiment, run, fold, step, loss and kappa."""
     return CK.catalogue(Tables(spark, root).checkpoint_files)
 
 
 def checkpoint_retention_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Keep or drop per checkpoint and cut file: short folds go entirely, otherwise the five newest checkpoints stay."""
     return CK.retention_plan(Tables(spark, root).checkpoint_files).drop("experiment")
 
 

@@ -51,10 +51,12 @@ def _head_scores(spark: SparkSession, root: str, encoders, folds=None) -> DataFr
 
 
 def fold_head_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Per fold, a least-squares grade head on pooled primary-encoder features scoring validation and holdout slides."""
     return _head_scores(spark, root, [FT.PRIMARY_ENCODER]).select("fold", "split", "image_id", "score")
 
 
 def blend_head_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Per fold, a grade head on both encoders' concatenated pooled features scoring validation and holdout slides."""
     encoders = [FT.PRIMARY_ENCODER, FT.SECONDARY_ENCODER]
     return _head_scores(spark, root, encoders).select("fold", "split", "image_id", "score")
 
@@ -139,8 +141,10 @@ def run_folds(spark: SparkSession, root: str, name: str, model: str, encoders, f
 
 
 def train_score_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per fold: fit a head, score validation and holdout slides, fit cuts on validation, grade and store."""
     return run_folds(spark, root, "train_score_job", PRIMARY_MODEL, [FT.PRIMARY_ENCODER])
 
 
 def blend_job(spark: SparkSession, root: str) -> DataFrame:
+    """The training job on both encoders' concatenated features: fit, score, fit cuts, grade and store per fold."""
     return run_folds(spark, root, "blend_job", BLEND_MODEL, [FT.PRIMARY_ENCODER, FT.SECONDARY_ENCODER])

@@ -40,11 +40,13 @@ def _normalised_samples(spark: SparkSession, root: str, replace: bool, layout: s
 
 
 def build_mosaics(spark: SparkSession, root: str) -> DataFrame:
+    """Each cohort slide's training sample: its ranked tiles in a normalised 4 x 4 mosaic."""
     out = _normalised_samples(spark, root, replace=True, layout="mosaic")
     return out.select("image_id", "height", "width", "channels", "zsum", "wsum")
 
 
 def stack_tiles(spark: SparkSession, root: str) -> DataFrame:
+    """Each cohort slide's 16 slot tiles as an ordered stack, blank slots zero."""
     out = _normalised_samples(spark, root, replace=False, layout="stack")
     return out.select("image_id", "n_slots", "ranks", "zsum")
 
@@ -64,6 +66,7 @@ def stats_for(t: Tables, cohort: DataFrame, folds: DataFrame) -> DataFrame:
 
 
 def fold_image_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per fold, channel mean and std over the training slides' mosaics, globally and per provider."""
     t = Tables(spark, root)
     cohort = materialize(cohort_of(t))
     return stats_for(t, cohort, S.stand_in_folds(cohort))
@@ -71,6 +74,7 @@ def fold_image_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def split_augment_plan(spark: SparkSession, root: str, fold: int = 0, tta_val: bool = False,
                        tta_test: bool = True, test_bags: int = 5) -> DataFrame:
+    """Which transforms each split applies per sample and bag in fold 0."""
     cohort = materialize(cohort_of(Tables(spark, root)))
     roles = S.split_by_fold(S.fold_column(cohort, S.stand_in_folds(cohort))).where(F.col("fold") == fold)
     bags = F.when(F.col("split") == "test", F.lit(test_bags)).otherwise(F.lit(1))
@@ -108,6 +112,7 @@ def saved_split(spark: SparkSession, store: str, session: str, draw) -> DataFram
 
 
 def fold_store(spark: SparkSession, root: str, session: str = DEFAULT_SESSION) -> DataFrame:
+    """The patient split saved under a session name, reused whenever that name exists."""
     t = Tables(spark, root)
     store = store_dir(spark, root, "folds")
     return saved_split(spark, store, session, lambda: S.patient_folds(cohort_of(t)))
@@ -133,6 +138,7 @@ def load_stats(spark: SparkSession, store: str, version: str, fold: int) -> Data
 
 
 def stats_store(spark: SparkSession, root: str, fold: int = 3) -> DataFrame:
+    """Per-fold channel statistics stored per tile version, with one fold's rows loaded back."""
     store = store_dir(spark, root, "stats")
     write_stats(spark, fold_image_stats(spark, root), store, STATS_VERSION)
     return load_stats(spark, store, STATS_VERSION, fold)

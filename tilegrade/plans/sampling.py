@@ -13,11 +13,13 @@ from tilegrade.sources.tables import Tables
 
 
 def batch_stratified(spark: SparkSession, root: str) -> DataFrame:
+    """Cohort slides dealt into label-balanced batches of 16 for one epoch, the remainder set aside."""
     cohort = materialize(cohort_of(Tables(spark, root)).select("image_id", "isup_grade"))
     return SM.stratified_batches(cohort, "isup_grade", batch_size=16, drop_last=False, epoch=0)
 
 
 def epoch_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Cohort slides in id order cut into batches of 4, the short last batch dropped."""
     cohort = materialize(cohort_of(Tables(spark, root)).select("image_id"))
     return SM.epoch_batches(cohort, batch_size=4, mode="sequential", drop_last=True)
 
@@ -31,4 +33,5 @@ def weighted_draws(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shard_assignment(spark: SparkSession, root: str) -> DataFrame:
+    """An epoch's batches dealt to four workers in batch order, padded by wrapping."""
     return SM.shard_assignment(spark, epoch_batches(spark, root), shards=4)

@@ -15,22 +15,27 @@ def _cohort(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forced_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Per cohort patient: whether any of its slides is pen-marked, which keeps it out of the holdout."""
     return S.forced_groups(_cohort(spark, root))
 
 
 def group_strata(spark: SparkSession, root: str) -> DataFrame:
+    """Per cohort patient: its stratum, the per-column maxima of grade and provider joined by '_'."""
     return S.group_strata(_cohort(spark, root), S.HOLDOUT_STRATA, "max")
 
 
 def holdout_split(spark: SparkSession, root: str) -> DataFrame:
+    """The holdout patients: a tenth of the unforced patients, apportioned over grade and provider strata."""
     return S.holdout_split(_cohort(spark, root))
 
 
 def kfold_assign(spark: SparkSession, root: str) -> DataFrame:
+    """Non-holdout patients dealt into ten folds balanced within each stratum."""
     return S.kfold_assign(_cohort(spark, root))
 
 
 def patient_folds(spark: SparkSession, root: str) -> DataFrame:
+    """The full patient split: holdout flag and validation fold of every cohort patient."""
     return S.patient_folds(_cohort(spark, root))
 
 
@@ -41,8 +46,10 @@ def fold_column(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_by_fold(spark: SparkSession, root: str) -> DataFrame:
+    """For each of ten folds, every cohort slide's role: train, val or test."""
     return S.split_by_fold(fold_column(spark, root))
 
 
 def class_count(spark: SparkSession, root: str) -> DataFrame:
+    """Number of model outputs per loss criterion: distinct grades for classification criteria, one otherwise."""
     return S.class_count(_cohort(spark, root))

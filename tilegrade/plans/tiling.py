@@ -68,6 +68,7 @@ def image_ids_from_paths(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orient_pad_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Every grid tile of each level-1 slide, oriented upright and padded white, with a byte checksum."""
     tiles = TL.with_checksum(kept_tiles(Tables(spark, root), keep_all=True))
     return tiles.select(
         "image_id", "grid_idx", "grid_row", "grid_col", "padded_height", "padded_width", "checksum"
@@ -75,16 +76,19 @@ def orient_pad_grid(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tissue_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Ink and tissue share of every grid tile, padding included."""
     tiles = kept_tiles(Tables(spark, root), pixels=False, keep_all=True)
     return tiles.select("image_id", "grid_idx", "ink", "tissue")
 
 
 def select_tiles(spark: SparkSession, root: str) -> DataFrame:
+    """Each slide's tiles ranked by tissue, kept above the threshold, the best one always."""
     tiles = kept_tiles(Tables(spark, root), pixels=False)
     return tiles.select("image_id", "tile_rank", "grid_idx", "tissue")
 
 
 def mask_tiles(spark: SparkSession, root: str) -> DataFrame:
+    """The label mask cut like its image, for the kept tiles: checksum, labelled pixels and largest label."""
     tiles = TL.with_mask_summary(kept_tiles(Tables(spark, root), pixels=False, masks=True))
     return tiles.select(
         "image_id",
@@ -97,6 +101,7 @@ def mask_tiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tile_channel_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per kept tile, channel means and population standard deviations of inverted intensity."""
     tiles = TL.with_channel_stats(kept_tiles(Tables(spark, root)))
     return tiles.select("image_id", "tile_rank", "mean", "std")
 
@@ -139,10 +144,12 @@ def tile_counts_of(tiles: DataFrame) -> DataFrame:
 
 
 def tiles_per_slide(spark: SparkSession, root: str) -> DataFrame:
+    """Number of tiles kept per slide."""
     return tile_counts_of(kept_tiles(Tables(spark, root), pixels=False))
 
 
 def invert_scale_tiles(spark: SparkSession, root: str) -> DataFrame:
+    """Kept tiles as inverted unit-range values: per-channel sum, minimum, maximum and a weighted sum."""
     tiles = TL.with_inverted_summary(kept_tiles(Tables(spark, root)))
     return tiles.select("image_id", "tile_rank", "sum", "min", "max", "wsum")
 
@@ -187,12 +194,14 @@ def with_slide_stats(
 
 
 def normalise_tiles(spark: SparkSession, root: str) -> DataFrame:
+    """Kept tiles standardised with their provider's channel statistics (else global): per-channel means."""
     t = Tables(spark, root)
     tiles = with_slide_stats(spark, kept_tiles(t), t.slides)
     return TL.with_normalised_mean(tiles).select("image_id", "tile_rank", "zmean")
 
 
 def remove_pen_marks(spark: SparkSession, root: str) -> DataFrame:
+    """Marked slides with the areas inside pen outlines whitened: changed pixels and a checksum."""
     t = Tables(spark, root)
     marked = small_side(t.marked_slides.select("image_id").distinct())
     images = slides_at_level(t).join(marked, "image_id", "left_semi").select("image_id", "image")
@@ -201,6 +210,7 @@ def remove_pen_marks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def attach_masks(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored slide image paired with its mask by id and level; missing masks count as zeros."""
     summary = TL.mask_summary(Tables(spark, root).slide_images)
     return summary.groupBy("image_id", "level").agg(
         F.bool_or("has_mask").alias("has_mask"),
@@ -315,6 +325,7 @@ def read_tile_store(spark: SparkSession, store: str) -> DataFrame:
 
 
 def write_tiles_versioned(spark: SparkSession, root: str) -> DataFrame:
+    """Kept tiles stored under a version named from the tiling parameters, read back with them as columns."""
     version = TL.tile_version(SIZE, CAP, LEVEL, PAD_MODE)
     store = store_dir(spark, root, "tiles_versioned")
     tiles = kept_tiles(Tables(spark, root)).select("image_id", "tile_rank", "grid_idx", "tissue", "tile")
