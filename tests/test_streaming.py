@@ -64,3 +64,19 @@ def test_validation_kappa_stream_counts_repeats_once(spark, small_root, scratch_
     for m in w:
         assert g[m][0] == w[m][0]
         assert (g[m][1] is None and w[m][1] is None) or abs(g[m][1] - w[m][1]) < 1e-12
+
+
+def test_replayed_and_half_written_batches(spark, scratch_dir):
+    from tilegrade.streaming.incremental import append_batch, stored_rows
+
+    store = os.path.join(scratch_dir, "store")
+    schema = "k int"
+    append_batch(spark, spark.createDataFrame([(1,), (2,)], schema), store, "000000001")
+    append_batch(spark, spark.createDataFrame([(9,)], schema), store, "000000001")
+    # a stop in the middle of batch 2: its folder exists but never committed
+    os.makedirs(os.path.join(store, "batch=000000002"))
+    with open(os.path.join(store, "batch=000000002", "part-0.parquet"), "wb") as fh:
+        fh.write(b"not a finished file")  # made up for the test: a torn write
+    assert sorted(r.k for r in stored_rows(spark, store, spark.createDataFrame([], schema).schema).collect()) == [1, 2]
+    append_batch(spark, spark.createDataFrame([(3,)], schema), store, "000000002")
+    assert sorted(r.k for r in stored_rows(spark, store, spark.createDataFrame([], schema).schema).collect()) == [1, 2, 3]

@@ -1,12 +1,13 @@
 """Structured Streaming jobs that keep reports current as rows arrive.
 
-Each job reads a table folder as a file stream and merges every micro-batch
-into a versioned store with ``foreachBatch``. A merge writes a complete new
-version and counts only once committed, and it records the micro-batch ids it
-has applied, so a batch replayed after a stop (Spark re-runs the last
-uncommitted batch from the stream checkpoint with the same id) changes
-nothing. Merges are order-independent (latest log wins; identical rows count
-once), so the final report does not depend on how rows were batched.
+Each job reads a table folder as a file stream. Every micro-batch is written,
+already filtered and de-duplicated, to its own folder of the store named by
+its batch id, and counts once that write has committed. Spark re-runs the last
+uncommitted batch from the stream checkpoint with the same id after a stop,
+so a batch whose folder is committed is skipped and a half-written one is
+overwritten: nothing is lost or counted twice. A batch costs only its own rows;
+the order-independent merge (latest log wins, identical rows count once) runs
+when the report is read, so batching and arrival order do not matter.
 """
 
 from __future__ import annotations
@@ -30,54 +31,36 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _committed_versions(spark: SparkSession, store: str) -> list[int]:
+def committed_batches(spark: SparkSession, store: str) -> list[str]:
+    """Folders of the store whose write committed (they hold a ``_SUCCESS`` marker)."""
     hpath, fs = _fs(spark, store)
     if not fs.exists(hpath):
         return []
     out = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
-            marker, _ = _fs(spark, f"{store}/{name}/_COMMITTED")
+        if status.isDirectory() and name.startswith("batch="):
+            marker, _ = _fs(spark, f"{store}/{name}/_SUCCESS")
             if fs.exists(marker):
-                out.append(int(name.split("=")[1]))
+                out.append(f"{store}/{name}")
     return sorted(out)
 
 
-def current_rows(spark: SparkSession, store: str, schema: T.StructType) -> DataFrame:
-    """The rows of the latest committed version (empty with ``schema`` when none)."""
-    versions = _committed_versions(spark, store)
-    if not versions:
+def stored_rows(spark: SparkSession, store: str, schema: T.StructType) -> DataFrame:
+    """All committed batches' rows (empty with ``schema`` when none)."""
+    folders = committed_batches(spark, store)
+    if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{store}/version={versions[-1]}/rows")
+    return spark.read.schema(schema).parquet(*folders)
 
 
-def versioned_merge(
-    spark: SparkSession,
-    batch: DataFrame,
-    store: str,
-    batch_id: str,
-    merge: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Apply ``merge`` to the stored rows plus ``batch`` and commit the result as a new version.
-
-    Skips batch ids already applied, so re-delivery is harmless.
-    """
-    versions = _committed_versions(spark, store)
-    current = f"{store}/version={versions[-1]}" if versions else None
-    seen = spark.createDataFrame([(batch_id,)], "batch_id string")
-    rows = batch
-    if current is not None:
-        applied = spark.read.parquet(f"{current}/_batches")
-        if applied.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
-            return
-        rows = rows.unionByName(spark.read.schema(batch.schema).parquet(f"{current}/rows"))
-        seen = seen.unionByName(applied)
-    nxt = f"{store}/version={(versions[-1] + 1) if versions else 0}"
-    merge(rows).write.mode("overwrite").parquet(f"{nxt}/rows")
-    seen.distinct().write.mode("overwrite").parquet(f"{nxt}/_batches")
-    marker, fs = _fs(spark, f"{nxt}/_COMMITTED")
-    fs.create(marker, True).close()
+def append_batch(spark: SparkSession, batch: DataFrame, store: str, batch_id: str) -> None:
+    """Write one micro-batch to its own folder unless that folder already committed."""
+    target = f"{store}/batch={batch_id}"
+    marker, fs = _fs(spark, f"{target}/_SUCCESS")
+    if fs.exists(marker):
+        return
+    batch.write.mode("overwrite").parquet(target)
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -95,10 +78,13 @@ def run_merge_stream(
     schema: T.StructType,
     store: str,
     checkpoint: str,
-    merge: Callable[[DataFrame], DataFrame],
+    prepare: Callable[[DataFrame], DataFrame],
     files_per_trigger: int = 1,
 ) -> None:
-    """Stream the files under ``source`` into ``store`` until all present files are merged."""
+    """Stream the files under ``source`` into ``store`` until every present file is stored.
+
+    ``prepare`` filters and de-duplicates each micro-batch before it is written.
+    """
     stream = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_trigger)
@@ -106,7 +92,7 @@ def run_merge_stream(
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        versioned_merge(spark, batch, store, f"batch-{batch_id}", merge)
+        append_batch(spark, prepare(batch), store, f"{batch_id:09d}")
 
     query = (
         stream.writeStream.foreachBatch(apply)
@@ -122,9 +108,9 @@ def history_best_step(spark: SparkSession, source: str, folder: str, files_per_t
     schema = SCHEMAS["train_history"]
     store = os.path.join(folder, "history")
     run_merge_stream(
-        spark, source, schema, store, os.path.join(folder, "checkpoint"), H.merge_history, files_per_trigger
+        spark, source, schema, store, os.path.join(folder, "checkpoint"), lambda b: b.distinct(), files_per_trigger
     )
-    merged = current_rows(spark, store, schema)
+    merged = H.merge_history(stored_rows(spark, store, schema))
     return H.best_step(merged).select("run", "fold", "best_step", "best_kappa")
 
 
@@ -143,6 +129,6 @@ def validation_kappa(
         lambda rows: rows.where(F.col("split") == "val").distinct(),
         files_per_trigger,
     )
-    rows = current_rows(spark, store, schema)
+    rows = stored_rows(spark, store, schema).distinct()
     graded = PR.validation_rows(rows, slides)
     return quadratic_kappa(graded, ["model"])
