@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 IMAGE = T.StructType(
@@ -87,14 +88,39 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+CSV_TABLES = {"slides", "patients", "marked_slides", "excluded_slides", "predictions", "checkpoint_files"}
+
+
 def table_path(root: str, name: str) -> str:
-    """Location of table ``name`` under ``root`` (one Parquet dataset each)."""
-    return os.path.join(root, f"{name}.parquet")
+    """Location of table ``name`` under ``root``: ``name.parquet``, or ``name.csv`` when only that exists."""
+    parquet = os.path.join(root, f"{name}.parquet")
+    csv = os.path.join(root, f"{name}.csv")
+    if not os.path.exists(parquet) and os.path.exists(csv):
+        return csv
+    return parquet
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    """Read one input table with its declared schema, from Parquet or from CSV with a header row.
+
+    CSV suits the flat tables (labels, patients, id lists, flat prediction and
+    listing files); rows that do not fit the declared types fail the read.
+    """
+    path = table_path(root, name)
+    if path.endswith(".csv"):
+        if name not in CSV_TABLES:
+            raise ValueError(f"table {name} holds nested columns and cannot be read from CSV")
+        schema = SCHEMAS[name]
+        if name == "predictions":
+            flat = T.StructType([f if f.name != "logits" else T.StructField("logits", T.StringType()) for f in schema])
+            raw = spark.read.schema(flat).option("header", True).option("mode", "FAILFAST").csv(path)
+            logits = F.when(
+                F.col("logits").isNotNull() & (F.length("logits") > 0),
+                F.from_json(F.col("logits"), T.ArrayType(T.DoubleType())),
+            )
+            return raw.withColumn("logits", logits).select(*[f.name for f in schema])
+        return spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(path)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 class Tables:
