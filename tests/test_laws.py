@@ -213,3 +213,31 @@ def test_order_rank_with_shared_prefixes(spark):
     assert got == {k: i for i, k in enumerate(sorted(ids))}
     again = {r.image_id: r.rank for r in string_order_rank(df.repartition(5), "image_id", partitions=3).collect()}
     assert again == got
+
+
+def test_augmented_mosaics_follow_the_plan(spark, small_root):
+    from tilegrade.plans import samples
+
+    plain = {r.image_id: r for r in samples.build_mosaics(spark, small_root).collect()}
+    rows = samples.augmented_mosaics(spark, small_root).collect()
+    plan = {(r.image_id, r.bag): r.split for r in samples.split_augment_plan(spark, small_root).collect()}
+    assert {(r.image_id, r.bag) for r in rows} == set(plan)
+    changed = 0
+    for r in rows:
+        assert 0.8 <= r.gain <= 1.2 and -0.2 <= r.shift <= 0.2 and -45 <= r.angle <= 45
+        identity = (r.t, r.v, r.h, r.gain, r.shift, r.angle, r.scale, r.dx, r.dy) == (
+            False, False, False, 1.0, 0.0, 0.0, 1.0, 0.0, 0.0)
+        if r.split == "val":
+            assert identity
+        if identity:
+            base = plain[r.image_id]
+            assert all(abs(a - b) < 1e-9 for a, b in zip(r.zsum, base.zsum))
+            assert abs(r.wsum - base.wsum) < 1e-6
+        else:
+            changed += 1
+    assert changed > 0
+    test_bags = defaultdict(set)
+    for r in rows:
+        if r.split == "test":
+            test_bags[r.image_id].add((r.t, r.v, r.h, r.gain, r.shift))
+    assert any(len(v) > 1 for v in test_bags.values())

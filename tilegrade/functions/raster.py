@@ -176,9 +176,10 @@ def affine_matrix(width: int, height: int, angle: float, scale: float, dx: float
 
 
 def affine_warp(img: np.ndarray, angle: float, scale: float, dx: float, dy: float) -> np.ndarray:
-    """Warp an (H, W, C) uint8 image by ``affine_matrix``: bilinear sampling, mirrored borders.
+    """Warp an (H, W, C) image by ``affine_matrix``: bilinear sampling, mirrored borders.
 
     Each output pixel takes the value at the inverse-mapped source position.
+    uint8 images are rounded back to uint8; float images stay float.
     """
     h, w = img.shape[:2]
     fwd = np.vstack([affine_matrix(w, h, angle, scale, dx, dy), [0.0, 0.0, 1.0]])
@@ -194,6 +195,8 @@ def affine_warp(img: np.ndarray, angle: float, scale: float, dx: float, dy: floa
     top = src[ya, xa] * (1 - fx) + src[ya, xb] * fx
     bottom = src[yb, xa] * (1 - fx) + src[yb, xb] * fx
     out = top * (1 - fy) + bottom * fy
+    if img.dtype != np.uint8:
+        return out
     return np.clip(np.rint(out), 0, 255).astype(np.uint8)
 
 

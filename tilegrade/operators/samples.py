@@ -54,6 +54,19 @@ def mosaic_of(values: np.ndarray, g: int) -> np.ndarray:
     return values.reshape(g, g, s, s, ch).transpose(0, 2, 1, 3, 4).reshape(g * s, g * s, ch)
 
 
+AUGMENT_COLUMNS = ["t", "v", "h", "gain", "shift", "angle", "scale", "dx", "dy"]
+
+
+def augment_sample(sample: np.ndarray, p: dict) -> np.ndarray:
+    """Image-level augmentation of one float sample, in order: transpose, vertical and
+    horizontal flips, contrast gain and brightness shift, then the affine warp."""
+    out = R.flip_transpose(sample, bool(p["t"]), bool(p["v"]), bool(p["h"]))
+    out = p["gain"] * out + p["shift"]
+    if (p["angle"], p["scale"], p["dx"], p["dy"]) != (0.0, 1.0, 0.0, 0.0):
+        out = R.affine_warp(out, p["angle"], p["scale"], p["dx"], p["dy"])
+    return out
+
+
 def weighted_sum(values: np.ndarray) -> float:
     """Sum over the row-major index k of (1 + k mod 7) * value."""
     flat = values.reshape(-1)
@@ -71,8 +84,9 @@ def samples(
     threshold: float = DEFAULT_THRESHOLD,
     cap: int | None = 0,
     pixels: bool = False,
+    augment: bool = False,
 ) -> DataFrame:
-    """One sample per slide row (image_id, image[, norm_mean, norm_std]).
+    """One sample per slide row (image_id, image[, norm_mean, norm_std][, augmentation columns]).
 
     ``layout`` 'mosaic' gives a (g s) x (g s) x ch sample with g =
     floor(sqrt(num_tiles)); 'stack' gives g*g tiles in slot order. Slots are
@@ -81,7 +95,9 @@ def samples(
     the row's statistics when ``normalise``. Adds height, width, channels,
     n_slots, ranks (rank per slot, null when blank), zsum (per channel), wsum
     and, per channel, the pixel mean and sample variance of the sample; with
-    ``pixels`` also the float32 sample as a raster.
+    ``pixels`` also the float32 sample as a raster. With ``augment`` each
+    mosaic is transformed by the row's parameters (``AUGMENT_COLUMNS``: flags
+    t, v, h; gain and shift; angle, scale, dx, dy) after normalisation.
     """
     R.check_pad_mode(pad_mode)
     if layout not in ("mosaic", "stack"):
@@ -97,13 +113,20 @@ def samples(
         n = batch.num_rows
         means = batch.column("norm_mean").to_pylist() if normalise else [None] * n
         stds = batch.column("norm_std").to_pylist() if normalise else [None] * n
-        for img, m, sd in zip(_decode(batch.column("image")), means, stds):
+        params = (
+            [dict(zip(AUGMENT_COLUMNS, vals)) for vals in zip(*[batch.column(c).to_pylist() for c in AUGMENT_COLUMNS])]
+            if augment
+            else [None] * n
+        )
+        for img, m, sd, aug in zip(_decode(batch.column("image")), means, stds, params):
             if img is None or (normalise and (m is None or sd is None)):
                 for k in out:
                     out[k].append(None)
                 continue
             g, ranks, values = _slot_values(img, s, pad_mode, threshold, cap, num_tiles, replace, m, sd)
             sample = mosaic_of(values, g) if layout == "mosaic" else values
+            if aug is not None and layout == "mosaic":
+                sample = augment_sample(sample, aug)
             ch = values.shape[3]
             flat = sample.reshape(-1, ch)
             out["height"].append(int(sample.shape[0] if layout == "mosaic" else s))

@@ -7,11 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilegrade.functions.hashing import uniform
 from tilegrade.functions.sizing import small_side
 from tilegrade.operators import samples as SM
 from tilegrade.operators import splits as S
 from tilegrade.operators.tiling import tile_version
 from tilegrade.plans.cohort import cohort_of
+from tilegrade.operators.cohort import DEFAULT_SEED
 from tilegrade.plans.tiling import CAP, LEVEL, PAD_MODE, SIZE, _files_exist, slides_at_level, with_slide_stats
 from tilegrade.session import materialize, store_dir
 from tilegrade.sources.tables import Tables
@@ -94,6 +96,49 @@ def split_augment_plan(spark: SparkSession, root: str, fold: int = 0, tta_val: b
     ).withColumn("bag", F.col("bag").cast("int"))
 
 
+def augmentation_parameters(plan: DataFrame, seed: int = DEFAULT_SEED, epoch: int = 0, p: float = 0.5,
+                            limit: float = 0.2, shift_limit: float = 0.0625, scale_limit: float = 0.1,
+                            rotate_limit: float = 45.0) -> DataFrame:
+    """Per (image_id, bag) row of a transform plan: repeatable parameters of each listed transform.
+
+    A transform not in the row's ``transforms`` list is the identity; a listed
+    one applies with probability ``p``, as in training.
+    """
+    def draw(name: str):
+        return uniform(seed, f"{name}:{epoch}", "image_id", "bag")
+
+    def listed(name: str):
+        return F.array_contains(F.col("transforms"), name) & (draw(f"apply-{name}") < p)
+
+    def spread(name: str, half: float):
+        return draw(name) * (2 * half) - half
+
+    return plan.select(
+        "*",
+        listed("transpose").alias("t"),
+        listed("vertical").alias("v"),
+        listed("horizontal").alias("h"),
+        F.when(listed("contrast"), 1.0 + spread("contrast", limit)).otherwise(F.lit(1.0)).alias("gain"),
+        F.when(listed("brightness"), spread("brightness", limit)).otherwise(F.lit(0.0)).alias("shift"),
+        F.when(listed("shift"), spread("angle", rotate_limit)).otherwise(F.lit(0.0)).alias("angle"),
+        F.when(listed("shift"), 1.0 + spread("scale", scale_limit)).otherwise(F.lit(1.0)).alias("scale"),
+        F.when(listed("shift"), spread("dx", shift_limit)).otherwise(F.lit(0.0)).alias("dx"),
+        F.when(listed("shift"), spread("dy", shift_limit)).otherwise(F.lit(0.0)).alias("dy"),
+    )
+
+
+def augmented_mosaics(spark: SparkSession, root: str, fold: int = 0, epoch: int = 0) -> DataFrame:
+    """Fold 0's samples as a training epoch sees them: each slide's normalised mosaic per bag,
+    transformed as its split's plan says (all transforms for training and the test-time bags,
+    normalisation only for validation), with the drawn parameters and the sample's sums."""
+    t = Tables(spark, root)
+    plan = augmentation_parameters(split_augment_plan(spark, root, fold=fold), epoch=epoch)
+    images = cohort_images(t).select("image_id", "image").join(small_side(plan), "image_id", "inner")
+    staged = with_slide_stats(spark, images, t.slides)
+    out = SM.samples(staged, layout="mosaic", num_tiles=NUM_TILES, replace=True, normalise=True, augment=True)
+    return out.select("image_id", "split", "bag", *SM.AUGMENT_COLUMNS, "zsum", "wsum")
+
+
 # ---------------------------------------------------------------------------
 # Stores
 
