@@ -111,3 +111,27 @@ def test_training_job_resumes_at_the_first_unfinished_fold(spark, small_root, sc
     assert snapshot(folds[4]) != done[4]
     assert {r.fold for r in first} == set(range(5))
     assert all(0 <= r.prediction <= 5 for r in first)
+
+
+def test_tiling_job_equals_its_parts(spark, small_root):
+    from tilegrade.operators import tiling as TL
+
+    t = Tables(spark, small_root)
+    job = {(r.image_id, r.tile_rank): r for r in tiling.tile_slides_job(spark, small_root).collect()}
+    excluded = {r.image_id for r in t.excluded_slides.collect()}
+    marked = {r.image_id for r in t.marked_slides.collect()}
+    images = tiling.slides_at_level(t)
+    clean = TL.remove_pen_marks(images.where(images.image_id.isin(list(marked) or [""])), **tiling.SMALL_SLIDE_PEN)
+    parts = images.where(~images.image_id.isin(list(marked) or [""])).select("image_id", "image", "mask").unionByName(
+        clean.select("image_id", "image", "mask")
+    )
+    tiles = TL.with_checksum(TL.with_channel_stats(TL.cut_tiles(parts, masks=True)), col="tile", name="image_checksum")
+    tiles = TL.with_mask_summary(tiles)
+    want = {(r.image_id, r.tile_rank): r for r in tiles.collect() if r.image_id not in excluded}
+    assert job.keys() == want.keys()
+    assert any(k[0] in marked for k in job)
+    for key, r in job.items():
+        w = want[key]
+        assert (r.grid_idx, r.image_checksum, r.mask_checksum) == (w.grid_idx, w.image_checksum, w.mask_checksum)
+        assert abs(r.tissue - w.tissue) < 1e-12
+        assert all(abs(a - b) < 1e-12 for a, b in zip(r.mean + r.std, w.mean + w.std))
