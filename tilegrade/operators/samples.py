@@ -21,7 +21,7 @@ from tilegrade.operators.tiling import (
     DEFAULT_THRESHOLD,
     DEFAULT_TILE_SIZE,
     PAD_VALUE,
-    _decode,
+    decode_rasters,
     with_kernel_columns,
 )
 from tilegrade.sources.tables import IMAGE
@@ -118,7 +118,7 @@ def samples(
             if augment
             else [None] * n
         )
-        for img, m, sd, aug in zip(_decode(batch.column("image")), means, stds, params):
+        for img, m, sd, aug in zip(decode_rasters(batch.column("image")), means, stds, params):
             if img is None or (normalise and (m is None or sd is None)):
                 for k in out:
                     out[k].append(None)

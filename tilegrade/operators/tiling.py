@@ -96,7 +96,7 @@ def level_images(images: DataFrame, level: int = 1) -> tuple[DataFrame, DataFram
 # Arrow plumbing
 
 
-def _decode(col: pa.Array) -> list[np.ndarray | None]:
+def decode_rasters(col: pa.Array) -> list[np.ndarray | None]:
     """Arrays (H, W, C) for a struct column of rasters; None for null rows."""
     col = col.combine_chunks() if isinstance(col, pa.ChunkedArray) else col
     valid = col.is_valid().to_pylist()
@@ -228,8 +228,8 @@ def cut_tiles(
         pending = 0
         for batch in batches:
             ids = batch.column("image_id").to_pylist()
-            imgs = _decode(batch.column("image"))
-            msks = _decode(batch.column("mask")) if masks else [None] * len(ids)
+            imgs = decode_rasters(batch.column("image"))
+            msks = decode_rasters(batch.column("mask")) if masks else [None] * len(ids)
             pens = batch.column("pen").to_pylist() if pen is not None else [False] * len(ids)
             for image_id, img, msk, marked in zip(ids, imgs, msks, pens):
                 if img is None:
@@ -277,7 +277,7 @@ def cut_tiles(
 
 
 def _flat_tiles(batch: pa.RecordBatch, col: str) -> list[np.ndarray | None]:
-    return [None if t is None else t.reshape(-1, t.shape[2]) for t in _decode(batch.column(col))]
+    return [None if t is None else t.reshape(-1, t.shape[2]) for t in decode_rasters(batch.column(col))]
 
 
 def with_checksum(tiles: DataFrame, col: str = "tile", name: str = "checksum") -> DataFrame:
@@ -285,7 +285,7 @@ def with_checksum(tiles: DataFrame, col: str = "tile", name: str = "checksum") -
 
     def compute(batch: pa.RecordBatch) -> dict[str, list]:
         vals = []
-        for t in _decode(batch.column(col)):
+        for t in decode_rasters(batch.column(col)):
             vals.append(None if t is None else int(R.position_checksum(t.reshape(1, -1))[0]))
         return {name: vals}
 
@@ -369,7 +369,7 @@ def with_mask_summary(df: DataFrame, col: str = "mask_tile", prefix: str = "mask
 
     def compute(batch: pa.RecordBatch) -> dict[str, list]:
         out: dict[str, list] = {f"{prefix}checksum": [], "labelled_pixels": [], "max_label": []}
-        for m in _decode(batch.column(col)):
+        for m in decode_rasters(batch.column(col)):
             if m is None:
                 out[f"{prefix}checksum"].append(0)
                 out["labelled_pixels"].append(0)
@@ -397,7 +397,7 @@ def with_flips(tiles: DataFrame, col: str = "tile") -> DataFrame:
         vs = batch.column("v").to_pylist()
         hs = batch.column("h").to_pylist()
         out = []
-        for tile, t, v, h in zip(_decode(batch.column(col)), ts, vs, hs):
+        for tile, t, v, h in zip(decode_rasters(batch.column(col)), ts, vs, hs):
             out.append(None if tile is None else _raster(R.flip_transpose(tile, bool(t), bool(v), bool(h))))
         return {f"{col}_aug": out}
 
@@ -424,7 +424,7 @@ def with_affine(tiles: DataFrame, col: str = "tile") -> DataFrame:
     def compute(batch: pa.RecordBatch) -> dict[str, list]:
         params = [batch.column(c).to_pylist() for c in ("angle", "scale", "dx", "dy")]
         out = []
-        for tile, angle, scale, dx, dy in zip(_decode(batch.column(col)), *params):
+        for tile, angle, scale, dx, dy in zip(decode_rasters(batch.column(col)), *params):
             out.append(None if tile is None else _raster(R.affine_warp(tile, angle, scale, dx, dy)))
         return {f"{col}_aug": out}
 
@@ -459,7 +459,7 @@ def remove_pen_marks(
 
     def compute(batch: pa.RecordBatch) -> dict[str, list]:
         imgs, changed = [], []
-        for img in _decode(batch.column("image")):
+        for img in decode_rasters(batch.column("image")):
             if img is None:
                 imgs.append(None)
                 changed.append(None)

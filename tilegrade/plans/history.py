@@ -10,18 +10,11 @@ from pyspark.sql import functions as F
 
 from tilegrade.operators import checkpoints as CK
 from tilegrade.operators import history as H
-from tilegrade.session import store_dir
+from tilegrade.session import path_exists, store_dir
 from tilegrade.sources.tables import Tables, table_path
 from tilegrade.streaming.incremental import history_best_step
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def _list_dirs(spark: SparkSession, path: str) -> list[str]:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -43,7 +36,7 @@ def merge_into_history(spark: SparkSession, batch: DataFrame, store: str, batch_
     versions = sorted(
         int(d.split("=")[1])
         for d in _list_dirs(spark, store)
-        if d.startswith("version=") and _exists(spark, f"{store}/{d}/_SUCCESS")
+        if d.startswith("version=") and path_exists(spark, f"{store}/{d}/_SUCCESS")
     )
     current = f"{store}/version={versions[-1]}" if versions else None
     if current is not None:

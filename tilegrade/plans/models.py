@@ -15,8 +15,7 @@ from tilegrade.operators import predictions as PR
 from tilegrade.operators import splits as S
 from tilegrade.plans.cohort import cohort_of
 from tilegrade.plans.features import pooled_slides
-from tilegrade.plans.tiling import _files_exist
-from tilegrade.session import materialize, store_dir
+from tilegrade.session import materialize, path_exists, store_dir
 from tilegrade.sources.tables import Tables
 
 PRIMARY_MODEL = "reg_r34_224"
@@ -120,7 +119,7 @@ def run_folds(spark: SparkSession, root: str, name: str, model: str, encoders, f
     roles = S.split_by_fold(S.fold_column(cohort, S.patient_folds(cohort)))
     frame = None
     for f in folds:
-        if _files_exist(spark, os.path.join(base, "history", f"model={model}", f"fold={f}", "_SUCCESS")):
+        if path_exists(spark, os.path.join(base, "history", f"model={model}", f"fold={f}", "_SUCCESS")):
             continue
         if frame is None:
             frame = HD.fold_frame(_features(t, encoders), roles, cohort)

@@ -14,8 +14,8 @@ from tilegrade.operators import splits as S
 from tilegrade.operators.tiling import tile_version
 from tilegrade.plans.cohort import cohort_of
 from tilegrade.operators.cohort import DEFAULT_SEED
-from tilegrade.plans.tiling import CAP, LEVEL, PAD_MODE, SIZE, _files_exist, slides_at_level, with_slide_stats
-from tilegrade.session import materialize, store_dir
+from tilegrade.plans.tiling import CAP, LEVEL, PAD_MODE, SIZE, slides_at_level, with_slide_stats
+from tilegrade.session import materialize, path_exists, store_dir
 from tilegrade.sources.tables import Tables
 
 NUM_TILES = 16
@@ -146,7 +146,7 @@ def augmented_mosaics(spark: SparkSession, root: str, fold: int = 0, epoch: int
 def saved_split(spark: SparkSession, store: str, session: str, draw) -> DataFrame:
     """The split stored under ``session``; drawn with ``draw()`` and written only when absent."""
     target = os.path.join(store, f"session={session}")
-    if not _files_exist(spark, os.path.join(target, "_SUCCESS")):
+    if not path_exists(spark, os.path.join(target, "_SUCCESS")):
         draw().select("patient_id", "fold", "is_test").write.mode("overwrite").parquet(target)
     return spark.read.parquet(target).select(
         F.lit(session).alias("session"),

@@ -16,7 +16,7 @@ from tilegrade.functions.hashing import uniform
 from tilegrade.functions.sizing import small_side
 from tilegrade.operators import tiling as TL
 from tilegrade.operators.cohort import DEFAULT_SEED, clean_provider
-from tilegrade.session import store_dir
+from tilegrade.session import path_exists, store_dir
 from tilegrade.sources.tables import Tables, table_path
 
 LEVEL = 1
@@ -301,12 +301,6 @@ def shift_augment(
 # Stored tiles
 
 
-def _files_exist(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def write_tile_version(spark: SparkSession, tiles: DataFrame, store: str, version: str) -> bool:
     """Write ``tiles`` as partition ``tile_version=version`` of ``store`` unless it is already complete.
 
@@ -314,7 +308,7 @@ def write_tile_version(spark: SparkSession, tiles: DataFrame, store: str, versio
     is left untouched; other versions in the store are never rewritten.
     """
     target = os.path.join(store, f"tile_version={version}")
-    if _files_exist(spark, os.path.join(target, "_SUCCESS")):
+    if path_exists(spark, os.path.join(target, "_SUCCESS")):
         return False
     tiles.write.mode("overwrite").parquet(target)
     return True
@@ -396,7 +390,7 @@ def tile_slides_job(
 
     def write_chunk(name: str, tiles: DataFrame) -> None:
         target = os.path.join(tiles_dir, f"chunk={name}")
-        if not _files_exist(spark, os.path.join(target, "_SUCCESS")):
+        if not path_exists(spark, os.path.join(target, "_SUCCESS")):
             tiles.write.mode("overwrite").parquet(target)
 
     files = sorted(spark.read.parquet(table_path(root, "slide_images")).inputFiles())
@@ -412,7 +406,7 @@ def tile_slides_job(
         write_chunk("repeated", tile_chunk(clean))
     else:
         quarantine = spark.createDataFrame([], "image_id string, versions int")
-    if not _files_exist(spark, os.path.join(quarantine_dir, "_SUCCESS")):
+    if not path_exists(spark, os.path.join(quarantine_dir, "_SUCCESS")):
         quarantine.write.mode("overwrite").parquet(quarantine_dir)
 
     stored = spark.read.parquet(tiles_dir)
