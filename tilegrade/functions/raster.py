@@ -64,10 +64,11 @@ def cut_grid(padded: np.ndarray, s: int) -> np.ndarray:
 
 def ink(tiles: np.ndarray, constant_value: int = 255) -> np.ndarray:
     """Per tile: sum of (c - v) over pixels and channels (signed), or of v when c = 0."""
-    flat = tiles.reshape(tiles.shape[0], -1).astype(np.int64)
+    flat = tiles.reshape(tiles.shape[0], -1)
+    total = flat.sum(axis=1, dtype=np.int64)
     if constant_value == 0:
-        return flat.sum(axis=1)
-    return (constant_value - flat).sum(axis=1)
+        return total
+    return np.int64(constant_value) * flat.shape[1] - total
 
 
 def tissue(ink_sum: np.ndarray, values_per_tile: int, constant_value: int = 255) -> np.ndarray:
@@ -129,10 +130,16 @@ def slot_ranks(kept: int, slots: int, replace: bool) -> list[int | None]:
     return [i % kept if replace else (i if i < kept else None) for i in range(slots)]
 
 
-def position_checksum(flat: np.ndarray) -> np.ndarray:
-    """Per row of a (n, k) uint8 array: sum over k of (k + 1) * value, as int64."""
-    weights = np.arange(1, flat.shape[1] + 1, dtype=np.int64)
-    return flat.astype(np.int64) @ weights
+def position_checksum(flat: np.ndarray, block: int = 1 << 20) -> np.ndarray:
+    """Per row of a (n, k) uint8 array: sum over k of (k + 1) * value, as int64.
+
+    Columns are taken ``block`` at a time, so a whole slide needs no int64 copy.
+    """
+    out = np.zeros(flat.shape[0], dtype=np.int64)
+    for start in range(0, flat.shape[1], block):
+        part = flat[:, start : start + block].astype(np.int64)
+        out += part @ np.arange(start + 1, start + part.shape[1] + 1, dtype=np.int64)
+    return out
 
 
 def inverted(flat: np.ndarray) -> np.ndarray:

@@ -41,7 +41,7 @@ def parse_tile_version(col: Column) -> list[Column]:
     """tile_size, cap, level and pad_mode parsed back from a version name."""
     pattern = r"^train_tiles_(\d+)_(\d+)_(\d+)_(\d+)$"
     names = ["tile_size", "cap", "level", "pad_mode"]
-    return [F.regexp_extract(col, pattern, i + 1).cast("int").alias(n) for i, n in enumerate(names)]
+    return [F.regexp_extract(col, pattern, i + 1).try_cast("int").alias(n) for i, n in enumerate(names)]
 
 
 # ---------------------------------------------------------------------------
