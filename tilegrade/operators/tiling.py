@@ -157,7 +157,27 @@ def with_kernel_columns(
 # The slide kernel
 
 
-def tile_schema(pixels: bool, masks: bool) -> T.StructType:
+METRICS = {
+    "checksum": [T.StructField("checksum", T.LongType())],
+    "channel_stats": [
+        T.StructField("mean", T.ArrayType(T.DoubleType())),
+        T.StructField("std", T.ArrayType(T.DoubleType())),
+    ],
+    "inverted_summary": [
+        T.StructField("sum", T.ArrayType(T.DoubleType())),
+        T.StructField("min", T.ArrayType(T.DoubleType())),
+        T.StructField("max", T.ArrayType(T.DoubleType())),
+        T.StructField("wsum", T.DoubleType()),
+    ],
+    "mask_summary": [
+        T.StructField("mask_checksum", T.LongType()),
+        T.StructField("labelled_pixels", T.LongType()),
+        T.StructField("max_label", T.IntegerType()),
+    ],
+}
+
+
+def tile_schema(pixels: bool, masks: bool, metrics: Sequence[str] = ()) -> T.StructType:
     fields = [
         T.StructField("image_id", T.StringType()),
         T.StructField("tile_rank", T.IntegerType()),
@@ -170,6 +190,8 @@ def tile_schema(pixels: bool, masks: bool) -> T.StructType:
         T.StructField("tissue", T.DoubleType()),
         T.StructField("kept", T.BooleanType()),
     ]
+    for m in metrics:
+        fields += METRICS[m]
     if pixels:
         fields.append(T.StructField("tile", IMAGE))
     if masks:
@@ -177,6 +199,32 @@ def tile_schema(pixels: bool, masks: bool) -> T.StructType:
     return T.StructType(fields)
 
 
+def tile_metrics(tiles: np.ndarray, mtiles: np.ndarray | None, metrics: Sequence[str]) -> dict[str, list]:
+    """Per-tile metrics of a stack of tiles (m, s, s, ch), computed for the whole stack at once."""
+    out: dict[str, list] = {}
+    m = tiles.shape[0]
+    flat = tiles.reshape(m, -1)
+    if "checksum" in metrics:
+        out["checksum"] = R.position_checksum(flat).tolist()
+    if "channel_stats" in metrics or "inverted_summary" in metrics:
+        x = R.inverted(tiles.reshape(m, -1, tiles.shape[3]))
+        if "channel_stats" in metrics:
+            out["mean"] = x.mean(axis=1).tolist()
+            out["std"] = x.std(axis=1).tolist()
+        if "inverted_summary" in metrics:
+            out["sum"] = x.sum(axis=1).tolist()
+            out["min"] = x.min(axis=1).tolist()
+            out["max"] = x.max(axis=1).tolist()
+            weights = 1 + np.arange(flat.shape[1]) % 7
+            out["wsum"] = (x.reshape(m, -1) @ weights).tolist()
+    if "mask_summary" in metrics:
+        c0 = mtiles.reshape(m, -1)
+        out["mask_checksum"] = R.position_checksum(c0).tolist()
+        out["labelled_pixels"] = (c0 > 0).sum(axis=1).tolist()
+        out["max_label"] = c0.max(axis=1).astype(int).tolist() if c0.shape[1] else [0] * m
+    return out
+
+
 def cut_tiles(
     images: DataFrame,
     size: int = DEFAULT_TILE_SIZE,
@@ -188,6 +236,7 @@ def cut_tiles(
     pixels: bool = True,
     masks: bool = False,
     pen: dict | None = None,
+    metrics: Sequence[str] = (),
     flush_rows: int = 4096,
     flush_bytes: int = 32 << 20,
 ) -> DataFrame:
@@ -201,17 +250,26 @@ def cut_tiles(
     when its tissue exceeds ``threshold`` or it ranks first, and, with a
     positive ``cap``, ranks below the cap. Only kept tiles are emitted unless
     ``keep_all``. With ``masks`` the row's mask (channel 0, padded with 0; a
-    null mask counts as zeros) is cut alongside as a one-channel raster.
+    null mask counts as zeros) is cut alongside: as a one-channel raster when
+    ``pixels``, and for the ``mask_summary`` metric.
     With ``pen`` (keyword arguments of ``raster.pen_region`` plus
     ``zero_to_white``), rows whose boolean ``pen`` column is true are cleaned
-    of pen marks before tiling, in the same pass. Output batches are cut at
-    ``flush_rows`` tiles or ``flush_bytes`` of pixels, whichever comes first.
+    of pen marks before tiling, in the same pass. ``metrics`` (names of
+    ``METRICS``) are computed for all of a slide's emitted tiles at once, so a
+    query that needs only numbers never serialises tile pixels. Output batches
+    are cut at ``flush_rows`` tiles or ``flush_bytes`` of pixels.
     """
     R.check_pad_mode(pad_mode)
+    unknown = set(metrics) - set(METRICS)
+    if unknown:
+        raise ValueError(f"unknown tile metrics {sorted(unknown)}")
+    if "mask_summary" in metrics and not masks:
+        raise ValueError("the mask_summary metric needs masks=True")
     ship_package()
     s = int(size)
     cap = int(cap or 0)
-    schema = tile_schema(pixels, masks)
+    metrics = list(metrics)
+    schema = tile_schema(pixels, masks and pixels, metrics)
     arrow_schema = to_arrow_schema(schema)
     cols = ["image_id", "image"] + (["mask"] if masks else []) + (["pen"] if pen is not None else [])
     pen_args = dict(pen or {})
@@ -240,28 +298,35 @@ def cut_tiles(
                 arr_shape, tiles, ink, tis = ranked["shape"], ranked["tiles"], ranked["ink"], ranked["tissue"]
                 order, rank, kept = ranked["order"], ranked["rank"], ranked["kept"]
                 cols_n = arr_shape[1] // s
+                mtiles = None
                 if masks:
                     m0 = np.zeros(img.shape[:2] + (1,), np.uint8) if msk is None else msk[:, :, :1]
                     mtiles = R.cut_grid(R.pad_to_grid(R.orient(m0), s, pad_mode, 0), s)
-                for g in order:
-                    if not (keep_all or kept[g]):
-                        continue
-                    out["image_id"].append(image_id)
-                    out["tile_rank"].append(int(rank[g]))
-                    out["grid_idx"].append(int(g))
-                    out["grid_row"].append(int(g // cols_n))
-                    out["grid_col"].append(int(g % cols_n))
-                    out["padded_height"].append(int(arr_shape[0]))
-                    out["padded_width"].append(int(arr_shape[1]))
-                    out["ink"].append(int(ink[g]))
-                    out["tissue"].append(float(tis[g]))
-                    out["kept"].append(bool(kept[g]))
+                chosen = order if keep_all else order[kept[order]]
+                per_tile = tiles[0].nbytes + (mtiles[0].nbytes if masks and pixels else 0)
+                step = max(1, min(flush_rows, flush_bytes // per_tile)) if pixels else max(1, len(chosen))
+                for start in range(0, len(chosen), step):
+                    idx = chosen[start : start + step]
+                    n = len(idx)
+                    out["image_id"].extend([image_id] * n)
+                    out["tile_rank"].extend(rank[idx].tolist())
+                    out["grid_idx"].extend(idx.tolist())
+                    out["grid_row"].extend((idx // cols_n).tolist())
+                    out["grid_col"].extend((idx % cols_n).tolist())
+                    out["padded_height"].extend([int(arr_shape[0])] * n)
+                    out["padded_width"].extend([int(arr_shape[1])] * n)
+                    out["ink"].extend(ink[idx].tolist())
+                    out["tissue"].extend(tis[idx].tolist())
+                    out["kept"].extend(kept[idx].tolist())
+                    if metrics:
+                        for k, v in tile_metrics(tiles[idx], None if mtiles is None else mtiles[idx], metrics).items():
+                            out[k].extend(v)
                     if pixels:
-                        out["tile"].append(_raster(tiles[g]))
-                        pending += tiles[g].nbytes
-                    if masks:
-                        out["mask_tile"].append(_raster(mtiles[g]))
-                        pending += mtiles[g].nbytes
+                        out["tile"].extend(_raster(tiles[g]) for g in idx)
+                        pending += tiles[0].nbytes * n
+                        if masks:
+                            out["mask_tile"].extend(_raster(mtiles[g]) for g in idx)
+                            pending += mtiles[0].nbytes * n
                     if len(out["image_id"]) >= flush_rows or pending >= flush_bytes:
                         yield emit(out)
                         out = fresh()

@@ -41,7 +41,10 @@ def slides_at_level(t: Tables, level: int = LEVEL) -> DataFrame:
     return clean
 
 
-def kept_tiles(t: Tables, pixels: bool = True, masks: bool = False, keep_all: bool = False) -> DataFrame:
+def kept_tiles(
+    t: Tables, pixels: bool = True, masks: bool = False, keep_all: bool = False, metrics=()
+) -> DataFrame:
+    """Tiles of every level-1 slide with the default parameters, with optional in-kernel metrics."""
     return TL.cut_tiles(
         slides_at_level(t),
         size=SIZE,
@@ -51,6 +54,7 @@ def kept_tiles(t: Tables, pixels: bool = True, masks: bool = False, keep_all: bo
         keep_all=keep_all,
         pixels=pixels,
         masks=masks,
+        metrics=metrics,
     )
 
 
@@ -69,7 +73,7 @@ def image_ids_from_paths(spark: SparkSession, root: str) -> DataFrame:
 
 def orient_pad_grid(spark: SparkSession, root: str) -> DataFrame:
     """Every grid tile of each level-1 slide, oriented upright and padded white, with a byte checksum."""
-    tiles = TL.with_checksum(kept_tiles(Tables(spark, root), keep_all=True))
+    tiles = kept_tiles(Tables(spark, root), pixels=False, keep_all=True, metrics=["checksum"])
     return tiles.select(
         "image_id", "grid_idx", "grid_row", "grid_col", "padded_height", "padded_width", "checksum"
     )
@@ -89,7 +93,7 @@ def select_tiles(spark: SparkSession, root: str) -> DataFrame:
 
 def mask_tiles(spark: SparkSession, root: str) -> DataFrame:
     """The label mask cut like its image, for the kept tiles: checksum, labelled pixels and largest label."""
-    tiles = TL.with_mask_summary(kept_tiles(Tables(spark, root), pixels=False, masks=True))
+    tiles = kept_tiles(Tables(spark, root), pixels=False, masks=True, metrics=["mask_summary"])
     return tiles.select(
         "image_id",
         "tile_rank",
@@ -102,7 +106,7 @@ def mask_tiles(spark: SparkSession, root: str) -> DataFrame:
 
 def tile_channel_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per kept tile, channel means and population standard deviations of inverted intensity."""
-    tiles = TL.with_channel_stats(kept_tiles(Tables(spark, root)))
+    tiles = kept_tiles(Tables(spark, root), pixels=False, metrics=["channel_stats"])
     return tiles.select("image_id", "tile_rank", "mean", "std")
 
 
@@ -115,8 +119,8 @@ def unlabelled_slide_tiles(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     labelled = small_side(t.slides.select("image_id").distinct())
     images = slides_at_level(t).join(labelled, "image_id", "left_anti")
-    tiles = TL.with_channel_stats(
-        TL.cut_tiles(images, size=SIZE, pad_mode=PAD_MODE, threshold=THRESHOLD, cap=CAP)
+    tiles = TL.cut_tiles(
+        images, size=SIZE, pad_mode=PAD_MODE, threshold=THRESHOLD, cap=CAP, pixels=False, metrics=["channel_stats"]
     )
     return tiles.select("image_id", "tile_rank", "grid_idx", "tissue", "mean", "std")
 
@@ -150,7 +154,7 @@ def tiles_per_slide(spark: SparkSession, root: str) -> DataFrame:
 
 def invert_scale_tiles(spark: SparkSession, root: str) -> DataFrame:
     """Kept tiles as inverted unit-range values: per-channel sum, minimum, maximum and a weighted sum."""
-    tiles = TL.with_inverted_summary(kept_tiles(Tables(spark, root)))
+    tiles = kept_tiles(Tables(spark, root), pixels=False, metrics=["inverted_summary"])
     return tiles.select("image_id", "tile_rank", "sum", "min", "max", "wsum")
 
 
@@ -196,8 +200,13 @@ def with_slide_stats(
 def normalise_tiles(spark: SparkSession, root: str) -> DataFrame:
     """Kept tiles standardised with their provider's channel statistics (else global): per-channel means."""
     t = Tables(spark, root)
-    tiles = with_slide_stats(spark, kept_tiles(t), t.slides)
-    return TL.with_normalised_mean(tiles).select("image_id", "tile_rank", "zmean")
+    tiles = kept_tiles(t, pixels=False, metrics=["channel_stats"]).select("image_id", "tile_rank", "mean")
+    staged = with_slide_stats(spark, tiles, t.slides)
+    # z is linear in x, so the tile's mean of z follows from its mean of x.
+    zmean = F.zip_with(
+        F.zip_with("mean", "norm_mean", lambda x, m: x - m), F.col("norm_std"), lambda d, sd: d / sd
+    )
+    return staged.select("image_id", "tile_rank", zmean.alias("zmean"))
 
 
 def remove_pen_marks(spark: SparkSession, root: str) -> DataFrame:
@@ -378,14 +387,18 @@ def tile_slides_job(
             .select("image_id", "image", "mask", F.coalesce("pen", F.lit(False)).alias("pen"))
         )
         tiles = TL.cut_tiles(
-            staged, size=size, pad_mode=pad_mode, threshold=threshold, cap=cap, masks=True, pen=SMALL_SLIDE_PEN
+            staged,
+            size=size,
+            pad_mode=pad_mode,
+            threshold=threshold,
+            cap=cap,
+            masks=True,
+            pen=SMALL_SLIDE_PEN,
+            metrics=["channel_stats", "checksum", "mask_summary"],
         )
-        tiles = TL.with_channel_stats(tiles)
-        tiles = TL.with_checksum(tiles, col="tile", name="image_checksum")
-        tiles = TL.with_mask_summary(tiles, col="mask_tile", prefix="mask_")
         return tiles.select(
             "image_id", "tile_rank", "grid_idx", "grid_row", "grid_col", "tissue", "mean", "std",
-            "image_checksum", "mask_checksum", "tile", F.col("mask_tile").alias("mask"),
+            F.col("checksum").alias("image_checksum"), "mask_checksum", "tile", F.col("mask_tile").alias("mask"),
         )
 
     def write_chunk(name: str, tiles: DataFrame) -> None:
