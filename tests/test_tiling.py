@@ -327,3 +327,31 @@ def test_pen_region_matches_pixel_loops(seed, params):
     got = R.pen_region(img, *params)
     want = brute_pen_region(img, *params)
     assert np.array_equal(got, want)
+
+
+def test_pen_removal_query_matches_pixel_loops(spark, small_root):
+    from tilegrade.plans import tiling as plans
+    from tilegrade.sources.tables import Tables
+
+    t = Tables(spark, small_root)
+    got = {r.image_id: r for r in plans.remove_pen_marks(spark, small_root).collect()}
+    marked = {r.image_id for r in t.marked_slides.collect()}
+    rows = t.slide_images.where("level = 1").collect()
+    assert got and set(got) <= marked
+    seen = 0
+    for r in rows:
+        if r.image_id not in got:
+            continue
+        img = np.frombuffer(bytes(r.image.data), np.uint8).reshape(r.image.height, r.image.width, 3)
+        p = plans.SMALL_SLIDE_PEN
+        region = brute_pen_region(img, p["ink_limit"], p["erosions"], p["min_extent"], p["dilations"])
+        clean = img.copy()
+        clean[region] = 255
+        clean[clean == 0] = 255
+        want_changed = int((clean != img).any(axis=2).sum())
+        want_checksum = int((clean.reshape(-1).astype(np.int64) * np.arange(1, clean.size + 1)).sum())
+        assert got[r.image_id].changed_pixels == want_changed
+        assert got[r.image_id].checksum == want_checksum
+        seen += 1
+    assert seen == len(got)
+    assert any(g.changed_pixels > 0 for g in got.values())
