@@ -135,3 +135,25 @@ def test_tiling_job_equals_its_parts(spark, small_root):
         assert (r.grid_idx, r.image_checksum, r.mask_checksum) == (w.grid_idx, w.image_checksum, w.mask_checksum)
         assert abs(r.tissue - w.tissue) < 1e-12
         assert all(abs(a - b) < 1e-12 for a, b in zip(r.mean + r.std, w.mean + w.std))
+
+
+def test_fold_job_reuses_its_split_and_matches_the_stats(spark, small_root):
+    from tilegrade.plans import samples
+    from tilegrade.plans.cohort import cohort_of
+
+    first = sorted(samples.cohort_folds_stats_job(spark, small_root).collect(), key=repr)
+    again = sorted(samples.cohort_folds_stats_job(spark, small_root).collect(), key=repr)
+    assert first == again
+    base = store_dir(spark, small_root, "cohort_folds_stats_job")
+    folds = spark.read.parquet(os.path.join(base, "folds", "session=cv_folds_marker"))
+    t = Tables(spark, small_root)
+    want = sorted(samples.stats_for(t, cohort_of(t), folds).collect(), key=lambda r: repr(r[:3]))
+    got = sorted(first, key=lambda r: repr(r[:3]))
+    assert len(want) == len(got)
+    for a, b in zip(want, got):
+        assert tuple(a[:3]) == tuple(b[:3])
+        assert all(abs(x - y) < 1e-12 for x, y in zip(a.mean + a.std, b.mean + b.std))
+    assert {r.fold for r in first} == set(range(10))
+    labelled = spark.read.parquet(os.path.join(base, "cohort", "session=cv_folds_marker"))
+    per_patient = labelled.where("patient_id is not null").select("patient_id", "fold", "is_test").distinct()
+    assert per_patient.count() == per_patient.select("patient_id").distinct().count()
