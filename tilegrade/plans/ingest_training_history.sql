@@ -11,4 +11,6 @@ merged AS (
     FROM h
   ) WHERE rn = 1
 )
-SELECT * FROM merged
+SELECT run, fold, step, loss, kappa_score, val_loss, val_kappa_score, elapsed_time, lr,
+       logged_at AT TIME ZONE 'UTC' AS logged_at
+FROM merged
