@@ -8,7 +8,7 @@ import pytest
 
 from tests.oracle import compare, duck
 from tilegrade.plans import cohort, evaluation, features, history, reference_sql, reference_sql_names, samples
-from tilegrade.plans import sampling, splits, tiling
+from tilegrade.plans import models, sampling, splits, tiling
 
 QUERIES = {
     "available_slides": cohort.available_slides,
@@ -25,7 +25,7 @@ QUERIES = {
     "ingest_slide_labels": cohort.ingest_slide_labels,
     "image_ids_from_paths": tiling.image_ids_from_paths,
 }
-for module in (evaluation, features, history, samples, sampling, splits, tiling):
+for module in (cohort, evaluation, features, history, models, samples, sampling, splits, tiling):
     for name in reference_sql_names():
         if name not in QUERIES and hasattr(module, name):
             QUERIES[name] = getattr(module, name)

@@ -127,3 +127,27 @@ def ingest_slide_labels(spark: SparkSession, root: str) -> DataFrame:
     for name in ("marked_slides", "excluded_slides"):
         getattr(t, name).select("image_id").distinct().write.mode("overwrite").parquet(os.path.join(base, name))
     return stored
+
+
+def provider_grade_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Per data provider (null its own group) and grade: cohort slides, share of the provider, share of the grade.
+
+    Labs differ in their grade mix; per-provider kappa and per-provider
+    normalisation statistics are only comparable once that mix is known.
+    """
+    cohort = cohort_of(Tables(spark, root)).select("data_provider", "isup_grade")
+    counts = cohort.groupBy("data_provider", "isup_grade").agg(F.count(F.lit(1)).alias("n"))
+    provider_total = counts.groupBy("data_provider").agg(F.sum("n").alias("_pn"))
+    grade_total = counts.groupBy("isup_grade").agg(F.sum("n").alias("_gn"))
+    return (
+        counts.join(provider_total, counts.data_provider.eqNullSafe(provider_total.data_provider), "inner")
+        .drop(provider_total.data_provider)
+        .join(grade_total, "isup_grade", "inner")
+        .select(
+            "data_provider",
+            "isup_grade",
+            "n",
+            (F.col("n") / F.col("_pn")).alias("share_of_provider"),
+            (F.col("n") / F.col("_gn")).alias("share_of_grade"),
+        )
+    )
