@@ -51,8 +51,25 @@ def close(a, b) -> bool:
     return a == b
 
 
+DUCK_TYPES = {
+    "INTEGER": "int", "BIGINT": "bigint", "DOUBLE": "double", "VARCHAR": "string", "BOOLEAN": "boolean",
+    "FLOAT": "float", "TIMESTAMP": "timestamp", "TIMESTAMP WITH TIME ZONE": "timestamp",
+}
+
+
+def spark_type_of(duck_type) -> str:
+    text = str(duck_type)
+    if text.endswith("[]"):
+        return f"array<{spark_type_of(text[:-2])}>"
+    return DUCK_TYPES.get(text, text)
+
+
 def compare(spark_df, con, sql: str) -> None:
     got_cols = spark_df.columns
+    rel = con.sql(sql)
+    want_types = [spark_type_of(t) for t in rel.types]
+    got_types = [f.dataType.simpleString() for f in spark_df.schema.fields]
+    assert got_types == want_types, (got_types, want_types)
     res = con.execute(sql)
     want_cols = [d[0] for d in res.description]
     assert got_cols == want_cols, (got_cols, want_cols)
