@@ -42,11 +42,18 @@ def fit_fold(frame: DataFrame, fold: int, reg: float = 1e-3):
     return lr.fit(train)
 
 
-def score_folds(frame: DataFrame, folds: Sequence[int] = DEFAULT_FOLDS, reg: float = 1e-3) -> DataFrame:
-    """(fold, split, image_id, isup_grade, score) for the val and test slides of each fold."""
+def score_folds(
+    frame: DataFrame, folds: Sequence[int] = DEFAULT_FOLDS, reg: float = 1e-3, save_to: str | None = None
+) -> DataFrame:
+    """(fold, split, image_id, isup_grade, score) for the val and test slides of each fold.
+
+    With ``save_to`` each fold's fitted head is saved under ``save_to/fold=f``.
+    """
     scored = None
     for f in folds:
         model = fit_fold(frame, f, reg)
+        if save_to is not None:
+            model.write().overwrite().save(f"{save_to}/fold={f}")
         rows = frame.where((F.col("fold") == f) & F.col("split").isin("val", "test"))
         part = model.transform(rows).select(
             F.col("fold").cast("int"), "split", "image_id", "isup_grade", F.col("score").cast("double")

@@ -110,6 +110,9 @@ def _fold_outputs(spark: SparkSession, base: str, model: str, fold: int, scored:
 def run_folds(spark: SparkSession, root: str, name: str, model: str, encoders, folds=HD.DEFAULT_FOLDS) -> DataFrame:
     """Per fold: fit a head, score val and test, fit cuts on val, grade, and write the fold's outputs.
 
+    Outputs per fold: the fitted head (``heads``), graded predictions partitioned
+    by split, the cut points, a history row and its checkpoint catalogue row.
+
     A fold counts as done once its history is written (the last output), so
     a rerun after a stop resumes at the first fold without it.
     """
@@ -123,7 +126,7 @@ def run_folds(spark: SparkSession, root: str, name: str, model: str, encoders, f
             continue
         if frame is None:
             frame = HD.fold_frame(_features(t, encoders), roles, cohort)
-        scored = HD.score_folds(frame, [f])
+        scored = HD.score_folds(frame, [f], save_to=os.path.join(base, "heads", f"model={model}"))
         _fold_outputs(spark, base, model, f, scored, cohort)
     stored = spark.read.option("basePath", os.path.join(base, "predictions")).parquet(
         os.path.join(base, "predictions", f"model={model}")
