@@ -72,3 +72,11 @@ PYTHON_NODES = r"ArrowEvalPython|BatchEvalPython|MapInArrow|MapInPandas|FlatMapG
 def test_tabular_queries_run_no_python(spark, small_root, fn):
     plan = fn(spark, small_root)._jdf.queryExecution().executedPlan().toString()
     assert not re.search(PYTHON_NODES, plan)
+
+
+@pytest.mark.parametrize("fn", [tiling.select_tiles, tiling.orient_pad_grid, tiling.tile_channel_stats,
+                                tiling.invert_scale_tiles, tiling.mask_tiles], ids=lambda f: f.__name__)
+def test_tiling_reads_images_without_a_shuffle(spark, small_root, fn):
+    plan = fn(spark, small_root)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan
+    assert "Exchange" not in plan
