@@ -15,8 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tilegrade.functions import raster as R
+from tilegrade.functions.sizing import ship_package
 from tilegrade.operators.tiling import (
     DEFAULT_THRESHOLD,
     DEFAULT_TILE_SIZE,
@@ -167,6 +169,63 @@ def samples(
     return with_kernel_columns(slides, compute, fields, drop=["image"])
 
 
+def augmented_samples(
+    slides: DataFrame,
+    num_tiles: int = 16,
+    size: int = DEFAULT_TILE_SIZE,
+    pad_mode: int = 0,
+    threshold: float = DEFAULT_THRESHOLD,
+    cap: int | None = 0,
+) -> DataFrame:
+    """One augmented mosaic per (slide, bag) from rows (image_id, image, norm_mean, norm_std, bags).
+
+    ``bags`` is an array of structs (bag, split and ``AUGMENT_COLUMNS``). Each
+    slide is tiled, laid out and normalised once; every bag then transforms
+    that mosaic, so test-time bags cost one augmentation each, not one tiling.
+    Output: image_id, split, bag, the parameters, zsum and wsum.
+    """
+    R.check_pad_mode(pad_mode)
+    ship_package()
+    s = int(size)
+    schema = T.StructType(
+        [
+            T.StructField("image_id", T.StringType()),
+            T.StructField("split", T.StringType()),
+            T.StructField("bag", T.IntegerType()),
+            T.StructField("t", T.BooleanType()),
+            T.StructField("v", T.BooleanType()),
+            T.StructField("h", T.BooleanType()),
+        ]
+        + [T.StructField(c, T.DoubleType()) for c in AUGMENT_COLUMNS[3:]]
+        + [T.StructField("zsum", DOUBLES), T.StructField("wsum", T.DoubleType())]
+    )
+    arrow_schema = to_arrow_schema(schema)
+
+    def kernel(batches):
+        for batch in batches:
+            out = {f.name: [] for f in schema.fields}
+            ids = batch.column("image_id").to_pylist()
+            means = batch.column("norm_mean").to_pylist()
+            stds = batch.column("norm_std").to_pylist()
+            bags = batch.column("bags").to_pylist()
+            for image_id, img, m, sd, plan in zip(ids, decode_rasters(batch.column("image")), means, stds, bags):
+                if img is None or m is None or sd is None or not plan:
+                    continue
+                g, _, values = _slot_values(img, s, pad_mode, threshold, cap, num_tiles, True, m, sd)
+                base = mosaic_of(values, g)
+                for p in sorted(plan, key=lambda b: b["bag"]):
+                    sample = augment_sample(base, p)
+                    out["image_id"].append(image_id)
+                    out["split"].append(p["split"])
+                    for c in ["bag"] + AUGMENT_COLUMNS:
+                        out[c].append(p[c])
+                    out["zsum"].append(sample.reshape(-1, sample.shape[2]).sum(axis=0).tolist())
+                    out["wsum"].append(weighted_sum(sample))
+            yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+
+    return slides.select("image_id", "image", "norm_mean", "norm_std", "bags").mapInArrow(kernel, schema)
+
+
 def channel_average(col: str, channels: int, finish=None) -> F.Column:
     """Element-wise average of an array column over a group, as an array."""
     parts = [F.avg(F.col(col)[c]) for c in range(channels)]

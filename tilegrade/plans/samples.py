@@ -133,10 +133,12 @@ def augmented_mosaics(spark: SparkSession, root: str, fold: int = 0, epoch: int
     normalisation only for validation), with the drawn parameters and the sample's sums."""
     t = Tables(spark, root)
     plan = augmentation_parameters(split_augment_plan(spark, root, fold=fold), epoch=epoch)
-    images = cohort_images(t).select("image_id", "image").join(small_side(plan), "image_id", "inner")
+    per_slide = plan.groupBy("image_id").agg(
+        F.collect_list(F.struct("bag", "split", *SM.AUGMENT_COLUMNS)).alias("bags")
+    )
+    images = cohort_images(t).select("image_id", "image").join(small_side(per_slide), "image_id", "inner")
     staged = with_slide_stats(spark, images, t.slides)
-    out = SM.samples(staged, layout="mosaic", num_tiles=NUM_TILES, replace=True, normalise=True, augment=True)
-    return out.select("image_id", "split", "bag", *SM.AUGMENT_COLUMNS, "zsum", "wsum")
+    return SM.augmented_samples(staged, num_tiles=NUM_TILES)
 
 
 # ---------------------------------------------------------------------------
