@@ -86,9 +86,8 @@ def samples(
     threshold: float = DEFAULT_THRESHOLD,
     cap: int | None = 0,
     pixels: bool = False,
-    augment: bool = False,
 ) -> DataFrame:
-    """One sample per slide row (image_id, image[, norm_mean, norm_std][, augmentation columns]).
+    """One sample per slide row (image_id, image[, norm_mean, norm_std]).
 
     ``layout`` 'mosaic' gives a (g s) x (g s) x ch sample with g =
     floor(sqrt(num_tiles)); 'stack' gives g*g tiles in slot order. Slots are
@@ -97,9 +96,7 @@ def samples(
     the row's statistics when ``normalise``. Adds height, width, channels,
     n_slots, ranks (rank per slot, null when blank), zsum (per channel), wsum
     and, per channel, the pixel mean and sample variance of the sample; with
-    ``pixels`` also the float32 sample as a raster. With ``augment`` each
-    mosaic is transformed by the row's parameters (``AUGMENT_COLUMNS``: flags
-    t, v, h; gain and shift; angle, scale, dx, dy) after normalisation.
+    ``pixels`` also the float32 sample as a raster.
     """
     R.check_pad_mode(pad_mode)
     if layout not in ("mosaic", "stack"):
@@ -115,20 +112,13 @@ def samples(
         n = batch.num_rows
         means = batch.column("norm_mean").to_pylist() if normalise else [None] * n
         stds = batch.column("norm_std").to_pylist() if normalise else [None] * n
-        params = (
-            [dict(zip(AUGMENT_COLUMNS, vals)) for vals in zip(*[batch.column(c).to_pylist() for c in AUGMENT_COLUMNS])]
-            if augment
-            else [None] * n
-        )
-        for img, m, sd, aug in zip(decode_rasters(batch.column("image")), means, stds, params):
+        for img, m, sd in zip(decode_rasters(batch.column("image")), means, stds):
             if img is None or (normalise and (m is None or sd is None)):
                 for k in out:
                     out[k].append(None)
                 continue
             g, ranks, values = _slot_values(img, s, pad_mode, threshold, cap, num_tiles, replace, m, sd)
             sample = mosaic_of(values, g) if layout == "mosaic" else values
-            if aug is not None and layout == "mosaic":
-                sample = augment_sample(sample, aug)
             ch = values.shape[3]
             flat = sample.reshape(-1, ch)
             out["height"].append(int(sample.shape[0] if layout == "mosaic" else s))
