@@ -45,6 +45,7 @@ def _head_scores(spark: SparkSession, root: str, encoders, folds=None) -> DataFr
     t = Tables(spark, root)
     cohort = materialize(cohort_of(t))
     roles = S.split_by_fold(S.fold_column(cohort, folds if folds is not None else S.stand_in_folds(cohort)))
+    roles = roles.where(F.col("fold").isin(list(HD.DEFAULT_FOLDS)))
     frame = HD.fold_frame(_features(t, encoders), roles, cohort)
     return HD.score_folds(frame)
 
@@ -119,7 +120,7 @@ def run_folds(spark: SparkSession, root: str, name: str, model: str, encoders, f
     t = Tables(spark, root)
     base = store_dir(spark, root, name)
     cohort = materialize(cohort_of(t))
-    roles = S.split_by_fold(S.fold_column(cohort, S.patient_folds(cohort)))
+    roles = S.split_by_fold(S.fold_column(cohort, S.patient_folds(cohort))).where(F.col("fold").isin(list(folds)))
     frame = None
     for f in folds:
         if path_exists(spark, os.path.join(base, "history", f"model={model}", f"fold={f}", "_SUCCESS")):
