@@ -105,3 +105,17 @@ def test_fitted_cuts_on_saved_predictions(spark, small_root):
                 trial = list(r.cuts)
                 trial[j] = k / 100
                 assert rank(kappa(pairs, trial)) <= rank(r.kappa_fitted) + 1e-9
+
+
+def test_unlabelled_slides_are_graded_by_every_fold(spark, small_root):
+    t = Tables(spark, small_root)
+    labelled = {r.image_id for r in t.slides.select("image_id").collect()}
+    with_features = {
+        r.image_id
+        for r in t.tile_features.where((F.col("encoder") == "enc_r34_224") & F.col("features").isNotNull())
+        .select("image_id").distinct().collect()
+    }
+    rows = models.score_unlabelled_job(spark, small_root).collect()
+    assert {r.image_id for r in rows} == with_features - labelled
+    assert all(r.n_folds == 5 and 0 <= r.prediction <= 5 for r in rows)
+    assert all(r.prediction_raw == r.prediction_raw for r in rows)

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilegrade.functions.grading import DEFAULT_CUTS, grade_with_cuts
+from tilegrade.functions.sizing import small_side
 from tilegrade.operators import calibrate as CB
 from tilegrade.operators import features as FT
 from tilegrade.operators import heads as HD
@@ -151,3 +154,43 @@ def train_score_job(spark: SparkSession, root: str) -> DataFrame:
 def blend_job(spark: SparkSession, root: str) -> DataFrame:
     """The training job on both encoders' concatenated features: fit, score, fit cuts, grade and store per fold."""
     return run_folds(spark, root, "blend_job", BLEND_MODEL, [FT.PRIMARY_ENCODER, FT.SECONDARY_ENCODER])
+
+
+def score_unlabelled_job(spark: SparkSession, root: str, folds=HD.DEFAULT_FOLDS) -> DataFrame:
+    """Grade slides that have tile features but no label row with the training job's fold heads.
+
+    Each fold's saved head scores the slides' pooled primary-encoder features;
+    the raw score is the mean over folds and the grade uses the folds' mean cut
+    points (sorted). Runs the training job first when its heads are missing.
+    """
+    t = Tables(spark, root)
+    base = store_dir(spark, root, "train_score_job")
+    heads = os.path.join(base, "heads", f"model={PRIMARY_MODEL}")
+    if not all(path_exists(spark, os.path.join(heads, f"fold={f}", "metadata")) for f in folds) or not all(
+        path_exists(spark, os.path.join(base, "history", f"model={PRIMARY_MODEL}", f"fold={f}", "_SUCCESS"))
+        for f in folds
+    ):
+        train_score_job(spark, root)
+    labelled = small_side(t.slides.select("image_id").where(F.col("image_id").isNotNull()).distinct())
+    rows = materialize(
+        _features(t, [FT.PRIMARY_ENCODER])
+        .join(labelled, "image_id", "left_anti")
+        .select("image_id", array_to_vector(F.col("features")).alias("vec"))
+    )
+    scored = None
+    for f in folds:
+        model = LinearRegressionModel.load(os.path.join(heads, f"fold={f}"))
+        part = model.transform(rows).select("image_id", F.lit(f).alias("fold"), F.col("score").cast("double"))
+        scored = part if scored is None else scored.unionByName(part)
+    cuts = spark.read.parquet(os.path.join(base, "cuts", f"model={PRIMARY_MODEL}")).where(F.col("fold").isin(list(folds)))
+    # Five numbers: the mean of each cut over the folds.
+    mean_cuts = sorted(cuts.select(*[F.avg(F.col("cuts")[i]) for i in range(len(DEFAULT_CUTS))]).first())
+    per_slide = scored.groupBy("image_id").agg(
+        F.count(F.lit(1)).cast("int").alias("n_folds"), F.avg("score").alias("prediction_raw")
+    )
+    return per_slide.select(
+        "image_id",
+        "n_folds",
+        "prediction_raw",
+        grade_with_cuts(F.col("prediction_raw"), [float(c) for c in mean_cuts]).alias("prediction"),
+    )

@@ -77,6 +77,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Layout version of the stores the jobs write. Bumped whenever what a store holds
+# changes, so a rerun never resumes from outputs written in another layout.
+STORE_LAYOUT = "layout-3"
+
+
 def store_dir(spark: SparkSession, root: str, name: str) -> str:
     """A stable store folder for job ``name`` over the input tables at ``root``.
 
@@ -84,4 +89,4 @@ def store_dir(spark: SparkSession, root: str, name: str) -> str:
     reuse saved splits and rewrite only missing partitions.
     """
     tag = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
-    return os.path.join(shared_dir(spark), "tilegrade-store", tag, name)
+    return os.path.join(shared_dir(spark), "tilegrade-store", STORE_LAYOUT, tag, name)
