@@ -355,3 +355,23 @@ def test_pen_removal_query_matches_pixel_loops(spark, small_root):
         seen += 1
     assert seen == len(got)
     assert any(g.changed_pixels > 0 for g in got.values())
+
+
+def test_tile_table_operators_agree_with_kernel_metrics(spark):
+    from pyspark.sql import functions as F
+
+    rows = [(name, 1, f"p/{name}.tiff", raster(img), None) for name, img in CASES]
+    frame = images_frame(spark, rows)
+    kernel = TL.cut_tiles(frame, size=8, pixels=True, metrics=["inverted_summary", "channel_stats", "checksum"])
+    m, sd = [0.1, 0.2, 0.3], [0.5, 0.25, 0.2]
+    table = kernel.withColumn("norm_mean", F.array(*[F.lit(v) for v in m])).withColumn(
+        "norm_std", F.array(*[F.lit(v) for v in sd])
+    )
+    staged = TL.with_normalised_mean(TL.with_inverted_summary(table.drop("sum", "min", "max", "wsum")))
+    got = {(r.image_id, r.tile_rank): r for r in staged.collect()}
+    for r in kernel.collect():
+        g = got[(r.image_id, r.tile_rank)]
+        for a, b in zip(r.sum + r.min + r.max + [r.wsum], g.sum + g.min + g.max + [g.wsum]):
+            assert abs(a - b) < 1e-9
+        for c in range(3):
+            assert abs(g.zmean[c] - (r.mean[c] - m[c]) / sd[c]) < 1e-9
