@@ -351,8 +351,9 @@ def tile_slides_job(
     pad_mode: int = PAD_MODE,
     threshold: float = THRESHOLD,
     chunks: int = 32,
+    pen: dict | None = None,
 ) -> DataFrame:
-    """The tiling job: tile every non-excluded level slide and store tiles, counts and a quarantine.
+    """The tiling job: tile every non-excluded slide at ``level`` and store tiles, counts and a quarantine.
 
     Stores, under the job's folder in the shared store:
 
@@ -366,8 +367,10 @@ def tile_slides_job(
     chunk is one job over all of its files and commits on its own, so a rerun
     after a stop tiles only the chunks not yet written.
     Slides stored more than once are handled in a chunk of their own. Marked
-    slides are cleaned of pen marks in the same pass as tiling.
+    slides are cleaned of pen marks in the same pass as tiling, with ``pen``
+    (settings of ``raster.pen_region``; the small-slide settings by default).
     """
+    pen = dict(SMALL_SLIDE_PEN if pen is None else pen)
     t = Tables(spark, root)
     version = TL.tile_version(size, cap, level, pad_mode)
     base = store_dir(spark, root, "tile_slides_job")
@@ -393,7 +396,7 @@ def tile_slides_job(
             threshold=threshold,
             cap=cap,
             masks=True,
-            pen=SMALL_SLIDE_PEN,
+            pen=pen,
             metrics=["channel_stats", "checksum", "mask_summary"],
         )
         return tiles.select(
