@@ -328,3 +328,32 @@ def calibration_by_grade(spark: SparkSession, root: str) -> DataFrame:
         F.min("score").alias("min_score"),
         F.max("score").alias("max_score"),
     )
+
+
+def prediction_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per model: stored rows, exact repeats, rows with neither a valid score nor logits, logits
+    arrays of an unexpected length or with NaN, and rows whose slide has no clean label.
+
+    The checks to run before trusting saved outputs; one aggregation with
+    map-side partial results after a left join to the clean labels.
+    """
+    t = Tables(spark, root)
+    preds = t.predictions
+    labels = clean_labels(t.slides).select("image_id", F.lit(True).alias("_labelled"))
+    width = PR.array_width(preds, "logits")
+    per_row = preds.groupBy(*preds.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    joined = per_row.join(labels, "image_id", "left")
+    valid_raw = F.col("prediction_raw").isNotNull() & ~F.isnan("prediction_raw")
+    has_nan = F.exists(F.col("logits"), lambda x: F.isnan(x))
+    return joined.groupBy("model").agg(
+        F.sum("_copies").cast("long").alias("rows"),
+        F.sum(F.col("_copies") - 1).cast("long").alias("repeated_rows"),
+        F.sum(F.when(~valid_raw & F.col("logits").isNull(), F.col("_copies")).otherwise(0)).cast("long").alias(
+            "rows_without_output"
+        ),
+        F.sum(
+            F.when(F.col("logits").isNotNull() & ((F.size("logits") != width) | has_nan), F.col("_copies")).otherwise(0)
+        ).cast("long").alias("bad_logit_rows"),
+        F.sum(F.when(F.col("_labelled").isNull(), F.col("_copies")).otherwise(0)).cast("long").alias("unlabelled_rows"),
+        F.count_distinct("image_id").cast("long").alias("slides"),
+    )
