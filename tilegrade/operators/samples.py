@@ -5,7 +5,8 @@ the slide, keeps its ranked tiles, fills the slot grid, inverts and scales the
 values and optionally standardises them with the row's statistics. So
 sampling never shuffles tile pixels. Per-slide moments for dataset statistics
 come out of the same kernel, once per slide, and the per-fold averages are
-plain aggregations over those small rows.
+plain aggregations over those small rows. Augmented training samples tile a
+slide once and transform its mosaic once per bag.
 """
 
 from __future__ import annotations

@@ -8,8 +8,12 @@ the kernel is exact because a slide is one row. Everything around the kernel
 (choosing the pyramid level, removing repeated or conflicting rows, joining
 labels, counting tiles) is plain DataFrame work.
 
-Tile kernels downstream (checksums, channel statistics, normalisation,
-augmentation) work row by row on tile rasters and are also narrow.
+Per-tile numbers (checksums, channel statistics, inverted summaries, mask
+summaries) are computed in the same kernel for all of a slide's emitted tiles
+at once, so queries that need only numbers never serialise tile pixels. The
+tile kernels further down work row by row on tile rasters that were emitted
+or stored (augmentation, or statistics of a stored tile table) and are narrow
+as well.
 """
 
 from __future__ import annotations
