@@ -11,6 +11,8 @@ The package is a set of plain functions over DataFrames and Columns:
 * ``plans``      whole jobs of (spark, root) that read the tables under
                  ``root`` and compose the operators; stores and sinks.
 * ``streaming``  Structured Streaming versions of the incremental reports.
+
+``python -m tilegrade QUERY ROOT`` runs any plan function by name.
 """
 
 __version__ = "0.1.0"
