@@ -37,14 +37,14 @@ def resolved_tiles(tile_features: DataFrame) -> DataFrame:
 
     Rows with null features are skipped; a key stored with two different
     feature arrays is dropped. One aggregation on the full key, so no slide
-    concentrates in one task.
+    concentrates in one task; the copies of a key are gathered with
+    ``collect_set`` (a hash aggregate over a handful of values), so the
+    feature table is never sorted.
     """
     rows = tile_features.where(F.col("features").isNotNull())
-    per_key = rows.groupBy("encoder", "image_id", "tile_rank").agg(
-        F.min("features").alias("_lo"), F.max("features").alias("_hi")
-    )
-    return per_key.where(F.col("_lo") == F.col("_hi")).select(
-        "encoder", "image_id", "tile_rank", F.col("_lo").alias("features")
+    per_key = rows.groupBy("encoder", "image_id", "tile_rank").agg(F.collect_set("features").alias("_v"))
+    return per_key.where(F.size("_v") == 1).select(
+        "encoder", "image_id", "tile_rank", F.col("_v")[0].alias("features")
     )
 
 
@@ -217,10 +217,7 @@ def tile_requests(requests: DataFrame, tile_features: DataFrame, encoder: str =
     store = (
         tile_features.where(F.col("encoder") == encoder)
         .groupBy("image_id", "tile_rank")
-        .agg(
-            F.count_distinct(F.struct("features")).alias("_nd"),
-            F.max("features").alias("_f"),
-        )
-        .select("image_id", "tile_rank", F.when(F.col("_nd") == 1, F.col("_f")).alias("features"))
+        .agg(F.collect_set(F.struct("features")).alias("_v"))
+        .select("image_id", "tile_rank", F.when(F.size("_v") == 1, F.col("_v")[0]["features"]).alias("features"))
     )
     return requests.join(store, ["image_id", "tile_rank"], "left")

@@ -111,21 +111,21 @@ def tile_feature_quality(spark: SparkSession, root: str) -> DataFrame:
     conflicting vectors, and slides, the checks to run before pooling the largest table.
 
     Two aggregations with map-side partial results: one per (encoder, slide,
-    rank) key, then one per encoder over those keys.
+    rank) key, gathering its few copies with ``collect_set`` (hashed, never
+    sorted), then one per encoder over those keys.
     """
     feats = Tables(spark, root).tile_features
     per_key = feats.groupBy("encoder", "image_id", "tile_rank").agg(
         F.count(F.lit(1)).alias("_rows"),
-        F.count_distinct(F.struct("features")).alias("_versions"),
+        F.size(F.collect_set(F.struct("features"))).alias("_versions"),
         F.count(F.when(F.col("features").isNull(), 1)).alias("_null"),
-        F.min("features").alias("_lo"),
-        F.max("features").alias("_hi"),
+        F.size(F.collect_set("features")).alias("_arrays"),
     )
     return per_key.groupBy("encoder").agg(
         F.sum("_rows").cast("long").alias("rows"),
         F.sum(F.col("_rows") - F.col("_versions")).cast("long").alias("repeated_rows"),
         F.sum("_null").cast("long").alias("null_feature_rows"),
-        F.count(F.when((F.col("_lo") != F.col("_hi")), 1)).cast("long").alias("conflicting_keys"),
+        F.count(F.when(F.col("_arrays") > 1, 1)).cast("long").alias("conflicting_keys"),
         F.count(F.lit(1)).cast("long").alias("tile_keys"),
         F.count_distinct("image_id").cast("long").alias("slides"),
     )
