@@ -44,7 +44,7 @@ def resolved_tiles(tile_features: DataFrame) -> DataFrame:
     rows = tile_features.where(F.col("features").isNotNull())
     per_key = rows.groupBy("encoder", "image_id", "tile_rank").agg(F.collect_set("features").alias("_v"))
     return per_key.where(F.size("_v") == 1).select(
-        "encoder", "image_id", "tile_rank", F.col("_v")[0].alias("features")
+        "encoder", "image_id", "tile_rank", F.get(F.col("_v"), 0).alias("features")
     )
 
 
@@ -151,15 +151,24 @@ def dense_head(
     return total
 
 
+def _branch(encoder: str) -> Column:
+    """The pooled vector of ``encoder`` in a slide's gathered (encoder, pooled) list, or null."""
+    return F.get(F.filter("_b", lambda x: x["encoder"] == F.lit(encoder)), 0)["pooled"]
+
+
 def align_branches(pooled: DataFrame, encoders: Sequence[str]) -> DataFrame:
     """(image_id, features): slides present in every branch, vectors concatenated in branch order.
 
-    One grouping by slide gathers every branch's vector, so the pooled table
-    is computed once whatever the number of branches.
+    One grouping by slide gathers every branch's vector (at most one per
+    encoder, so the gathered list is bounded), so the pooled table is computed
+    once whatever the number of branches.
     """
     enc = list(encoders)
-    gathered = pooled.where(F.col("encoder").isin(enc)).groupBy("image_id").agg(
-        *[F.max(F.when(F.col("encoder") == e, F.col("pooled"))).alias(f"_b{i}") for i, e in enumerate(enc)]
+    gathered = (
+        pooled.where(F.col("encoder").isin(enc))
+        .groupBy("image_id")
+        .agg(F.collect_list(F.struct("encoder", "pooled")).alias("_b"))
+        .select("image_id", *[_branch(e).alias(f"_b{i}") for i, e in enumerate(enc)])
     )
     present = None
     for i in range(len(enc)):
@@ -218,6 +227,6 @@ def tile_requests(requests: DataFrame, tile_features: DataFrame, encoder: str =
         tile_features.where(F.col("encoder") == encoder)
         .groupBy("image_id", "tile_rank")
         .agg(F.collect_set(F.struct("features")).alias("_v"))
-        .select("image_id", "tile_rank", F.when(F.size("_v") == 1, F.col("_v")[0]["features"]).alias("features"))
+        .select("image_id", "tile_rank", F.when(F.size("_v") == 1, F.get(F.col("_v"), 0)["features"]).alias("features"))
     )
     return requests.join(store, ["image_id", "tile_rank"], "left")

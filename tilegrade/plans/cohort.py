@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tilegrade.operators import cohort as C
@@ -137,17 +137,13 @@ def provider_grade_mix(spark: SparkSession, root: str) -> DataFrame:
     """
     cohort = cohort_of(Tables(spark, root)).select("data_provider", "isup_grade")
     counts = cohort.groupBy("data_provider", "isup_grade").agg(F.count(F.lit(1)).alias("n"))
-    provider_total = counts.groupBy("data_provider").agg(F.sum("n").alias("_pn"))
-    grade_total = counts.groupBy("isup_grade").agg(F.sum("n").alias("_gn"))
-    return (
-        counts.join(provider_total, counts.data_provider.eqNullSafe(provider_total.data_provider), "inner")
-        .drop(provider_total.data_provider)
-        .join(grade_total, "isup_grade", "inner")
-        .select(
-            "data_provider",
-            "isup_grade",
-            "n",
-            (F.col("n") / F.col("_pn")).alias("share_of_provider"),
-            (F.col("n") / F.col("_gn")).alias("share_of_grade"),
-        )
+    # The count table has one row per (provider, grade); its windows are tiny.
+    by_provider = Window.partitionBy("data_provider")
+    by_grade = Window.partitionBy("isup_grade")
+    return counts.select(
+        "data_provider",
+        "isup_grade",
+        "n",
+        (F.col("n") / F.sum("n").over(by_provider)).alias("share_of_provider"),
+        (F.col("n") / F.sum("n").over(by_grade)).alias("share_of_grade"),
     )
