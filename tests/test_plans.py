@@ -84,7 +84,7 @@ def test_tiling_reads_images_without_a_shuffle(spark, small_root, fn):
 
 @pytest.mark.parametrize("fn", [features.concat_pool_slides, features.gem_pool_slides, features.branch_alignment,
                                 features.load_tile_requests, features.tile_feature_quality], ids=lambda f: f.__name__)
-def test_tile_feature_queries_never_sort(spark, small_root, fn):
+def test_tile_feature_queries_have_no_sort_step(spark, small_root, fn):
     plan = fn(spark, small_root)._jdf.queryExecution().executedPlan().toString()
     assert "SortAggregate" not in plan
     assert "Sort [" not in plan

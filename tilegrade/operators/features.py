@@ -37,9 +37,10 @@ def resolved_tiles(tile_features: DataFrame) -> DataFrame:
 
     Rows with null features are skipped; a key stored with two different
     feature arrays is dropped. One aggregation on the full key, so no slide
-    concentrates in one task; the copies of a key are gathered with
-    ``collect_set`` (a hash aggregate over a handful of values), so the
-    feature table is never sorted.
+    concentrates in one task; the few copies of a key are gathered with
+    ``collect_set`` in an object hash aggregate, so the plan has no sort step
+    (past its in-memory limit Spark spills it sort-based, as any large
+    aggregation).
     """
     rows = tile_features.where(F.col("features").isNotNull())
     per_key = rows.groupBy("encoder", "image_id", "tile_rank").agg(F.collect_set("features").alias("_v"))

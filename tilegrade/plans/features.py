@@ -111,8 +111,8 @@ def tile_feature_quality(spark: SparkSession, root: str) -> DataFrame:
     conflicting vectors, and slides, the checks to run before pooling the largest table.
 
     Two aggregations with map-side partial results: one per (encoder, slide,
-    rank) key, gathering its few copies with ``collect_set`` (hashed, never
-    sorted), then one per encoder over those keys.
+    rank) key, gathering its few copies with ``collect_set`` in an object hash
+    aggregate, then one per encoder over those keys.
     """
     feats = Tables(spark, root).tile_features
     per_key = feats.groupBy("encoder", "image_id", "tile_rank").agg(
