@@ -241,3 +241,36 @@ def test_augmented_mosaics_follow_the_plan(spark, small_root):
         if r.split == "test":
             test_bags[r.image_id].add((r.t, r.v, r.h, r.gain, r.shift))
     assert any(len(v) > 1 for v in test_bags.values())
+
+
+def test_flip_augment_matches_numpy_on_sample_slides(spark, tiny_root):
+    import numpy as np
+
+    s = 16
+    grid = {(r.image_id, r.tile_rank): r.grid_idx for r in tiling.select_tiles(spark, tiny_root).collect()}
+    images = {
+        r.image_id: np.frombuffer(bytes(r.image.data), np.uint8).reshape(r.image.height, r.image.width, 3)
+        for r in Tables(spark, tiny_root).slide_images.where("level = 1").collect()
+    }
+    checked = 0
+    for r in tiling.flip_transpose_augment(spark, tiny_root).collect():
+        img = images[r.image_id]
+        if img.shape[1] > img.shape[0]:
+            img = np.transpose(img, (1, 0, 2))
+        h, w = img.shape[:2]
+        ph, pw = (-h) % s, (-w) % s
+        padded = np.full((h + ph, w + pw, 3), 255, np.uint8)
+        padded[ph // 2 : ph // 2 + h, pw // 2 : pw // 2 + w] = img
+        g = grid[(r.image_id, r.tile_rank)]
+        row, col = divmod(g, padded.shape[1] // s)
+        tile = padded[row * s : (row + 1) * s, col * s : (col + 1) * s]
+        if r.t:
+            tile = np.transpose(tile, (1, 0, 2))
+        if r.v:
+            tile = tile[::-1]
+        if r.h:
+            tile = tile[:, ::-1]
+        flat = tile.reshape(-1).astype(np.int64)
+        assert r.checksum == int((flat * np.arange(1, flat.size + 1)).sum())
+        checked += 1
+    assert checked == len(grid)
