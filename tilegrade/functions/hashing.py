@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tilegrade.session import materialize
+
 TWO_POW_52 = float(2**52)
 
 
@@ -100,15 +102,17 @@ def string_order_rank(
 
     Rows are range-partitioned on (by, key), so each partition holds one
     contiguous, sampled-to-balance slice of the order whatever the keys look
-    like. Per-partition counts, prefix-summed over the small count table, give
-    each partition its offset, and a row number inside the partition finishes
-    the rank.
+    like. The partition of every row is recorded once (a checkpoint), since
+    range bounds come from a sample and must be the same for the counts and
+    the rows. Per-partition counts, prefix-summed over the small count table,
+    give each partition its offset, and a row number inside the partition
+    finishes the rank.
     """
     by = list(by)
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *[F.col(c) for c in by], F.col(key)).withColumn(
-        "_part", F.spark_partition_id()
+    ranged = materialize(
+        df.repartitionByRange(n, *[F.col(c) for c in by], F.col(key)).withColumn("_part", F.spark_partition_id())
     )
     counts = ranged.groupBy("_part", *by).agg(F.count(F.lit(1)).alias("_cnt"))
     running = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
