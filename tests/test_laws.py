@@ -274,3 +274,15 @@ def test_flip_augment_matches_numpy_on_sample_slides(spark, tiny_root):
         assert r.checksum == int((flat * np.arange(1, flat.size + 1)).sum())
         checked += 1
     assert checked == len(grid)
+
+
+def test_split_balance_adds_up(spark, mid_root):
+    rows = splits.split_balance(spark, mid_root).collect()
+    co = cohort.build_cohort(spark, mid_root).where("patient_id is not null")
+    assert sum(r.slides for r in rows) == co.count()
+    assert sum(r.patients for r in rows) == co.select("patient_id", "isup_grade").distinct().count()
+    by_role = defaultdict(float)
+    for r in rows:
+        by_role[r.role] += r.share
+    assert all(abs(v - 1.0) < 1e-9 for v in by_role.values())
+    assert set(by_role) == {"holdout"} | {f"fold_{k}" for k in range(10)}

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tilegrade.operators import splits as S
 from tilegrade.plans.cohort import cohort_of
@@ -53,3 +54,24 @@ def split_by_fold(spark: SparkSession, root: str) -> DataFrame:
 def class_count(spark: SparkSession, root: str) -> DataFrame:
     """Number of model outputs per loss criterion: distinct grades for classification criteria, one otherwise."""
     return S.class_count(_cohort(spark, root))
+
+
+def split_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Per role of the patient split (holdout or fold k) and grade: patients, slides and the grade's
+    share of the role's slides, to see that the stratified split kept grades balanced.
+
+    Slides without a patient have no role and are left out.
+    """
+    cohort = _cohort(spark, root)
+    folds = S.patient_folds(cohort)
+    roles = cohort.where(F.col("patient_id").isNotNull()).join(folds, "patient_id", "inner").select(
+        F.when(F.col("is_test"), F.lit("holdout")).otherwise(F.concat(F.lit("fold_"), F.col("fold").cast("string"))).alias("role"),
+        "patient_id",
+        "image_id",
+        "isup_grade",
+    )
+    counts = roles.groupBy("role", "isup_grade").agg(
+        F.count_distinct("patient_id").alias("patients"), F.count(F.lit(1)).alias("slides")
+    )
+    # One row per (role, grade): the window over a role is small.
+    return counts.withColumn("share", F.col("slides") / F.sum("slides").over(Window.partitionBy("role")))
