@@ -88,3 +88,47 @@ def test_tile_feature_queries_have_no_sort_step(spark, small_root, fn):
     plan = fn(spark, small_root)._jdf.queryExecution().executedPlan().toString()
     assert "SortAggregate" not in plan
     assert "Sort [" not in plan
+
+
+def image_side_shuffles(plan: str) -> list[str]:
+    """Shuffle exchanges under the Arrow kernel that are not inside a broadcast branch."""
+    lines = plan.splitlines()
+    start = next(i for i, line in enumerate(lines) if "MapInArrow" in line)
+    def depth(line: str) -> int:
+        return len(line) - len(line.lstrip(" :+-*"))
+
+    kernel_depth = depth(lines[start])
+    found, broadcast_depths = [], []
+    for line in lines[start + 1 :]:
+        d = depth(line)
+        if d <= kernel_depth:
+            break
+        broadcast_depths = [b for b in broadcast_depths if b < d]
+        if "BroadcastExchange" in line:
+            broadcast_depths.append(d)
+        elif "Exchange" in line and not broadcast_depths:
+            found.append(line.strip())
+    return found
+
+
+@pytest.mark.parametrize("fn", [tiling.normalise_tiles, tiling.select_tiles, tiling.unlabelled_slide_tiles],
+                         ids=lambda f: f.__name__)
+def test_images_are_never_shuffled(spark, small_root, fn):
+    plan = fn(spark, small_root)._jdf.queryExecution().executedPlan().toString()
+    assert image_side_shuffles(plan) == []
+
+
+def test_mosaic_images_are_never_shuffled(spark, small_root):
+    from tilegrade.plans import samples
+
+    plan = samples.build_mosaics(spark, small_root)._jdf.queryExecution().executedPlan().toString()
+    assert image_side_shuffles(plan) == []
+
+
+def test_shuffle_detector_sees_a_shuffled_image_side(spark, small_root):
+    from tilegrade.operators import tiling as TL
+    from tilegrade.sources.tables import Tables
+
+    images = Tables(spark, small_root).slide_images.where("level = 1").repartition(4, "image_id")
+    plan = TL.cut_tiles(images, pixels=False)._jdf.queryExecution().executedPlan().toString()
+    assert image_side_shuffles(plan)
