@@ -286,3 +286,20 @@ def test_split_balance_adds_up(spark, mid_root):
         by_role[r.role] += r.share
     assert all(abs(v - 1.0) < 1e-9 for v in by_role.values())
     assert set(by_role) == {"holdout"} | {f"fold_{k}" for k in range(10)}
+
+
+def test_fold_statistics_normalisation(spark, small_root):
+    from tilegrade.plans import samples
+    from tilegrade.sources.tables import Tables as T
+
+    rows = samples.normalise_with_fold_stats(spark, small_root).collect()
+    stats = {(r.stratum_col, r.stratum): r for r in samples.fold_image_stats(spark, small_root).where("fold = 0").collect()}
+    means = {(r.image_id, r.tile_rank): r.mean for r in tiling.tile_channel_stats(spark, small_root).collect()}
+    prov = {r.image_id: r.data_provider for r in tiling.slide_providers(T(spark, small_root).slides).collect()}
+    assert rows and len(rows) == len(means)
+    for r in rows:
+        p = prov.get(r.image_id)
+        st = (stats.get(("data_provider", p)) if p is not None else None) or stats[(None, None)]
+        m = means[(r.image_id, r.tile_rank)]
+        for c in range(3):
+            assert abs(r.zmean[c] - (m[c] - st.mean[c]) / st.std[c]) < 1e-9

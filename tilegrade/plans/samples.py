@@ -14,7 +14,7 @@ from tilegrade.operators import splits as S
 from tilegrade.operators.tiling import tile_version
 from tilegrade.plans.cohort import cohort_of
 from tilegrade.operators.cohort import DEFAULT_SEED
-from tilegrade.plans.tiling import CAP, LEVEL, PAD_MODE, SIZE, slides_at_level, with_slide_stats
+from tilegrade.plans.tiling import CAP, LEVEL, PAD_MODE, SIZE, kept_tiles, slides_at_level, with_slide_stats
 from tilegrade.session import materialize, path_exists, store_dir
 from tilegrade.sources.tables import Tables
 
@@ -141,6 +141,20 @@ def augmented_mosaics(spark: SparkSession, root: str, fold: int = 0, epoch: int
     return SM.augmented_samples(staged, num_tiles=NUM_TILES)
 
 
+def normalise_with_fold_stats(spark: SparkSession, root: str, fold: int = 0) -> DataFrame:
+    """Kept tiles standardised with one fold's own training statistics, as that fold's training sees them:
+    the provider's rows of ``fold_image_stats`` where present, else the fold's global row."""
+    t = Tables(spark, root)
+    stats = fold_image_stats(spark, root).where(F.col("fold") == fold)
+    table = stats.select(
+        F.col("stratum"), F.col("mean").alias("norm_mean"), F.col("std").alias("norm_std")
+    ).where(F.col("stratum_col").isNull() | F.col("stratum").isNotNull())
+    tiles = kept_tiles(t, pixels=False, metrics=["channel_stats"]).select("image_id", "tile_rank", "mean")
+    staged = with_slide_stats(spark, tiles, t.slides, table=table)
+    zmean = F.zip_with(F.zip_with("mean", "norm_mean", lambda x, m: x - m), F.col("norm_std"), lambda d, sd: d / sd)
+    return staged.select("image_id", "tile_rank", zmean.alias("zmean"))
+
+
 # ---------------------------------------------------------------------------
 # Stores
 

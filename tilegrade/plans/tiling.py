@@ -180,16 +180,35 @@ def stats_table(spark: SparkSession, global_stats=GLOBAL_STATS, provider_stats=P
 
 
 def with_slide_stats(
-    spark: SparkSession, tiles: DataFrame, slides: DataFrame, global_stats=GLOBAL_STATS, provider_stats=PROVIDER_STATS
+    spark: SparkSession,
+    tiles: DataFrame,
+    slides: DataFrame,
+    global_stats=GLOBAL_STATS,
+    provider_stats=PROVIDER_STATS,
+    table: DataFrame | None = None,
 ) -> DataFrame:
-    """Attach each row's normalisation statistics: its provider's if listed, else the global ones."""
-    per_provider = F.broadcast(stats_table(spark, global_stats, provider_stats).where(F.col("stratum").isNotNull()))
+    """Attach each row's normalisation statistics: its provider's if listed, else the global ones.
+
+    ``table`` (stratum, norm_mean, norm_std), with a null stratum for the global
+    row, replaces the parameter statistics, for instance one fold's computed
+    statistics. It holds one row per provider, so it is broadcast.
+    """
+    if table is None:
+        table = stats_table(spark, global_stats, provider_stats)
+    table = F.broadcast(table)
+    per_provider = table.where(F.col("stratum").isNotNull())
+    fallback = table.where(F.col("stratum").isNull()).select(
+        F.col("norm_mean").alias("_gm"), F.col("norm_std").alias("_gs")
+    )
     provider = small_side(slide_providers(slides))
     staged = tiles.join(provider, "image_id", "left").join(
         per_provider, F.col("data_provider") == F.col("stratum"), "left"
     )
-    fallback_mean = F.array(*[F.lit(float(v)) for v in global_stats[0]])
-    fallback_std = F.array(*[F.lit(float(v)) for v in global_stats[1]])
+    fallback_row = fallback.first()
+    if fallback_row is None:
+        raise ValueError("the statistics table needs a global row (null stratum)")
+    fallback_mean = F.array(*[F.lit(float(v)) for v in fallback_row["_gm"]])
+    fallback_std = F.array(*[F.lit(float(v)) for v in fallback_row["_gs"]])
     return staged.select(
         *tiles.columns,
         F.coalesce("norm_mean", fallback_mean).alias("norm_mean"),
