@@ -195,20 +195,20 @@ def with_slide_stats(
     """
     if table is None:
         table = stats_table(spark, global_stats, provider_stats)
-    table = F.broadcast(table)
-    per_provider = table.where(F.col("stratum").isNotNull())
-    fallback = table.where(F.col("stratum").isNull()).select(
-        F.col("norm_mean").alias("_gm"), F.col("norm_std").alias("_gs")
-    )
+        fallback = (list(global_stats[0]), list(global_stats[1]))
+    else:
+        # The global row: one row of a table with one row per provider.
+        row = table.where(F.col("stratum").isNull()).select("norm_mean", "norm_std").first()
+        if row is None:
+            raise ValueError("the statistics table needs a global row (null stratum)")
+        fallback = (row["norm_mean"], row["norm_std"])
+    per_provider = F.broadcast(table.where(F.col("stratum").isNotNull()))
     provider = small_side(slide_providers(slides))
     staged = tiles.join(provider, "image_id", "left").join(
         per_provider, F.col("data_provider") == F.col("stratum"), "left"
     )
-    fallback_row = fallback.first()
-    if fallback_row is None:
-        raise ValueError("the statistics table needs a global row (null stratum)")
-    fallback_mean = F.array(*[F.lit(float(v)) for v in fallback_row["_gm"]])
-    fallback_std = F.array(*[F.lit(float(v)) for v in fallback_row["_gs"]])
+    fallback_mean = F.array(*[F.lit(float(v)) for v in fallback[0]])
+    fallback_std = F.array(*[F.lit(float(v)) for v in fallback[1]])
     return staged.select(
         *tiles.columns,
         F.coalesce("norm_mean", fallback_mean).alias("norm_mean"),
