@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tilegrade.functions.sizing import small_side
 from tilegrade.llm.tables import keep_rows, map_batches, stored, text_or_empty
 from tilegrade.llm.words import WHITE_SPACE, mix, row_slices, shingle_hashes, text_bytes, word_hashes, word_spans
 
@@ -176,8 +177,8 @@ def shared_signatures(rows: DataFrame) -> DataFrame:
     return map_batches(dealt, run, "lead long, name long").distinct()
 
 
-def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs of set names (``a``, ``b``) whose sets are similar, by their texts."""
+def possible_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs of set names (``a``, ``b``) that sizes and parity vectors don't rule out."""
     bits = sets.select("name", "size", "parity")
     near = (
         pairs.join(bits.toDF("a", "size_a", "parity_a"), "a")
@@ -193,20 +194,54 @@ def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
                 fits = apart <= most_different(batch.column("size_a").to_numpy(), batch.column("size_b").to_numpy())
                 yield batch.select(["a", "b"]).filter(pa.array(fits))
 
-    left = stored(map_batches(near, possible, "a long, b long"))
-    needed = left.select(F.col("a").alias("name")).union(left.select("b")).distinct()
-    ids = sets.join(needed, "name").select("name", "doc_id")
-    texts = stored(docs.select("doc_id", text_or_empty().alias("text")).join(ids, "doc_id").select("name", "text"))
+    return stored(map_batches(near, possible, "a long, b long"))
+
+
+def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs whose texts have similar sets."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            both = zip(shingle_sets(batch.column(2)), shingle_sets(batch.column(3)), strict=True)
+            both = zip(shingle_sets(batch.column("text_a")), shingle_sets(batch.column("text_b")), strict=True)
             yield batch.select(["a", "b"]).filter(pa.array([similar(*pair) for pair in both], pa.bool_()))
 
-    joined = left.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
+    joined = pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a").select("a", "b", "text_a", "text_b")
     return stored(map_batches(joined, compare, "a long, b long"))
 
 
+def connected(pairs: DataFrame, sets: DataFrame, docs: DataFrame, links: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Links between sets, enough to connect all that similar ``pairs`` and earlier ``links`` connect; and the roots they give.
+
+    Twice every group of connected sets tries one of its pairs with another group by their texts, so a
+    text moves about once however many partners it has. Nearly all pairs are inside a group by then
+    and need no trial; the last round tries all others.
+    """
+    ids = pairs.select(F.col("a").alias("name")).union(pairs.select("b")).distinct().join(sets.select("name", "doc_id"), "name")
+    texts = stored(docs.select("doc_id", text_or_empty().alias("text")).join(small_side(stored(ids)), "doc_id").select("name", "text").dropDuplicates(["name"]))
+    roots = components(links) if links is not None else None
+    for last in (False, False, True):
+        if roots is None:
+            between = pairs.select("a", "b", F.col("a").alias("root_a"), F.col("b").alias("root_b"))
+        else:
+            between = pairs.join(roots.toDF("a", "root_a"), "a", "left").join(roots.toDF("b", "root_b"), "b", "left")
+            between = between.select("a", "b", F.coalesce("root_a", "a").alias("root_a"), F.coalesce("root_b", "b").alias("root_b"))
+        between = stored(between.where("root_a <> root_b"))
+        if between.isEmpty():
+            break
+        if last:
+            tried = between.select("a", "b")
+        else:
+            ends = between.select("a", "b", F.explode(F.array("root_a", "root_b")).alias("root"))
+            tried = stored(ends.groupBy("root").agg(F.min(F.struct("a", "b")).alias("pair")).select("pair.*").distinct())
+        found = similar_pairs(tried, texts)
+        links = found if links is None else links.union(found)
+        pairs = between.select("a", "b").join(tried, ["a", "b"], "left_anti")
+        roots = components(links)
+    if links is None:  # there were no pairs at all
+        links, roots = pairs, components(pairs)
+    return links, roots
+
+
 def components(links: DataFrame) -> DataFrame:
     """``name`` and ``root``, the smallest name that links (``a``, ``b``) lead to, of every linked name.
 
@@ -271,11 +306,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rows, common = describe_sets(docs)
     sets = stored(rows.where("size > 0").groupBy("name").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("parity").alias("parity")))
     groups = stored(shared_signatures(signature_rows(docs, common)))
-    links = verified(groups.select(F.col("lead").alias("a"), F.col("name").alias("b")), sets, docs)
-    roots = components(links)
-    more = verified(stored(pairs_left(groups, sets, roots)), sets, docs)
-    if not more.isEmpty():
-        roots = components(links.union(more))
+    links, roots = connected(possible_pairs(groups.toDF("a", "b"), sets), sets, docs)
+    _, roots = connected(stored(pairs_left(groups, sets, roots)), sets, docs, links)
     owners = sets.select("name", "doc_id").join(roots, "name", "left").withColumn("root", F.coalesce("root", "name"))
     first = owners.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     named = owners.join(first, "root").select(F.col("name").alias("_name"), "component_id")
