@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilegrade.llm import exact, fingerprints, licenses, mixing, near, packing, pii, quality
+from tilegrade.llm import exact, fingerprints, licenses, mixing, near, ngrams, packing, pages, pii, quality
 from tilegrade.llm.tables import read
 
 
@@ -50,3 +50,15 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """The documents in blocks that hold every source at its target weight."""
     return mixing.mix_sources(read(spark, root, "documents"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's log probability by a model learnt from all documents outside another held-out fifth."""
+    docs = read(spark, root, "documents")
+    scored = ngrams.score_texts(docs, docs.where(~quality.held_out(1)))
+    return scored.withColumn("held_out", quality.held_out(1))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return pages.main_texts(read(spark, root, "pages"))
