@@ -99,7 +99,7 @@ def test_training_job_resumes_at_the_first_unfinished_fold(spark, small_root, sc
     root = os.path.join(scratch_dir, "tables")
     copy_tables(spark, small_root, root)
     first = sorted(models.train_score_job(spark, root).collect())
-    base = store_dir(spark, root, "train_score_job")
+    base = models.training_store(spark, root, "train_score_job")
     folds = [os.path.join(base, "predictions", "model=reg_r34_224", f"fold={f}") for f in range(5)]
     done = {f: snapshot(p) for f, p in enumerate(folds)}
     # simulate a stop before fold 4 finished: its last output never committed

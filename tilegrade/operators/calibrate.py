@@ -30,6 +30,10 @@ from tilegrade.functions.grading import DEFAULT_CUTS
 from tilegrade.functions.sizing import ship_package
 
 
+# Grades are single digits; cuts are searched within this distance of zero.
+SCORE_BOUND = 1000.0
+
+
 def grid_bin(score: Column, resolution: int = 100) -> Column:
     """The largest integer k with k / resolution <= score, in the same double arithmetic as a cut."""
     k0 = F.floor(score * F.lit(float(resolution)))
@@ -42,13 +46,15 @@ def grid_bin(score: Column, resolution: int = 100) -> Column:
 def cut_histogram(
     rows: DataFrame, group_cols: Sequence[str], truth: str, score: str, resolution: int = 100
 ) -> DataFrame:
-    """(group..., bin, label, n) over rows with a finite score and a truth label."""
-    valid = rows.where(
-        F.col(score).isNotNull() & ~F.isnan(score) & F.col(truth).isNotNull()
-        & (F.abs(F.col(score)) < F.lit(1e15))
-    )
+    """(group..., bin, label, n) over rows with a score and a truth label.
+
+    Scores beyond ``SCORE_BOUND`` on either side, infinite ones included, count in the outermost
+    bins, so the histogram's size is bounded and every row that the metric counts is in it.
+    """
+    valid = rows.where(F.col(score).isNotNull() & ~F.isnan(score) & F.col(truth).isNotNull())
+    bounded = F.greatest(F.least(F.col(score), F.lit(SCORE_BOUND)), F.lit(-SCORE_BOUND))
     return valid.groupBy(
-        *group_cols, grid_bin(F.col(score), resolution).alias("bin"), F.col(truth).cast("int").alias("label")
+        *group_cols, grid_bin(bounded, resolution).alias("bin"), F.col(truth).cast("int").alias("label")
     ).agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -9,7 +9,7 @@ row-number filters that Spark turns into a partial top-k before the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,15 +21,14 @@ SECONDARY_ENCODER = "enc_r50_300"
 SLIDE_KEY = ["encoder", "image_id"]
 
 
-def feature_width(tile_features: DataFrame) -> int:
-    """Length of the feature vectors, read from one non-null row."""
-    row = (
-        tile_features.where(F.col("features").isNotNull())
-        .select(F.size("features").alias("d"))
-        .limit(1)
-        .collect()
-    )
-    return int(row[0]["d"]) if row else 0
+def encoder_widths(tile_features: DataFrame) -> dict[str, int]:
+    """Length of each encoder's feature vectors; an encoder with vectors of two lengths is an error."""
+    sizes = tile_features.where(F.col("features").isNotNull()).select("encoder", F.size("features").alias("d"))
+    rows = sizes.groupBy("encoder").agg(F.min("d").alias("low"), F.max("d").alias("high")).collect()
+    mixed = sorted(r["encoder"] for r in rows if r["low"] != r["high"])
+    if mixed:
+        raise ValueError(f"feature vectors of different lengths under encoder {', '.join(mixed)}")
+    return {r["encoder"]: int(r["high"]) for r in rows}
 
 
 def resolved_tiles(tile_features: DataFrame) -> DataFrame:
@@ -54,25 +53,32 @@ def _dims(width: int) -> range:
 
 
 def concat_pool(tiles: DataFrame, width: int) -> DataFrame:
-    """(encoder, image_id, n_tiles, pooled): per-dimension maxima followed by per-dimension means."""
+    """(encoder, image_id, n_tiles, pooled): per-dimension maxima followed by per-dimension means.
+
+    ``width`` is the longest vector's length; each slide's result has its own vectors' length.
+    """
     x = [F.get(F.col("features"), i).cast("double") for i in _dims(width)]
     agg = tiles.groupBy(*SLIDE_KEY).agg(
         F.count(F.lit(1)).cast("int").alias("n_tiles"),
+        F.max(F.size("features")).alias("_d"),
         *[F.max(v).alias(f"_mx{i}") for i, v in enumerate(x)],
         *[F.avg(v).alias(f"_mn{i}") for i, v in enumerate(x)],
     )
-    pooled = F.array(*[F.col(f"_mx{i}") for i in _dims(width)], *[F.col(f"_mn{i}") for i in _dims(width)])
+    sides = [F.slice(F.array(*[F.col(f"{side}{i}") for i in _dims(width)]), F.lit(1), F.col("_d")) for side in ("_mx", "_mn")]
+    pooled = F.concat(*sides) if width else F.array().cast("array<double>")
     return agg.select(*SLIDE_KEY, "n_tiles", pooled.alias("pooled"))
 
 
 def gem_pool(tiles: DataFrame, width: int, p: float = 3.0, eps: float = 1e-6) -> DataFrame:
-    """(encoder, image_id, gem): (mean of max(x, eps)^p)^(1/p) per dimension."""
+    """(encoder, image_id, gem): (mean of max(x, eps)^p)^(1/p) per dimension of the slide's own vectors."""
     x = [F.get(F.col("features"), i).cast("double") for i in _dims(width)]
+    floor = [F.when(F.size("features") > i, F.greatest(v, F.lit(eps))) for i, v in enumerate(x)]
     agg = tiles.groupBy(*SLIDE_KEY).agg(
-        *[F.avg(F.pow(F.greatest(v, F.lit(eps)), F.lit(p))).alias(f"_g{i}") for i, v in enumerate(x)]
+        F.max(F.size("features")).alias("_d"),
+        *[F.avg(F.pow(v, F.lit(p))).alias(f"_g{i}") for i, v in enumerate(floor)],
     )
     gem = F.array(*[F.pow(F.col(f"_g{i}"), F.lit(1.0 / p)) for i in _dims(width)])
-    return agg.select(*SLIDE_KEY, gem.alias("gem"))
+    return agg.select(*SLIDE_KEY, F.slice(gem, F.lit(1), F.col("_d")).alias("gem"))
 
 
 def dot(vec: Column, weights: Sequence[float]) -> Column:
@@ -81,10 +87,15 @@ def dot(vec: Column, weights: Sequence[float]) -> Column:
     return F.aggregate(F.zip_with(vec, w, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
 
 
-def linear_tile_scores(tiles: DataFrame, weights: Sequence[float], bias: float = 0.0) -> DataFrame:
-    """Each tile's score w . x + b."""
+def by_encoder(value: Mapping[str, Column]) -> Column:
+    """The column given for a row's encoder; null for any other encoder."""
+    return F.coalesce(*[F.when(F.col("encoder") == name, v) for name, v in value.items()], F.lit(None).cast("double"))
+
+
+def linear_tile_scores(tiles: DataFrame, weights: Mapping[str, Sequence[float]], bias: float = 0.0) -> DataFrame:
+    """Each tile's score w . x + b, with the weights of its encoder."""
     feats = F.transform(F.col("features"), lambda v: v.cast("double"))
-    return tiles.withColumn("score", dot(feats, weights) + F.lit(float(bias)))
+    return tiles.withColumn("score", by_encoder({e: dot(feats, w) + F.lit(float(bias)) for e, w in weights.items()}))
 
 
 def extremes(scored: DataFrame, r: int = 4) -> DataFrame:

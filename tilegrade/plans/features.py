@@ -23,7 +23,7 @@ def head_weights(n_in: int = 32, n_hidden: int = HEAD_HIDDEN) -> tuple[list[list
 
 def pooled_slides(t: Tables) -> DataFrame:
     feats = t.tile_features
-    return FT.concat_pool(FT.resolved_tiles(feats), FT.feature_width(feats))
+    return FT.concat_pool(FT.resolved_tiles(feats), max(FT.encoder_widths(feats).values(), default=0))
 
 
 def concat_pool_slides(spark: SparkSession, root: str) -> DataFrame:
@@ -34,22 +34,24 @@ def concat_pool_slides(spark: SparkSession, root: str) -> DataFrame:
 def gem_pool_slides(spark: SparkSession, root: str) -> DataFrame:
     """Generalised-mean pooling (p = 3) of each slide's tile features per dimension."""
     feats = Tables(spark, root).tile_features
-    return FT.gem_pool(FT.resolved_tiles(feats), FT.feature_width(feats), p=3.0, eps=1e-6)
+    return FT.gem_pool(FT.resolved_tiles(feats), max(FT.encoder_widths(feats).values(), default=0), p=3.0, eps=1e-6)
 
 
 def chowder_extremes(spark: SparkSession, root: str, r: int = 4) -> DataFrame:
     """Each slide's four highest and four lowest linear tile scores, a multiple-instance summary."""
     feats = Tables(spark, root).tile_features
-    width = FT.feature_width(feats)
-    scored = FT.linear_tile_scores(FT.resolved_tiles(feats), [1.0 / width] * width, 0.0)
+    weights = {encoder: [1.0 / width] * width for encoder, width in FT.encoder_widths(feats).items() if width}
+    scored = FT.linear_tile_scores(FT.resolved_tiles(feats), weights, 0.0)
     return FT.extremes(scored, r)
 
 
 def dense_head_scores(spark: SparkSession, root: str) -> DataFrame:
     """A fixed bias-free two-layer ReLU head applied to each slide's pooled vector."""
-    pooled = pooled_slides(Tables(spark, root))
-    w, u = head_weights()
-    return pooled.select("encoder", "image_id", FT.dense_head(F.col("pooled"), w, u).alias("score"))
+    feats = Tables(spark, root).tile_features
+    widths = FT.encoder_widths(feats)
+    pooled = FT.concat_pool(FT.resolved_tiles(feats), max(widths.values(), default=0))
+    heads = {encoder: FT.dense_head(F.col("pooled"), *head_weights(2 * width)) for encoder, width in widths.items()}
+    return pooled.select("encoder", "image_id", FT.by_encoder(heads).alias("score"))
 
 
 def branch_alignment(spark: SparkSession, root: str) -> DataFrame:

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,14 +21,15 @@ def _list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
 
 
-def merge_into_history(spark: SparkSession, batch: DataFrame, store: str, batch_id: str) -> DataFrame:
+def merge_into_history(spark: SparkSession, batch: DataFrame, store: str, batch_id: str | None = None) -> DataFrame:
     """Upsert one batch of logged steps into the history table at ``store``.
 
     Each merge writes a new complete version folder; a version counts only once
     its write has committed (``_SUCCESS``), so a stop mid-write leaves the
-    previous version in force and the rerun resumes from it. Batch ids already
-    merged are skipped, so re-delivery changes nothing; merging the same rows
-    twice also changes nothing, since the merge keeps one row per key.
+    previous version in force and the rerun resumes from it. A batch id
+    already merged is skipped, which saves the work of a re-delivery; without an
+    id the batch is always merged. Merging the same rows twice changes nothing,
+    since the merge keeps one row per key.
     """
     versions = sorted(
         int(d.split("=")[1])
@@ -39,12 +37,12 @@ def merge_into_history(spark: SparkSession, batch: DataFrame, store: str, batch_
         if d.startswith("version=") and path_exists(spark, f"{store}/{d}/_SUCCESS")
     )
     current = f"{store}/version={versions[-1]}" if versions else None
-    if current is not None:
+    if current is not None and batch_id is not None:
         done = spark.read.parquet(f"{current}/_batches").where(F.col("batch_id") == batch_id)
         if done.limit(1).count() > 0:
             return spark.read.parquet(f"{current}/history")
     rows = batch.select(*H.HISTORY_COLUMNS)
-    seen = spark.createDataFrame([(batch_id,)], "batch_id string")
+    seen = spark.createDataFrame([(batch_id,)] if batch_id is not None else [], "batch_id string")
     if current is not None:
         rows = rows.unionByName(spark.read.parquet(f"{current}/history"))
         seen = seen.unionByName(spark.read.parquet(f"{current}/_batches"))
@@ -67,10 +65,9 @@ def merged(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_training_history(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the logged steps under ``root`` into the stored history table and return it."""
-    batch_id = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()
+    """Merge the logged steps under ``root``, new lines included, into the stored history table and return it."""
     store = store_dir(spark, root, "history")
-    return merge_into_history(spark, Tables(spark, root).train_history, store, batch_id)
+    return merge_into_history(spark, Tables(spark, root).train_history, store)
 
 
 def running_epoch_metrics(spark: SparkSession, root: str) -> DataFrame:

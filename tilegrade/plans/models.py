@@ -18,7 +18,7 @@ from tilegrade.operators import predictions as PR
 from tilegrade.operators import splits as S
 from tilegrade.plans.cohort import cohort_of
 from tilegrade.plans.features import pooled_slides
-from tilegrade.session import materialize, path_exists, store_dir
+from tilegrade.session import inputs_tag, materialize, path_exists, store_dir
 from tilegrade.sources.tables import Tables
 
 PRIMARY_MODEL = "reg_r34_224"
@@ -111,6 +111,15 @@ def _fold_outputs(spark: SparkSession, base: str, model: str, fold: int, scored:
     checkpoints.write.mode("overwrite").parquet(os.path.join(base, "checkpoints", f"model={model}", f"fold={fold}"))
 
 
+#: What a fold's head, scores and cuts are made from.
+TRAINING_INPUTS = ("slides", "patients", "marked_slides", "excluded_slides", "slide_images", "tile_features")
+
+
+def training_store(spark: SparkSession, root: str, name: str) -> str:
+    """The store of a training job over the inputs as they are now; changed labels or features start a new one."""
+    return os.path.join(store_dir(spark, root, name), inputs_tag(spark, root, TRAINING_INPUTS))
+
+
 def run_folds(spark: SparkSession, root: str, name: str, model: str, encoders, folds=HD.DEFAULT_FOLDS) -> DataFrame:
     """Per fold: fit a head, score val and test, fit cuts on val, grade, and write the fold's outputs.
 
@@ -121,7 +130,7 @@ def run_folds(spark: SparkSession, root: str, name: str, model: str, encoders, f
     a rerun after a stop resumes at the first fold without it.
     """
     t = Tables(spark, root)
-    base = store_dir(spark, root, name)
+    base = training_store(spark, root, name)
     cohort = materialize(cohort_of(t))
     roles = S.split_by_fold(S.fold_column(cohort, S.patient_folds(cohort))).where(F.col("fold").isin(list(folds)))
     frame = None
@@ -164,7 +173,7 @@ def score_unlabelled_job(spark: SparkSession, root: str, folds=HD.DEFAULT_FOLDS)
     points (sorted). Runs the training job first when its heads are missing.
     """
     t = Tables(spark, root)
-    base = store_dir(spark, root, "train_score_job")
+    base = training_store(spark, root, "train_score_job")
     heads = os.path.join(base, "heads", f"model={PRIMARY_MODEL}")
     if not all(path_exists(spark, os.path.join(heads, f"fold={f}", "metadata")) for f in folds) or not all(
         path_exists(spark, os.path.join(base, "history", f"model={PRIMARY_MODEL}", f"fold={f}", "_SUCCESS"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,6 +66,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its file system, wherever the job was started."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path if ":/" in path else os.path.abspath(path))
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hpath).toString()
+
+
+def inputs_tag(spark: SparkSession, root: str, tables: Sequence[str]) -> str:
+    """A name for the present state of some input tables: it changes when their files do."""
+    jvm, seen = spark.sparkContext._jvm, []
+    for name in sorted(tables):
+        for kind in ("parquet", "csv"):
+            path = f"{root}/{name}.{kind}"
+            if path_exists(spark, path):
+                hpath = jvm.org.apache.hadoop.fs.Path(path)
+                files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(hpath, True)
+                while files.hasNext():
+                    file = files.next()
+                    seen.append(f"{file.getPath()}:{file.getLen()}:{file.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(seen)).encode()).hexdigest()[:12]
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
 
@@ -79,7 +101,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 # Layout version of the stores the jobs write. Bumped whenever what a store holds
 # changes, so a rerun never resumes from outputs written in another layout.
-STORE_LAYOUT = "layout-4"
+STORE_LAYOUT = "layout-5"
 
 
 def store_dir(spark: SparkSession, root: str, name: str) -> str:
@@ -88,5 +110,5 @@ def store_dir(spark: SparkSession, root: str, name: str) -> str:
     Stable across runs in the same shared folder, so that jobs can resume,
     reuse saved splits and rewrite only missing partitions.
     """
-    tag = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(qualified(spark, root).encode()).hexdigest()[:12]
     return os.path.join(shared_dir(spark), "tilegrade-store", STORE_LAYOUT, tag, name)
