@@ -217,7 +217,7 @@ def connected(pairs: DataFrame, sets: DataFrame, docs: DataFrame, links: DataFra
     and need no trial; the last round tries all others.
     """
     ids = pairs.select(F.col("a").alias("name")).union(pairs.select("b")).distinct().join(sets.select("name", "doc_id"), "name")
-    texts = stored(docs.select("doc_id", text_or_empty().alias("text")).join(small_side(stored(ids)), "doc_id").select("name", "text").dropDuplicates(["name"]))
+    texts = stored(docs.select("doc_id", text_or_empty().alias("text")).join(small_side(stored(ids)), "doc_id").select("name", "text"))
     roots = components(links) if links is not None else None
     for last in (False, False, True):
         if roots is None:
