@@ -30,7 +30,7 @@ PARTS_PER_SHINGLE = 2
 #: Shingles known to be common, at most; a shingle is listed when a task meets it in so many texts.
 COMMON_SHINGLES, COMMON_IN_TASK = 500_000, 3
 #: Bits of the parity vector that rules out pairs of sets.
-PARITY_BITS = 2048
+PARITY_BITS = 8192
 #: Members of a group that one task compares with as many others.
 BLOCK = 2000
 
