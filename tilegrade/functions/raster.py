@@ -317,14 +317,13 @@ def pen_region(
     region = np.zeros(marks.shape, dtype=bool)
     if n == 0:
         return region
-    ys, xs = np.nonzero(labels)
-    lab = labels[ys, xs]
-    for k in range(1, n + 1):
-        sel = lab == k
-        y0, y1, x0, x1 = ys[sel].min(), ys[sel].max(), xs[sel].min(), xs[sel].max()
-        if (y1 - y0) > min_extent and (x1 - x0) > min_extent:
-            box = labels[y0 : y1 + 1, x0 : x1 + 1] == k
-            region[y0 : y1 + 1, x0 : x1 + 1] |= fill_holes(box)
+    at = np.stack(np.nonzero(labels), 1)
+    low, high = np.full((n + 1, 2), max(labels.shape)), np.full((n + 1, 2), -1)
+    np.minimum.at(low, labels[labels > 0], at)
+    np.maximum.at(high, labels[labels > 0], at)
+    for k in np.flatnonzero((high - low > min_extent).all(1)):
+        box = tuple(slice(first, last + 1) for first, last in zip(low[k], high[k]))
+        region[box] |= fill_holes(labels[box] == k)
     return dilate(region, element, dilations)
 
 
