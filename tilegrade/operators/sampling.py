@@ -105,6 +105,10 @@ def shard_assignment(spark: SparkSession, batches: DataFrame, shards: int = 4) -
     )
 
 
+# Grid cells that one array lists at most.
+CELL_RUN = 4096
+
+
 def weighted_draws(
     spark: SparkSession,
     rows: DataFrame,
@@ -112,15 +116,15 @@ def weighted_draws(
     n_draws: int | None = None,
     seed: int = DEFAULT_SEED,
     key: str = "image_id",
-    grid: int = 4096,
 ) -> DataFrame:
     """(draw, key): ``n_draws`` independent draws with replacement, P(row) proportional to ``weight``.
 
     Rows are laid end to end on [0, W) in a hashed order, with exact decimal
     running sums so neighbouring intervals share their end points. Draw d lands
-    at u_d * W. Draws and intervals meet in an equi-join on a grid of ``grid``
-    cells (an interval is repeated once per cell it spans), followed by the
-    interval test: no cross join, and each draw matches exactly one row.
+    at u_d * W. Draws and intervals meet in an equi-join on a grid of as many
+    cells as there are rows (an interval is repeated once per cell it spans),
+    followed by the interval test: a cell holds about two intervals however
+    many rows there are, and each draw matches exactly one row.
     """
     dec = "decimal(38,18)"
     staged = rows.select(key, F.col(weight).cast(dec).alias("_w")).where(F.col("_w") > 0)
@@ -128,7 +132,7 @@ def weighted_draws(
     if totals["n"] == 0:
         return spark.createDataFrame([], f"draw bigint, {key} string")
     n = int(totals["n"]) if n_draws is None else int(n_draws)
-    total = float(totals["w"])
+    total, grid = float(totals["w"]), int(totals["n"])
     staged = staged.withColumn("_u", uniform(seed, "order", key)).withColumn(
         "_bucket", F.least(F.floor(F.col("_u") * 1024), F.lit(1023))
     )
@@ -147,8 +151,13 @@ def weighted_draws(
     def cell(v):
         return F.least(F.floor(v / F.lit(total) * grid), F.lit(grid - 1))
 
-    intervals = spans.select(
-        key, lo.alias("lo"), hi.alias("hi"), F.explode(F.sequence(cell(lo), cell(hi))).alias("_cell")
+    # Cells are listed in two steps, so a row with much of the weight makes no huge array.
+    first, last, run = F.col("_first"), F.col("_last"), F.col("_run") * CELL_RUN
+    intervals = (
+        spans.select(key, lo.alias("lo"), hi.alias("hi"), cell(lo).alias("_first"), cell(hi).alias("_last"))
+        .withColumn("_run", F.explode(F.sequence(F.floor(first / CELL_RUN), F.floor(last / CELL_RUN))))
+        .withColumn("_cell", F.explode(F.sequence(F.greatest(first, run), F.least(last, run + (CELL_RUN - 1)))))
+        .drop("_first", "_last", "_run")
     )
     draws = spark.range(n).select(
         F.col("id").alias("draw"), (uniform(seed, "draw", F.col("id")) * F.lit(total)).alias("_r")
