@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -93,6 +94,34 @@ def test_tiling_job_resumes_only_missing_chunks(spark, tiny_root, scratch_dir):
     assert sum(per_slide.values()) == len(first)
 
 
+def test_tiling_job_follows_changed_inputs_and_settings(spark, tiny_root, scratch_dir):
+    root, fresh = os.path.join(scratch_dir, "tables"), iter(range(9))
+    copy_tables(spark, tiny_root, root)
+    images = table_path(root, "slide_images")
+    rows = read_table(spark, tiny_root, "slide_images")
+    some = sorted(r.image_id for r in rows.select("image_id").distinct().collect())[::2]
+    rows.where(F.col("image_id").isin(some)).repartition(2).write.mode("overwrite").parquet(images)
+
+    def same_as_fresh(**settings):
+        copy = os.path.join(scratch_dir, f"copy{next(fresh)}")
+        shutil.copytree(root, copy)
+        got = sorted(tiling.tile_slides_job(spark, root, **settings).collect())
+        assert got == sorted(tiling.tile_slides_job(spark, copy, **settings).collect())
+        return got
+
+    before = same_as_fresh(chunks=3)
+    rows.where(~F.col("image_id").isin(some)).write.mode("append").parquet(images)
+    added = same_as_fresh(chunks=3)
+    assert {r.image_id for r in before} < {r.image_id for r in added}
+    assert same_as_fresh(chunks=1) == added
+    assert len(same_as_fresh(chunks=1, threshold=0.5)) != len(added)
+    gone = added[0].image_id
+    spark.createDataFrame([(gone,)], "image_id string").write.mode("append").parquet(table_path(root, "excluded_slides"))
+    assert {r.image_id for r in same_as_fresh()} == {r.image_id for r in added} - {gone}
+    rows.write.partitionBy("level").mode("overwrite").parquet(images)
+    assert {r.image_id for r in same_as_fresh()} == {r.image_id for r in added} - {gone}
+
+
 def test_training_job_resumes_at_the_first_unfinished_fold(spark, small_root, scratch_dir):
     from tilegrade.plans import models
 

@@ -7,6 +7,7 @@ white padding, tissue threshold 0.03 and no cap.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from tilegrade.functions.sizing import small_side
 from tilegrade.operators import tiling as TL
 from tilegrade.operators.cohort import DEFAULT_SEED, clean_provider
 from tilegrade.session import path_exists, store_dir
-from tilegrade.sources.tables import Tables, table_path
+from tilegrade.sources.tables import Tables
 
 LEVEL = 1
 SIZE = TL.DEFAULT_TILE_SIZE
@@ -361,6 +362,15 @@ def write_tiles_versioned(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# What tells one state of an input file from another, oldest first when sorted.
+FILE_STATE = ("_metadata.file_modification_time", "_metadata.file_path", "_metadata.file_size")
+
+
+def ids_state(ids: DataFrame) -> tuple:
+    """Number and combined hash of distinct slide ids: changes when the list does."""
+    return tuple(ids.agg(F.count("image_id"), F.bit_xor(F.xxhash64("image_id"))).first())
+
+
 def tile_slides_job(
     spark: SparkSession,
     root: str,
@@ -382,9 +392,12 @@ def tile_slides_job(
     * ``counts/tile_version=V``: kept tiles per slide;
     * ``quarantine/tile_version=V``: slides whose level rows disagree.
 
-    The image table is processed in ``chunks`` groups of input files; each
-    chunk is one job over all of its files and commits on its own, so a rerun
-    after a stop tiles only the chunks not yet written.
+    The image table is processed in at most ``chunks`` groups of input files,
+    oldest first; each chunk is one job over all of its files and commits on
+    its own, so a rerun after a stop tiles only the chunks not yet written. A
+    chunk is named for its files' state, the settings and the id lists. When
+    any of them changes, the chunks concerned are tiled anew, and those that no
+    longer apply stay in the store unread.
     Slides stored more than once are handled in a chunk of their own. Marked
     slides are cleaned of pen marks in the same pass as tiling, with ``pen``
     (settings of ``raster.pen_region``; the small-slide settings by default).
@@ -423,30 +436,36 @@ def tile_slides_job(
             F.col("checksum").alias("image_checksum"), "mask_checksum", "tile", F.col("mask_tile").alias("mask"),
         )
 
-    def write_chunk(name: str, tiles: DataFrame) -> None:
-        target = os.path.join(tiles_dir, f"chunk={name}")
-        if not path_exists(spark, os.path.join(target, "_SUCCESS")):
-            tiles.write.mode("overwrite").parquet(target)
-
-    files = sorted(spark.read.parquet(table_path(root, "slide_images")).inputFiles())
-    per_chunk = max(1, -(-len(files) // max(1, int(chunks))))
-    for k in range(0, len(files), per_chunk):
-        part = spark.read.schema(t.slide_images.schema).parquet(*files[k : k + per_chunk])
-        part = part.where(F.col("level") == F.lit(level)).join(repeated, "image_id", "left_anti")
-        write_chunk(f"{k // per_chunk:05d}", tile_chunk(part.select("image_id", "image", "mask")))
+    written = []
+
+    def write_chunk(name: str, states: list, images: DataFrame) -> None:
+        tag = hashlib.sha1(repr((settings, states)).encode()).hexdigest()[:16]
+        written.append(os.path.join(tiles_dir, f"chunk={name}-{tag}"))
+        if not path_exists(spark, os.path.join(written[-1], "_SUCCESS")):
+            tile_chunk(images).write.mode("overwrite").parquet(written[-1])
+
+    settings = [threshold, sorted(pen.items()), *map(ids_state, (excluded, marked, repeated))]
+    files = sorted(tuple(map(str, f)) for f in images_all.select(*FILE_STATE).distinct().collect())
+    per_chunk = 1
+    while per_chunk * max(1, int(chunks)) < len(files):
+        per_chunk *= 2  # so that added files seldom change the older chunks
+    for k in range(0, max(1, len(files)), per_chunk):
+        states = files[k : k + per_chunk]
+        part = images_all.where(F.col("_metadata.file_path").isin([path for _, path, _ in states]))
+        images = part.join(repeated, "image_id", "left_anti").select("image_id", "image", "mask")
+        write_chunk(f"{k // per_chunk:05d}", states, images)
 
     quarantine_dir = os.path.join(base, "quarantine", f"tile_version={version}")
-    if repeated.limit(1).count() > 0:
-        clean, quarantine = TL.level_images(t.slide_images.join(repeated, "image_id", "left_semi"), level)
-        write_chunk("repeated", tile_chunk(clean))
-    else:
+    if repeated.isEmpty():
         quarantine = spark.createDataFrame([], "image_id string, versions int")
-    if not path_exists(spark, os.path.join(quarantine_dir, "_SUCCESS")):
-        quarantine.write.mode("overwrite").parquet(quarantine_dir)
+    else:
+        clean, quarantine = TL.level_images(t.slide_images.join(repeated, "image_id", "left_semi"), level)
+        write_chunk("repeated", files, clean)
+    quarantine.write.mode("overwrite").parquet(quarantine_dir)
 
-    stored = spark.read.parquet(tiles_dir)
+    stored = spark.read.option("basePath", tiles_dir).parquet(*written)
     counts_dir = os.path.join(base, "counts", f"tile_version={version}")
     tile_counts_of(stored.select("image_id")).write.mode("overwrite").parquet(counts_dir)
-    return spark.read.parquet(tiles_dir).select(
+    return stored.select(
         "image_id", "tile_rank", "grid_idx", "tissue", "mean", "std", "image_checksum", "mask_checksum"
     )

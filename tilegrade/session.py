@@ -101,7 +101,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 # Layout version of the stores the jobs write. Bumped whenever what a store holds
 # changes, so a rerun never resumes from outputs written in another layout.
-STORE_LAYOUT = "layout-5"
+STORE_LAYOUT = "layout-6"
 
 
 def store_dir(spark: SparkSession, root: str, name: str) -> str:
