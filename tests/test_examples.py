@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,6 +49,15 @@ def test_losses_on_single_rows(spark):
     assert vals[1].c == pytest.approx(1.098612, abs=1e-6)
 
 
+def test_ignored_labels_have_no_loss(spark):
+    rows = spark.createDataFrame([(1.0, 3.0), (1.0, -1.0)], "score double, label double")
+    score, label = F.col("score"), F.col("label")
+    losses = [L.cauchy(score, label, ignored=-1), L.clipped_squared_error(score, label, ignored=-1)]
+    kept, left_out = rows.select(*losses).collect()
+    assert list(kept) == pytest.approx([math.log(3), 4.0])
+    assert list(left_out) == [None, None]
+
+
 def test_clipped_squared_error(spark):
     rows = spark.createDataFrame([(-1.0, 0), (4.5, 4), (5.5, 5)], "score double, label int")
     got = [r.v for r in rows.select(L.clipped_squared_error(F.col("score"), F.col("label")).alias("v")).collect()]

@@ -24,20 +24,27 @@ def smooth_l1(score: Column, label: Column) -> Column:
     return F.when(d < 1, 0.5 * d * d).otherwise(d - 0.5)
 
 
-def cauchy(score: Column, label: Column, c: float = 1.0) -> Column:
-    """ln(1 + 0.5 (d / c)^2)."""
+def unless_ignored(loss: Column, label: Column, ignored: float | None) -> Column:
+    """``loss``, or null where the label is ``ignored``, so that sums and averages leave the row out."""
+    return loss if ignored is None else F.when(label != F.lit(ignored), loss)
+
+
+def cauchy(score: Column, label: Column, c: float = 1.0, ignored: float | None = None) -> Column:
+    """ln(1 + 0.5 (d / c)^2), null for an ``ignored`` label."""
     d = (score - label) / F.lit(float(c))
-    return F.log1p(0.5 * d * d)
+    return unless_ignored(F.log1p(0.5 * d * d), label, ignored)
 
 
-def clipped_squared_error(score: Column, label: Column, lo: float = 0.0, hi: float = 4.0) -> Column:
+def clipped_squared_error(
+    score: Column, label: Column, lo: float = 0.0, hi: float = 4.0, ignored: float | None = None
+) -> Column:
     """Squared error, but 0 when the label sits at a bound and the score lies beyond it.
 
     The upper bound defaults to 4 although grades reach 5; a label of 5 is
-    therefore always penalised.
+    therefore always penalised. Null for an ``ignored`` label.
     """
     beyond = ((label == F.lit(lo)) & (score < F.lit(lo))) | ((label == F.lit(hi)) & (score > F.lit(hi)))
-    return F.when(beyond, F.lit(0.0)).otherwise((score - label) ** 2)
+    return unless_ignored(F.when(beyond, F.lit(0.0)).otherwise((score - label) ** 2), label, ignored)
 
 
 def log_softmax_at(logits: Column, k: Column) -> Column:
