@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tilegrade.operators import calibrate as CB
-from tilegrade.plans import features, history, models
-from tilegrade.session import inputs_tag, qualified
+from tilegrade.plans import evaluation, features, history, models
+from tilegrade.session import inputs_tag, qualified, store_dir
+from tilegrade.sources.tables import read_table, table_path
 
 
 def write_features(spark, folder, rows):
@@ -77,3 +78,12 @@ def test_cuts_are_fitted_on_extreme_scores_too(spark):
     apart = sum((a - b) ** 2 for a, b in zip(labels, grades, strict=True))
     chance = sum((a - b) ** 2 for a in labels for b in grades) / len(rows)
     assert CB.fit_cuts(hist, ["fold"]).first().kappa_default == pytest.approx(1 - apart / chance)
+
+
+def test_repeated_predictions_without_label_count_once(spark, tiny_root, scratch_dir):
+    rows = read_table(spark, tiny_root, "predictions")
+    rows.union(rows).write.parquet(table_path(scratch_dir, "predictions"))
+    read_table(spark, tiny_root, "slides").limit(0).write.parquet(table_path(scratch_dir, "slides"))
+    evaluation.rescore_saved_predictions_job(spark, scratch_dir)
+    unmatched = spark.read.parquet(f"{store_dir(spark, scratch_dir, 'rescore')}/unmatched")
+    assert unmatched.agg(F.sum("unmatched_rows")).first()[0] == rows.distinct().count()

@@ -233,6 +233,7 @@ def _unmatched(predictions: DataFrame, slides: DataFrame) -> DataFrame:
     labels = clean_labels(slides).select("image_id")
     return (
         predictions.join(labels, "image_id", "left_anti")
+        .distinct()
         .groupBy("model", "split")
         .agg(F.count(F.lit(1)).alias("unmatched_rows"), F.count_distinct("image_id").alias("unmatched_slides"))
     )
