@@ -45,6 +45,14 @@ def argmax(logits: Column) -> Column:
     )
 
 
+def expected_grade(logits: Column) -> Column:
+    """Mean grade under the softmax of the logits; null for a null or empty array."""
+    weights = F.transform(logits, lambda x: F.exp(x - F.array_max(logits)))
+    total = F.aggregate(weights, F.lit(0.0), lambda acc, w: acc + w)
+    graded = F.aggregate(F.transform(weights, lambda w, k: w * k), F.lit(0.0), lambda acc, w: acc + w)
+    return F.when(F.size(logits) > 0, graded / total)
+
+
 def round_half_even(score: Column) -> Column:
     """Round half to even, not clamped; null or NaN gives null."""
     return F.when(_valid(score), F.bround(score, 0).cast("int"))

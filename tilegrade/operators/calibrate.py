@@ -1,6 +1,6 @@
-"""Fitting ordinal cut points that maximise quadratic weighted kappa.
+"""Fitting ordinal cut points that maximise quadratic weighted kappa or another objective.
 
-Kappa is a step function of the cuts, so the search works on a grid: scores
+Such a score is a step function of the cuts, so the search works on a grid: scores
 are reduced once, in Spark, to a histogram of (group, score bin, label,
 count) where a bin is the grid point at or below the score (0.01 apart by
 default). Every grading a cut on the grid can produce is decided by those bins,
@@ -13,12 +13,12 @@ neighbours that changes the grading is tried, and the cut moves only on a
 strict gain (the smallest value among equal best gains). Cuts stay strictly
 ascending. Sweeps repeat until none moves, so the result is a local optimum
 on the grid: no single cut can move to another grid value strictly between
-its neighbours and raise kappa.
+its neighbours and raise the objective.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -30,6 +30,9 @@ from tilegrade.functions.grading import DEFAULT_CUTS
 from tilegrade.functions.sizing import ship_package
 
 
+#: A score of true labels, predicted grades and the number of rows with each pair; larger is better.
+Objective = Callable[[np.ndarray, np.ndarray, np.ndarray], float]
+
 # Grades are single digits; cuts are searched within this distance of zero.
 SCORE_BOUND = 1000.0
 
@@ -74,6 +77,11 @@ def kappa_of_grid(labels: np.ndarray, preds: np.ndarray, counts: np.ndarray) ->
     return float(1 - n * (counts * (a - b) ** 2).sum() / denom)
 
 
+def accuracy_of_grid(labels: np.ndarray, preds: np.ndarray, counts: np.ndarray) -> float:
+    """Share of rows whose label and grade are equal (NaN without rows)."""
+    return float(counts[labels == preds].sum() / counts.sum()) if counts.sum() else float("nan")
+
+
 def _better(new: float, old: float, tol: float = 1e-12) -> bool:
     if np.isnan(new):
         return False
@@ -81,13 +89,18 @@ def _better(new: float, old: float, tol: float = 1e-12) -> bool:
 
 
 def coordinate_ascent(
-    bins: np.ndarray, labels: np.ndarray, counts: np.ndarray, start: Sequence[int], max_sweeps: int = 100
+    bins: np.ndarray,
+    labels: np.ndarray,
+    counts: np.ndarray,
+    start: Sequence[int],
+    max_sweeps: int = 100,
+    objective: Objective = kappa_of_grid,
 ) -> tuple[list[int], float, float]:
-    """(cuts on the grid, kappa at start, kappa at the result) for one group's histogram."""
+    """(cuts on the grid, objective at start, objective at the result) for one group's histogram."""
 
     def score(cuts: np.ndarray) -> float:
         preds = np.searchsorted(cuts, bins, side="right")
-        return kappa_of_grid(labels, preds, counts)
+        return objective(labels, preds, counts)
 
     cuts = np.array(sorted(start), dtype=np.int64)
     base = best = score(cuts)
@@ -126,9 +139,12 @@ def fit_cuts(
     group_cols: Sequence[str],
     start: Sequence[float] = DEFAULT_CUTS,
     resolution: int = 100,
+    objective: Objective = kappa_of_grid,
+    name: str = "kappa",
 ) -> DataFrame:
-    """(group..., cuts, kappa_default, kappa_fitted) from a histogram made by ``cut_histogram``.
+    """(group..., cuts, <name>_default, <name>_fitted) from a histogram made by ``cut_histogram``.
 
+    The two scores are the ``objective`` of the start cuts and of the returned ones.
     One task per group works on that group's histogram rows only.
     """
     ship_package()
@@ -139,21 +155,23 @@ def fit_cuts(
         key_fields
         + [
             T.StructField("cuts", T.ArrayType(T.DoubleType())),
-            T.StructField("kappa_default", T.DoubleType()),
-            T.StructField("kappa_fitted", T.DoubleType()),
+            T.StructField(f"{name}_default", T.DoubleType()),
+            T.StructField(f"{name}_fitted", T.DoubleType()),
         ]
     )
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         cuts, base, best = coordinate_ascent(
-            pdf["bin"].to_numpy(np.int64), pdf["label"].to_numpy(np.int64), pdf["n"].to_numpy(np.int64), start_k
+            pdf["bin"].to_numpy(np.int64),
+            pdf["label"].to_numpy(np.int64),
+            pdf["n"].to_numpy(np.int64),
+            start_k,
+            objective=objective,
         )
         row = {c: pdf[c].iloc[0] for c in group_cols}
-        row.update(
-            cuts=[k / resolution for k in cuts],
-            kappa_default=None if np.isnan(base) else base,
-            kappa_fitted=None if np.isnan(best) else best,
-        )
+        row["cuts"] = [k / resolution for k in cuts]
+        row[f"{name}_default"] = None if np.isnan(base) else base
+        row[f"{name}_fitted"] = None if np.isnan(best) else best
         return pd.DataFrame([row], columns=[f.name for f in out_schema.fields])
 
     return hist.groupBy(*group_cols).applyInPandas(fit, out_schema)

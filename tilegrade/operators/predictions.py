@@ -149,16 +149,21 @@ def validation_rows(predictions: DataFrame, slides: DataFrame) -> DataFrame:
     return with_truth(graded, slides)
 
 
-def holdout_scores(predictions: DataFrame, width: int | None = None, cuts=DEFAULT_CUTS) -> DataFrame:
-    """Per (model, image_id) on the holdout: mean over folds and bags of valid outputs, graded."""
+def slide_outputs(predictions: DataFrame, width: int | None = None) -> DataFrame:
+    """Per (model, split, image_id): mean over folds and bags of valid scores and logits."""
     width = array_width(predictions, "logits") if width is None else width
-    rows = predictions.where(F.col("split") == "test").distinct()
+    rows = predictions.distinct()
     rows = rows.withColumn(
         "logits", F.when(~F.exists(F.col("logits"), lambda x: F.isnan(x)), F.col("logits"))
     )
-    agg = rows.groupBy("model", "image_id").agg(
+    agg = rows.groupBy("model", "split", "image_id").agg(
         F.avg(valid_score(F.col("prediction_raw"))).alias("score"),
         *elementwise_mean("logits", width, "lg"),
     )
-    out = _drop_internal(agg.withColumn("logits", finish_elementwise(width, "lg")), "lg")
+    return _drop_internal(agg.withColumn("logits", finish_elementwise(width, "lg")), "lg")
+
+
+def holdout_scores(predictions: DataFrame, width: int | None = None, cuts=DEFAULT_CUTS) -> DataFrame:
+    """Per (model, image_id) on the holdout: mean over folds and bags of valid outputs, graded."""
+    out = slide_outputs(predictions.where(F.col("split") == "test"), width).drop("split")
     return with_kind(out, predictions).withColumn("prediction", standard_grade(cuts))

@@ -11,6 +11,8 @@ slide once and transform its mosaic once per bag.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -87,6 +89,7 @@ def samples(
     threshold: float = DEFAULT_THRESHOLD,
     cap: int | None = 0,
     pixels: bool = False,
+    dtype: str = "float32",
 ) -> DataFrame:
     """One sample per slide row (image_id, image[, norm_mean, norm_std]).
 
@@ -97,7 +100,7 @@ def samples(
     the row's statistics when ``normalise``. Adds height, width, channels,
     n_slots, ranks (rank per slot, null when blank), zsum (per channel), wsum
     and, per channel, the pixel mean and sample variance of the sample; with
-    ``pixels`` also the float32 sample as a raster.
+    ``pixels`` also the sample as a raster of ``dtype``.
     """
     R.check_pad_mode(pad_mode)
     if layout not in ("mosaic", "stack"):
@@ -132,13 +135,13 @@ def samples(
             out["mean"].append(flat.mean(axis=0).tolist())
             out["var"].append(flat.var(axis=0, ddof=1).tolist() if flat.shape[0] > 1 else [0.0] * ch)
             if pixels:
-                arr = np.ascontiguousarray(sample.astype(np.float32))
+                arr = np.ascontiguousarray(sample.astype(dtype))
                 out["sample"].append(
                     {
                         "height": int(arr.shape[0]) if layout == "mosaic" else int(arr.shape[0] * arr.shape[1]),
                         "width": int(arr.shape[-2]),
                         "channels": int(ch),
-                        "dtype": "float32",
+                        "dtype": dtype,
                         "data": arr.tobytes(),
                     }
                 )
@@ -225,27 +228,25 @@ def channel_average(col: str, channels: int, finish=None) -> F.Column:
     return F.array(*parts)
 
 
-def fold_statistics(moments: DataFrame, roles: DataFrame, channels: int = 3) -> DataFrame:
-    """Per-fold channel mean and std over training slides, globally and per provider.
+def fold_statistics(
+    moments: DataFrame, roles: DataFrame, channels: int = 3, strata: Sequence[str] = ("data_provider",)
+) -> DataFrame:
+    """Per-fold channel mean and std over training slides, globally and per value of each ``strata`` column.
 
-    ``moments`` has (image_id, data_provider, mean, var) per slide; ``roles``
-    has (fold, image_id, split). mean[c] averages the slides' pixel means and
-    std[c] is the square root of their average sample variance. Rows with
-    stratum_col null are global; rows with stratum_col 'data_provider' are per
-    provider value, null being its own stratum.
+    ``moments`` has (image_id, mean, var) and the ``strata`` columns per slide;
+    ``roles`` has (fold, image_id, split). mean[c] averages the slides' pixel
+    means and std[c] is the square root of their average sample variance. Rows
+    with stratum_col null are global; the others name a column and hold one of
+    its values as text, null being its own stratum. Columns are not combined.
     """
     train = roles.where(F.col("split") == "train").select("fold", "image_id")
-    rows = train.join(moments, "image_id", "inner")
-    agg = rows.rollup("fold", "data_provider").agg(
-        F.grouping("fold").alias("_gf"),
-        F.grouping("data_provider").alias("_gp"),
-        channel_average("mean", channels).alias("mean"),
-        channel_average("var", channels, F.sqrt).alias("std"),
-    )
-    return agg.where(F.col("_gf") == 0).select(
-        F.col("fold").cast("int").alias("fold"),
-        F.when(F.col("_gp") == 0, F.lit("data_provider")).alias("stratum_col"),
-        F.when(F.col("_gp") == 0, F.col("data_provider")).alias("stratum"),
-        "mean",
-        "std",
+
+    def key(name: str | None) -> F.Column:
+        value = F.lit(None) if name is None else F.col(name)
+        return F.struct(F.lit(name).cast("string").alias("stratum_col"), value.cast("string").alias("stratum"))
+
+    keys = F.explode(F.array(*map(key, [None, *dict.fromkeys(strata)])))
+    rows = train.join(moments, "image_id", "inner").select("fold", "mean", "var", keys.alias("key"))
+    return rows.groupBy(F.col("fold").cast("int").alias("fold"), "key.stratum_col", "key.stratum").agg(
+        channel_average("mean", channels).alias("mean"), channel_average("var", channels, F.sqrt).alias("std")
     )

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from tilegrade.functions.raster import inverted
 from tilegrade.operators.tiling import with_kernel_columns
 
 _MODELS: dict[int, Callable] = {}
@@ -41,6 +42,23 @@ def _decode_samples(col: pa.Array) -> list[np.ndarray | None]:
     return out
 
 
+def block_encoder(side: int = 4, outputs: int = 8) -> Callable[[np.ndarray], np.ndarray]:
+    """A small fixed encoder: means of ``side`` x ``side`` blocks per channel, one layer of set weights, no negatives.
+
+    It needs no training, and a sample's vector does not depend on the rest of its batch.
+    """
+
+    def encode(batch: np.ndarray) -> np.ndarray:
+        n, height, width, channels = batch.shape
+        blocks = batch.reshape(n, side, height // side, side, width // side, channels).astype(np.float64)
+        means = blocks.mean(axis=(2, 4)).reshape(n, -1)
+        k, j = np.arange(1, means.shape[1] + 1), np.arange(1, outputs + 1)
+        weights = (np.outer(k, j) % 13 - 6) / 10
+        return np.maximum(0.0, (means[:, :, None] * weights).sum(axis=1))
+
+    return encode
+
+
 def score_samples(
     df: DataFrame,
     make_model: Callable[[], Callable[[np.ndarray], np.ndarray]],
@@ -48,8 +66,14 @@ def score_samples(
     output: str = "score",
     vector: bool = False,
     batch_size: int = 32,
+    standardise: bool = False,
+    keep_samples: bool = True,
 ) -> DataFrame:
-    """Add ``output``: the supplied model's score (or vector, with ``vector``) for each sample raster."""
+    """Add ``output``: the supplied model's score (or vector, with ``vector``) for each sample raster.
+
+    With ``standardise``, samples are stored tiles: their values are inverted, scaled and
+    standardised with the row's ``norm_mean`` and ``norm_std`` before the model sees them.
+    """
     key = id(make_model)
 
     def model() -> Callable[[np.ndarray], np.ndarray]:
@@ -59,6 +83,9 @@ def score_samples(
 
     def compute(batch: pa.RecordBatch) -> dict[str, list]:
         samples = _decode_samples(batch.column(sample_col))
+        if standardise:
+            stats = zip(batch.column("norm_mean").to_pylist(), batch.column("norm_std").to_pylist())
+            samples = [None if x is None else (inverted(x) - m) / sd for x, (m, sd) in zip(samples, stats)]
         out: list = [None] * len(samples)
         idx = [i for i, s in enumerate(samples) if s is not None]
         fn = model()
@@ -70,4 +97,4 @@ def score_samples(
         return {output: out}
 
     kind = T.ArrayType(T.DoubleType()) if vector else T.DoubleType()
-    return with_kernel_columns(df, compute, [T.StructField(output, kind)])
+    return with_kernel_columns(df, compute, [T.StructField(output, kind)], drop=[] if keep_samples else [sample_col])

@@ -543,6 +543,18 @@ def remove_pen_marks(
     return with_kernel_columns(images, compute, fields, drop=["image"])
 
 
+def blank_slides(images: DataFrame, level: int = 1) -> DataFrame:
+    """Ids of slides whose image at ``level`` is white in every value."""
+
+    def compute(batch: pa.RecordBatch) -> dict[str, list]:
+        found = decode_rasters(batch.column("image"))
+        return {"blank": [x is not None and x.size > 0 and int(x.min()) == PAD_VALUE for x in found]}
+
+    rows = images.where(F.col("level") == level).select("image_id", "image")
+    flagged = with_kernel_columns(rows, compute, [T.StructField("blank", T.BooleanType())], drop=["image"])
+    return flagged.where("blank").select("image_id").distinct()
+
+
 def mask_summary(images: DataFrame) -> DataFrame:
     """Per row: has_mask, labelled_pixels and max_label of the mask's channel 0 (zeros without a mask)."""
     staged = images.select("image_id", "level", "mask", F.col("mask").isNotNull().alias("has_mask"))

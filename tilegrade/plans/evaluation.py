@@ -6,14 +6,19 @@ job; nothing loops over models on the driver.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tilegrade.functions import losses as L
+from tilegrade.functions.grading import expected_grade, grade_with_cuts as graded_by_cuts
 from tilegrade.functions.kappa import agreement, full_confusion, quadratic_kappa as kappa_by
 from tilegrade.operators import predictions as PR
-from tilegrade.operators.cohort import clean_labels, patient_of
-from tilegrade.session import store_dir
+from tilegrade.operators import resampling
+from tilegrade.operators.cohort import clean_labels, label_status, patient_of
+from tilegrade.operators.tiling import blank_slides
+from tilegrade.session import materialize, store_dir
 from tilegrade.sources.tables import Tables, table_path
 from tilegrade.streaming.incremental import validation_kappa
 
@@ -126,6 +131,19 @@ def clipped_mse(spark: SparkSession, root: str) -> DataFrame:
     return rows.groupBy("model", "fold").agg(F.coalesce(F.avg(loss), F.lit(0.0)).alias("mean_loss"))
 
 
+def losses_with_ignored_label(spark: SparkSession, root: str, ignored: int | None = 5) -> DataFrame:
+    """Cauchy and clipped squared loss per regression model and fold, leaving out slides with the ``ignored`` grade."""
+    rows = _regression_val(spark, root).where(F.col("score").isNotNull())
+    s, y = F.col("score"), F.col("isup_grade").cast("double")
+    found = {"cauchy": L.cauchy(s, y, ignored=ignored), "clipped": L.clipped_squared_error(s, y, ignored=ignored)}
+    totals = [
+        F.coalesce(total(loss), F.lit(0.0)).alias(f"{name}_{kind}")
+        for name, loss in found.items()
+        for kind, total in (("mean", F.avg), ("sum", F.sum))
+    ]
+    return rows.groupBy("model", "fold").agg(F.count(found["cauchy"]).alias("n"), *totals)
+
+
 def _classifier_val(spark: SparkSession, root: str) -> DataFrame:
     return validation(spark, root).where(F.col("is_classifier") & F.col("logits").isNotNull())
 
@@ -358,3 +376,104 @@ def prediction_quality(spark: SparkSession, root: str) -> DataFrame:
         F.sum(F.when(F.col("_labelled").isNull(), F.col("_copies")).otherwise(0)).cast("long").alias("unlabelled_rows"),
         F.count_distinct("image_id").cast("long").alias("slides"),
     )
+
+
+def weight_mixes(models: int, steps: int = 10) -> list[list[float]]:
+    """All weights of ``models`` models that are multiples of 1 / ``steps``, none negative, with sum 1."""
+    bars = combinations(range(steps + models - 1), models - 1)
+    return [
+        [(b - a - 1) / steps for a, b in zip((-1, *cut), (*cut, steps + models - 1))] for cut in bars
+    ]
+
+
+def blend_scores_job(spark: SparkSession, root: str, steps: int = 10) -> DataFrame:
+    """The weighted mix of all saved models' scores with the best validation kappa, and its kappa on the holdout.
+
+    A classifier's score is its expected grade. Only labelled slides with a score from every model count.
+    All mixes are graded in one pass, which keeps confusion counts per mix; their number grows quickly with
+    the number of models, so take fewer ``steps`` for more than about five. The best mix's graded slides are stored.
+    """
+    t = Tables(spark, root)
+    models = sorted(r.model for r in t.predictions.select("model").distinct().collect())  # a handful of names
+    mixes = weight_mixes(len(models), steps) if models else []
+    score = F.coalesce("score", expected_grade(F.col("logits")))
+    scored = PR.with_truth(PR.slide_outputs(t.predictions).withColumn("score", score), t.slides)
+    slides = materialize(
+        scored.where(F.col("score").isNotNull())
+        .groupBy("split", "image_id", "isup_grade")
+        .agg(F.array_sort(F.collect_list(F.struct("model", "score"))).alias("found"))
+        .where(F.size("found") == len(models))
+        .select("split", "image_id", "isup_grade", F.col("found.score").alias("scores"))
+    )
+
+    def mixed(weights: list[list[float]]) -> DataFrame:
+        choices = F.array(*[F.struct(F.lit(i).alias("mix"), F.lit(w).alias("weights")) for i, w in enumerate(weights)])
+        part = F.zip_with("scores", "choice.weights", lambda s, w: F.when(w > 0, s * w).otherwise(0.0))
+        rows = slides.select("*", F.explode(choices).alias("choice"))
+        rows = rows.withColumn("score", F.aggregate(part, F.lit(0.0), lambda acc, x: acc + x))
+        return rows.select(
+            "choice.mix", "split", "image_id", "isup_grade", "score", graded_by_cuts(F.col("score")).alias("prediction")
+        )
+
+    schema = "model string, weight double, val_kappa double, mix_val_kappa double, mix_test_kappa double"
+    if not models:
+        return spark.createDataFrame([], schema)
+    # One number per mix and split.
+    kappas = {(r.mix, r.split): r.kappa for r in kappa_by(mixed(mixes), ["mix", "split"]).collect()}
+
+    def rank(mix: int) -> tuple:
+        kappa = kappas.get((mix, "val"))
+        return kappa is not None, kappa or 0.0
+
+    best = max(range(len(mixes)), key=rank)
+    store = store_dir(spark, root, "blend_scores_job")
+    mixed([mixes[best]]).drop("mix").write.mode("overwrite").partitionBy("split").parquet(f"{store}/predictions")
+    alone = [mixes.index([float(i == k) for i in range(len(models))]) for k in range(len(models))]
+    return spark.createDataFrame(
+        [
+            (model, weight, kappas.get((one, "val")), kappas.get((best, "val")), kappas.get((best, "test")))
+            for model, weight, one in zip(models, mixes[best], alone)
+        ],
+        schema,
+    )
+
+
+def suspect_slides_job(spark: SparkSession, root: str, least_models: int = 2, least_gap: float = 1.0) -> DataFrame:
+    """Labelled slides that look wrong and are not excluded yet, with the reasons, stored for review.
+
+    Reasons: ``blank`` (the full-size image is all white), ``disagreement`` (``least_models`` models or more
+    grade the slide at least ``least_gap`` away from its label on average, all to one side) and ``label``
+    (the label rows were rejected).
+    """
+    t = Tables(spark, root)
+    graded = PR.prediction_table(t.predictions.where(F.col("split") == "val"), t.slides)
+    gaps = graded.where(F.col("prediction").isNotNull() & F.col("isup_grade").isNotNull()).groupBy("image_id").agg(
+        F.count_distinct("model").cast("int").alias("n_models"),
+        F.avg(F.col("prediction") - F.col("isup_grade")).alias("mean_gap"),
+    )
+    slides = (
+        label_status(t.slides)
+        .select("image_id", "status")
+        .join(t.excluded_slides.select("image_id"), "image_id", "left_anti")
+        .join(gaps, "image_id", "left")
+        .join(blank_slides(t.slide_images).withColumn("blank", F.lit(True)), "image_id", "left")
+    )
+    apart = (F.col("n_models") >= least_models) & (F.abs("mean_gap") >= least_gap)
+    reasons = F.array_compact(F.array(
+        F.when(F.col("blank"), "blank"), F.when(apart, "disagreement"), F.when(F.col("status") != "ok", "label")
+    ))
+    found = slides.select(
+        "image_id", reasons.alias("reasons"), F.coalesce("n_models", F.lit(0)).alias("n_models"), "mean_gap"
+    ).where(F.size("reasons") > 0)
+    store = store_dir(spark, root, "suspect_slides_job")
+    found.write.mode("overwrite").parquet(store)
+    return spark.read.parquet(store)
+
+
+def kappa_intervals_job(spark: SparkSession, root: str, redraws: int = resampling.REDRAWS) -> DataFrame:
+    """95% intervals of each model's validation kappa and of the difference of every two models, redrawing patients."""
+    t = Tables(spark, root)
+    rows = validation(spark, root).where(F.col("prediction").isNotNull())
+    unit = F.coalesce(F.concat(F.lit("patient "), F.col("patient_id").cast("string")), F.col("image_id"))
+    rows = rows.join(patient_of(t.patients), "image_id", "left").withColumn("unit", unit)
+    return resampling.intervals(resampling.kappa_redraws(resampling.graded_pairs(rows), redraws))

@@ -29,11 +29,21 @@ def fitted_cuts(rows: DataFrame, group_cols, score: str = "score", truth: str =
     return CB.fit_cuts(CB.cut_histogram(rows, group_cols, truth, score), group_cols, DEFAULT_CUTS)
 
 
+def _regression_scores(t: Tables) -> DataFrame:
+    return PR.validation_rows(t.predictions, t.slides).where(~F.col("is_classifier") & F.col("prediction").isNotNull())
+
+
+def fit_cuts_for_objective(
+    spark: SparkSession, root: str, objective: CB.Objective = CB.accuracy_of_grid
+) -> DataFrame:
+    """Per regression model and fold, cuts that maximise the caller's ``objective`` (accuracy unless given)."""
+    hist = CB.cut_histogram(_regression_scores(Tables(spark, root)), ["model", "fold"], "isup_grade", "score")
+    return CB.fit_cuts(hist, ["model", "fold"], DEFAULT_CUTS, objective=objective, name="score")
+
+
 def fit_ordinal_cuts(spark: SparkSession, root: str) -> DataFrame:
     """Per regression model and fold, cuts that maximise validation kappa, from the default cuts."""
-    t = Tables(spark, root)
-    rows = PR.validation_rows(t.predictions, t.slides).where(~F.col("is_classifier") & F.col("prediction").isNotNull())
-    return fitted_cuts(rows, ["model", "fold"]).select("model", F.col("fold").cast("int"), "cuts",
+    return fitted_cuts(_regression_scores(Tables(spark, root)), ["model", "fold"]).select("model", F.col("fold").cast("int"), "cuts",
                                                        "kappa_default", "kappa_fitted")
 
 

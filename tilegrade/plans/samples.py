@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilegrade.functions.grading import grade_with_cuts
 from tilegrade.functions.hashing import uniform
 from tilegrade.functions.sizing import small_side
 from tilegrade.operators import samples as SM
 from tilegrade.operators import splits as S
+from tilegrade.operators.scoring import block_encoder, score_samples
 from tilegrade.operators.tiling import tile_version
 from tilegrade.plans.cohort import cohort_of
 from tilegrade.operators.cohort import DEFAULT_SEED
@@ -53,18 +56,52 @@ def stack_tiles(spark: SparkSession, root: str) -> DataFrame:
     return out.select("image_id", "n_slots", "ranks", "zsum")
 
 
-def slide_moments(t: Tables, cohort: DataFrame) -> DataFrame:
-    """(image_id, data_provider, mean, var): pixel moments of each cohort slide's raw mosaic, once."""
+def total_score(embedding: Column) -> Column:
+    """Twice the sum of an embedding: the head that goes with the fixed block encoder."""
+    return 2 * F.aggregate(embedding, F.lit(0.0), lambda total, x: total + x)
+
+
+def score_mosaics_job(
+    spark: SparkSession,
+    root: str,
+    make_model: Callable = block_encoder,
+    head: Callable[[Column], Column] = total_score,
+) -> DataFrame:
+    """Each cohort slide's mosaic through the caller's model: embedding, raw score and grade, as stored.
+
+    ``make_model`` builds a function from a batch of mosaics (n, height, width, channels) to one
+    vector each; ``head`` turns a vector column into the raw score, graded with the default cuts.
+    """
+    t = Tables(spark, root)
+    cohort = materialize(cohort_of(t))
+    images = with_slide_stats(spark, cohort_images(t, cohort).select("image_id", "image"), t.slides)
+    mosaics = SM.samples(images, num_tiles=NUM_TILES, pixels=True, dtype="float64").select("image_id", "sample")
+    vectors = score_samples(mosaics, make_model, output="embedding", vector=True, keep_samples=False)
+    scored = vectors.withColumn("prediction_raw", head(F.col("embedding"))).join(
+        cohort.select("image_id", "isup_grade", "data_provider"), "image_id"
+    )
+    store = os.path.join(store_dir(spark, root, "score_mosaics_job"), "predictions")
+    scored.select(
+        "image_id", "isup_grade", "data_provider", "embedding", "prediction_raw",
+        grade_with_cuts(F.col("prediction_raw")).alias("prediction"),
+    ).write.mode("overwrite").parquet(store)
+    return spark.read.parquet(store)
+
+
+def slide_moments(t: Tables, cohort: DataFrame, strata: Sequence[str] = ("data_provider",)) -> DataFrame:
+    """(image_id, mean, var, strata...): pixel moments of each cohort slide's raw mosaic, once."""
     images = cohort_images(t, cohort).select("image_id", "image")
     moments = SM.samples(images, layout="mosaic", num_tiles=NUM_TILES, replace=True, normalise=False)
     return moments.select("image_id", "mean", "var").join(
-        cohort.select("image_id", "data_provider"), "image_id", "inner"
+        cohort.select(*dict.fromkeys(["image_id", *strata])), "image_id", "inner"
     )
 
 
-def stats_for(t: Tables, cohort: DataFrame, folds: DataFrame) -> DataFrame:
+def stats_for(
+    t: Tables, cohort: DataFrame, folds: DataFrame, strata: Sequence[str] = ("data_provider",)
+) -> DataFrame:
     roles = S.split_by_fold(S.fold_column(cohort, folds))
-    return SM.fold_statistics(slide_moments(t, cohort), roles)
+    return SM.fold_statistics(slide_moments(t, cohort, strata), roles, strata=strata)
 
 
 def fold_image_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -74,6 +111,15 @@ def fold_image_stats(spark: SparkSession, root: str) -> DataFrame:
     return stats_for(t, cohort, S.stand_in_folds(cohort))
 
 
+def stratum_image_stats(
+    spark: SparkSession, root: str, strata: Sequence[str] = ("isup_grade", "marker")
+) -> DataFrame:
+    """Per fold, channel mean and std over the training slides' mosaics, globally and per value of any cohort columns."""
+    t = Tables(spark, root)
+    cohort = materialize(cohort_of(t))
+    return stats_for(t, cohort, S.stand_in_folds(cohort), strata)
+
+
 def split_augment_plan(spark: SparkSession, root: str, fold: int = 0, tta_val: bool = False,
                        tta_test: bool = True, test_bags: int = 5) -> DataFrame:
     """Which transforms each split applies per sample and bag in fold 0."""

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from tilegrade.functions.hashing import uniform
 from tilegrade.functions.sizing import small_side
 from tilegrade.operators import tiling as TL
 from tilegrade.operators.cohort import DEFAULT_SEED, clean_provider
+from tilegrade.operators.scoring import block_encoder, score_samples
 from tilegrade.session import path_exists, store_dir
 from tilegrade.sources.tables import Tables
 
@@ -371,7 +374,7 @@ def ids_state(ids: DataFrame) -> tuple:
     return tuple(ids.agg(F.count("image_id"), F.bit_xor(F.xxhash64("image_id"))).first())
 
 
-def tile_slides_job(
+def stored_tiles(
     spark: SparkSession,
     root: str,
     size: int = SIZE,
@@ -382,7 +385,7 @@ def tile_slides_job(
     chunks: int = 32,
     pen: dict | None = None,
 ) -> DataFrame:
-    """The tiling job: tile every non-excluded slide at ``level`` and store tiles, counts and a quarantine.
+    """Tile every non-excluded slide at ``level``, store tiles, counts and a quarantine, and read the tiles back.
 
     Stores, under the job's folder in the shared store:
 
@@ -466,6 +469,32 @@ def tile_slides_job(
     stored = spark.read.option("basePath", tiles_dir).parquet(*written)
     counts_dir = os.path.join(base, "counts", f"tile_version={version}")
     tile_counts_of(stored.select("image_id")).write.mode("overwrite").parquet(counts_dir)
-    return stored.select(
+    return stored
+
+
+def tile_slides_job(spark: SparkSession, root: str, **settings) -> DataFrame:
+    """The tiling job: one row per tile that ``stored_tiles`` keeps under ``settings``, without its pixels."""
+    return stored_tiles(spark, root, **settings).select(
         "image_id", "tile_rank", "grid_idx", "tissue", "mean", "std", "image_checksum", "mask_checksum"
     )
+
+
+def embed_tiles_job(
+    spark: SparkSession,
+    root: str,
+    make_encoder: Callable = partial(block_encoder, outputs=16),
+    encoder: str = "enc_blocks_16",
+) -> DataFrame:
+    """One feature vector per tile of the tiling job from the caller's encoder, stored in the form of ``tile_features``.
+
+    ``make_encoder`` builds a function from a batch of standardised tiles (n, height, width,
+    channels) to one vector each. The features of other encoders in the store stay as they are.
+    """
+    tiles = stored_tiles(spark, root).select("image_id", "tile_rank", "tile")
+    staged = with_slide_stats(spark, tiles, Tables(spark, root).slides)
+    vectors = score_samples(
+        staged, make_encoder, "tile", "features", vector=True, standardise=True, keep_samples=False
+    )
+    target = os.path.join(store_dir(spark, root, "tile_embeddings"), f"encoder={encoder}")
+    vectors.select("image_id", "tile_rank", F.col("features").cast("array<float>")).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target).select(F.lit(encoder).alias("encoder"), "image_id", "tile_rank", "features")
