@@ -82,8 +82,8 @@ def test_cuts_are_fitted_on_extreme_scores_too(spark):
 
 def test_repeated_predictions_without_label_count_once(spark, tiny_root, scratch_dir):
     rows = read_table(spark, tiny_root, "predictions")
-    rows.union(rows).write.parquet(table_path(scratch_dir, "predictions"))
-    read_table(spark, tiny_root, "slides").limit(0).write.parquet(table_path(scratch_dir, "slides"))
+    rows.union(rows).write.parquet(table_path(spark, scratch_dir, "predictions"))
+    read_table(spark, tiny_root, "slides").limit(0).write.parquet(table_path(spark, scratch_dir, "slides"))
     evaluation.rescore_saved_predictions_job(spark, scratch_dir)
     unmatched = spark.read.parquet(f"{store_dir(spark, scratch_dir, 'rescore')}/unmatched")
     assert unmatched.agg(F.sum("unmatched_rows")).first()[0] == rows.distinct().count()

@@ -47,7 +47,7 @@ def scattered_root(spark, data_dir, tmp_path_factory):
     for name in SCHEMAS:
         df = read_table(spark, src, name)
         df.repartition(7, F.xxhash64(*[F.col(c) for c in df.columns if c not in ("image", "mask")])).write.parquet(
-            table_path(dst, name)
+            table_path(spark, dst, name)
         )
     return src, dst
 

@@ -29,7 +29,7 @@ def copy_tables(spark, src, dst, image_files=3):
             df = df.repartition(image_files, "image_id")
         else:
             df = df.coalesce(1)
-        df.write.mode("overwrite").parquet(table_path(dst, name))
+        df.write.mode("overwrite").parquet(table_path(spark, dst, name))
 
 
 def test_saved_split_is_reused(spark, tiny_root):
@@ -97,7 +97,7 @@ def test_tiling_job_resumes_only_missing_chunks(spark, tiny_root, scratch_dir):
 def test_tiling_job_follows_changed_inputs_and_settings(spark, tiny_root, scratch_dir):
     root, fresh = os.path.join(scratch_dir, "tables"), iter(range(9))
     copy_tables(spark, tiny_root, root)
-    images = table_path(root, "slide_images")
+    images = table_path(spark, root, "slide_images")
     rows = read_table(spark, tiny_root, "slide_images")
     some = sorted(r.image_id for r in rows.select("image_id").distinct().collect())[::2]
     rows.where(F.col("image_id").isin(some)).repartition(2).write.mode("overwrite").parquet(images)
@@ -116,7 +116,7 @@ def test_tiling_job_follows_changed_inputs_and_settings(spark, tiny_root, scratc
     assert same_as_fresh(chunks=1) == added
     assert len(same_as_fresh(chunks=1, threshold=0.5)) != len(added)
     gone = added[0].image_id
-    spark.createDataFrame([(gone,)], "image_id string").write.mode("append").parquet(table_path(root, "excluded_slides"))
+    spark.createDataFrame([(gone,)], "image_id string").write.mode("append").parquet(table_path(spark, root, "excluded_slides"))
     assert {r.image_id for r in same_as_fresh()} == {r.image_id for r in added} - {gone}
     rows.write.partitionBy("level").mode("overwrite").parquet(images)
     assert {r.image_id for r in same_as_fresh()} == {r.image_id for r in added} - {gone}

@@ -3,8 +3,8 @@
 A head here is a least-squares regressor of the grade on a slide's pooled
 feature vector (the frozen-encoder setting: only the head is trained). Each
 fold is one MLlib fit on that fold's training slides, which MLlib solves by
-aggregating the normal equations across the cluster in one pass, and then
-scores that fold's validation and holdout slides. The slide table is
+aggregating the normal equations across the cluster in one pass (step by step
+for more than 4,096 features), and then scores that fold's validation and holdout slides. The slide table is
 checkpointed once, so the folds share one computation of the pooled features.
 """
 
@@ -37,7 +37,7 @@ def fold_frame(features: DataFrame, roles: DataFrame, labels: DataFrame) -> Data
 def fit_fold(frame: DataFrame, fold: int, reg: float = 1e-3):
     train = frame.where((F.col("fold") == fold) & (F.col("split") == "train"))
     lr = LinearRegression(
-        featuresCol="vec", labelCol="isup_grade", predictionCol="score", solver="normal", regParam=reg
+        featuresCol="vec", labelCol="isup_grade", predictionCol="score", solver="auto", regParam=reg
     )
     return lr.fit(train)
 

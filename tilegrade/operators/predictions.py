@@ -1,8 +1,8 @@
 """Saved model outputs: bag averaging, grading and the standard prediction table.
 
 Model, fold, split and bag are columns, so one job covers every model and
-fold. Averaging is an aggregation with map-side partial sums; element-wise
-logit means use one ``sum`` per array position, so no row is exploded.
+fold. Averaging is an aggregation per slide; the logit arrays of its few bags
+are gathered and averaged element by element, so no row is exploded.
 """
 
 from __future__ import annotations
@@ -27,54 +27,34 @@ def valid_score(col: Column) -> Column:
     return F.when(col.isNotNull() & ~F.isnan(col), col)
 
 
-def elementwise_mean(col: str, width: int, alias: str) -> list[Column]:
-    """Aggregate columns whose final combination (see ``finish_elementwise``) is the element mean."""
-    present = F.col(col).isNotNull()
-    size = F.when(present, F.size(F.col(col)))
-    aggs = [
-        F.count(F.when(present, F.lit(1))).alias(f"_{alias}_n"),
-        F.min(size).alias(f"_{alias}_lo"),
-        F.max(size).alias(f"_{alias}_hi"),
-    ]
-    aggs += [F.sum(F.get(F.col(col), i)).alias(f"_{alias}_s{i}") for i in range(width)]
-    return aggs
-
-
-def finish_elementwise(width: int, alias: str) -> Column:
-    """Element-wise mean array; null when no arrays or when their lengths differ."""
-    n = F.col(f"_{alias}_n")
-    if width == 0:
-        return F.lit(None).cast("array<double>")
-    means = F.array(*[F.col(f"_{alias}_s{i}") / n for i in range(width)])
-    return F.when(
-        (n > 0) & (F.col(f"_{alias}_lo") == F.col(f"_{alias}_hi")),
-        F.slice(means, 1, F.col(f"_{alias}_hi")),
+def elementwise_mean(arrays: Column) -> Column:
+    """Element-wise mean of an array of arrays; null when there are none or their lengths differ."""
+    sizes = F.transform(arrays, F.size)
+    # A null element counts as missing: it adds nothing to the sum.
+    total = F.aggregate(
+        F.slice(arrays, 2, F.greatest(F.size(arrays), F.lit(1))),
+        F.get(arrays, 0),
+        lambda acc, x: F.zip_with(acc, x, lambda p, q: F.coalesce(p + q, p, q)),
     )
+    return F.when(F.array_min(sizes) == F.array_max(sizes), F.transform(total, lambda v: v / F.size(arrays)))
 
 
-def _drop_internal(df: DataFrame, alias: str) -> DataFrame:
-    return df.drop(*[c for c in df.columns if c.startswith(f"_{alias}_")])
-
-
-def bag_aggregate(predictions: DataFrame, width: int | None = None) -> DataFrame:
+def bag_aggregate(predictions: DataFrame) -> DataFrame:
     """The bag aggregate behind bagged_mean: one row per (model, fold, split, image_id)."""
-    width = array_width(predictions, "logits") if width is None else width
-    rows = predictions.distinct()
-    agg = rows.groupBy(*BAG_KEY).agg(
+    agg = predictions.distinct().groupBy(*BAG_KEY).agg(
         F.avg(valid_score(F.col("prediction_raw"))).alias("score"),
+        F.collect_list("logits").alias("arrays"),
         F.count_distinct("bag").cast("int").alias("n_bags"),
-        *elementwise_mean("logits", width, "lg"),
     )
-    out = agg.withColumn("logits", finish_elementwise(width, "lg"))
-    return _drop_internal(out, "lg").select(*BAG_KEY, "score", "logits", "n_bags")
+    return agg.select(*BAG_KEY, "score", elementwise_mean(F.col("arrays")).alias("logits"), "n_bags")
 
 
-def bagged_mean(predictions: DataFrame, width: int | None = None) -> DataFrame:
+def bagged_mean(predictions: DataFrame) -> DataFrame:
     """Per (model, fold, split, image_id): mean valid raw score, element-wise mean logits, bag count.
 
     Rows equal in all columns count once; null and NaN raw scores are skipped.
     """
-    return bag_aggregate(predictions, width).select(*BAG_KEY, "score", "logits", "n_bags")
+    return bag_aggregate(predictions)
 
 
 def model_kinds(predictions: DataFrame) -> DataFrame:
@@ -103,9 +83,9 @@ def standard_grade(cuts=DEFAULT_CUTS) -> Column:
     )
 
 
-def graded_bags(predictions: DataFrame, width: int | None = None, cuts=DEFAULT_CUTS) -> DataFrame:
+def graded_bags(predictions: DataFrame, cuts=DEFAULT_CUTS) -> DataFrame:
     """bagged_mean rows with ``is_classifier`` and the standard ``prediction``."""
-    return with_kind(bag_aggregate(predictions, width), predictions).withColumn("prediction", standard_grade(cuts))
+    return with_kind(bag_aggregate(predictions), predictions).withColumn("prediction", standard_grade(cuts))
 
 
 def grade_regression(predictions: DataFrame, cuts=DEFAULT_CUTS) -> DataFrame:
@@ -149,21 +129,20 @@ def validation_rows(predictions: DataFrame, slides: DataFrame) -> DataFrame:
     return with_truth(graded, slides)
 
 
-def slide_outputs(predictions: DataFrame, width: int | None = None) -> DataFrame:
+def slide_outputs(predictions: DataFrame) -> DataFrame:
     """Per (model, split, image_id): mean over folds and bags of valid scores and logits."""
-    width = array_width(predictions, "logits") if width is None else width
     rows = predictions.distinct()
     rows = rows.withColumn(
         "logits", F.when(~F.exists(F.col("logits"), lambda x: F.isnan(x)), F.col("logits"))
     )
     agg = rows.groupBy("model", "split", "image_id").agg(
         F.avg(valid_score(F.col("prediction_raw"))).alias("score"),
-        *elementwise_mean("logits", width, "lg"),
+        F.collect_list("logits").alias("arrays"),
     )
-    return _drop_internal(agg.withColumn("logits", finish_elementwise(width, "lg")), "lg")
+    return agg.select("model", "split", "image_id", "score", elementwise_mean(F.col("arrays")).alias("logits"))
 
 
-def holdout_scores(predictions: DataFrame, width: int | None = None, cuts=DEFAULT_CUTS) -> DataFrame:
+def holdout_scores(predictions: DataFrame, cuts=DEFAULT_CUTS) -> DataFrame:
     """Per (model, image_id) on the holdout: mean over folds and bags of valid outputs, graded."""
-    out = slide_outputs(predictions.where(F.col("split") == "test"), width).drop("split")
+    out = slide_outputs(predictions.where(F.col("split") == "test")).drop("split")
     return with_kind(out, predictions).withColumn("prediction", standard_grade(cuts))

@@ -295,7 +295,7 @@ def evaluate_holdout_job(spark: SparkSession, root: str) -> DataFrame:
 def stream_validation_kappa(spark: SparkSession, root: str) -> DataFrame:
     """Pooled validation kappa per model, kept current while predictions are read as a stream."""
     folder = store_dir(spark, root, "stream_validation_kappa")
-    return validation_kappa(spark, table_path(root, "predictions"), Tables(spark, root).slides, folder)
+    return validation_kappa(spark, table_path(spark, root, "predictions"), Tables(spark, root).slides, folder)
 
 
 RESULT_COLUMNS = ["model", "fold", "split", "image_id", "isup_grade", "prediction", "prediction_raw", "data_provider"]

@@ -123,4 +123,4 @@ def checkpoint_cleanup_job(spark: SparkSession, root: str) -> DataFrame:
 def stream_history_best_step(spark: SparkSession, root: str) -> DataFrame:
     """Best step per run and fold, kept current while the history table is read as a stream."""
     folder = store_dir(spark, root, "stream_history_best_step")
-    return history_best_step(spark, table_path(root, "train_history"), folder)
+    return history_best_step(spark, table_path(spark, root, "train_history"), folder)

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tilegrade.session import path_exists
+
 IMAGE = T.StructType(
     [
         T.StructField("height", T.IntegerType()),
@@ -91,11 +93,11 @@ SCHEMAS: dict[str, T.StructType] = {
 CSV_TABLES = {"slides", "patients", "marked_slides", "excluded_slides", "predictions", "checkpoint_files"}
 
 
-def table_path(root: str, name: str) -> str:
+def table_path(spark: SparkSession, root: str, name: str) -> str:
     """Location of table ``name`` under ``root``: ``name.parquet``, or ``name.csv`` when only that exists."""
     parquet = os.path.join(root, f"{name}.parquet")
     csv = os.path.join(root, f"{name}.csv")
-    if not os.path.exists(parquet) and os.path.exists(csv):
+    if not path_exists(spark, parquet) and path_exists(spark, csv):
         return csv
     return parquet
 
@@ -106,7 +108,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     CSV suits the flat tables (labels, patients, id lists, flat prediction and
     listing files); rows that do not fit the declared types fail the read.
     """
-    path = table_path(root, name)
+    path = table_path(spark, root, name)
     if path.endswith(".csv"):
         if name not in CSV_TABLES:
             raise ValueError(f"table {name} holds nested columns and cannot be read from CSV")
