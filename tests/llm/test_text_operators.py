@@ -222,6 +222,17 @@ def test_word_pair_scores(docs):
         assert row.base_score == pytest.approx(base) and row.score < 0
 
 
+def test_pairs_seen_once_count_in_scores(spark):
+    texts = ["red fox", "red hen", "red fox"]
+    words, before = Counter({"red": 3, "fox": 2, "hen": 1, None: 3}), {(None, "red"): 2, ("red", "fox"): 2, ("fox", None): 2, ("red", "hen"): 1, ("hen", None): 1}
+    for row in ngrams.score_texts(rows(spark, texts), rows(spark, texts)).collect():
+        own, expected = [*texts[row.doc_id].split(), None], 0
+        for last, word in zip([None, *own], own):
+            single = (words[word] + 0.5) / (9 + 0.5 * 5)
+            expected += math.log10((before[last, word] + ngrams.PRIOR * single) / (words[word] + ngrams.PRIOR))
+        assert row.score == pytest.approx(expected, abs=1e-9)
+
+
 def test_quality_is_learnt_from_lines():
     good = ["A calm line of plain words.\nAnd one more of them.", "Some words here, and there."] * 20
     junk = ["BUY!! NOW!! BUY!! NOW!!\nBUY!! NOW!!", "x | y | z | x | y | z"] * 20

@@ -79,7 +79,7 @@ def build_shard(table: pa.Table) -> pa.Table:
 
     words, counts = counted(joined("words", "<u8"), joined("word_counts", "<u4").astype(np.int64))
     pairs, often = counted(joined("pairs", "<u8"), joined("pair_counts", "<u4").astype(np.int64))
-    levels = np.frexp(often.astype(float))[1] - 1
+    levels = np.frexp(often.astype(float))[1]  # 1 for a pair seen once
     size = max(64, -(-BITS_PER_ENTRY * int(levels.sum()) // 64) * 64)
     bits = np.zeros(size, np.uint8)
     for level in range(1, int(levels.max(initial=0)) + 1):
@@ -142,7 +142,7 @@ class PairModel:
         return np.where(known, self.counts[at] if len(self.words) else 0, 0)[places]
 
     def pair_count(self, before: np.ndarray, own: np.ndarray) -> np.ndarray:
-        """How often each pair occurs, rounded down to a power of two; 0 below two."""
+        """How often each pair occurs, rounded down to a power of two; 0 if it never does."""
         shard = (own >> U(64 - self.bits)).astype(np.int64)
         keys, found = pair_keys(before, own, self.bits), np.zeros(len(own))
         left, level = np.flatnonzero(self.base[shard] >= 0), 0
@@ -151,7 +151,7 @@ class PairModel:
             for probe in range(PROBES):
                 at = probe_places(keys[left], level, self.base[shard[left]], self.size[shard[left]], probe)
                 left = left[self.filter[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1 == 1]
-            found[left] = 2.0**level
+            found[left] = 2.0 ** (level - 1)
         return found
 
 
