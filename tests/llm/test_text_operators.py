@@ -250,6 +250,12 @@ def test_lines_of_empty_rows():
     assert lengths.tolist() == [0, 0, 2, 3, 0, 1, 0]
 
 
+@pytest.mark.parametrize("raw", ["<script>for(i=0;i<n;i++){f(i)}</script>", "<STYLE>a<b 'c</Style >", "<title>a <b</title>", "<svg><script>i<n</script></svg>"])
+def test_text_after_raw_text_elements_stays(raw):
+    page = pages.Page(f"<article><p>Before it.</p>{raw}<p>After it.</p><script>i<n</script><p>At the end.</p></article>")
+    assert [text for _, text, _ in page.segments] == ["Before it.", "After it.", "At the end."]
+
+
 def test_main_text_of_pages(spark):
     html = (
         "<body><ul class='menu'><li><a href=/>Home</a><li><a href=/>News</a></ul><div class=ad>Buy &amp; save</div>"

@@ -19,6 +19,8 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", r
 
 #: Elements without text of the page.
 SKIPPED = {"script", "style", "template", "noscript", "title", "textarea", "select", "svg", "iframe", "object"}
+#: Those of them whose text holds no tags: only their own end tag ends them.
+RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in ("script", "style", "noscript", "title", "textarea", "iframe")}
 #: Elements that start a block, by how alike they are used.
 BLOCKS = (
     ("p",), ("h1", "h2", "h3", "h4", "h5", "h6", "hgroup"), ("li", "dt", "dd"), ("ul", "ol", "dl", "menu"),
@@ -31,6 +33,18 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 WORD_GROUPS = [re.compile(rf"(?<![a-z])(?:{'|'.join(words)})s?(?![a-z])", re.I) for _, words in (*AROUND.values(), ARTICLE)]
 
 
+def tags(source: str) -> Iterator[tuple[int, int, str, str, str]]:
+    """Start, end, slash of an end tag, lower-case name and attributes of every tag; comments have no name."""
+    at = 0
+    while match := TAG.search(source, at):
+        closing, tag, rest = (match[1], match[2], match[3]) if match[2] else (match[4], match[5], match[6])
+        tag, at = (tag or "").lower(), match.end()
+        yield match.start(), at, closing, tag, rest
+        if tag in RAW_TEXT_END and not closing and not rest.endswith("/"):
+            end = RAW_TEXT_END[tag].search(source, at)
+            at = end.start() if end else len(source)
+
+
 class Page:
     """The block elements of a page in order, and the text segments that stand directly in them."""
 
@@ -47,18 +61,16 @@ class Page:
             parts.clear()
             linked = 0
 
-        for match in TAG.finditer(source):
-            closing, tag, rest = (match[1], match[2], match[3]) if match[2] else (match[4], match[5], match[6])
-            tag = (tag or "").lower()
+        for start, end, closing, tag, rest in tags(source):
             if skip:
                 if closing and tag == skip:
-                    skip, at = "", match.end()
+                    skip, at = "", end
                 continue
-            if match.start() > at:
-                text = html.unescape(source[at : match.start()])
+            if start > at:
+                text = html.unescape(source[at:start])
                 parts.append(text)
                 linked += len(text) if link else 0
-            at = max(at, match.end())
+            at = end
             if tag in SKIPPED:
                 skip = "" if closing or rest.endswith("/") else tag
             elif tag == "a":
