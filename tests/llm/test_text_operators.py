@@ -256,6 +256,15 @@ def test_text_after_raw_text_elements_stays(raw):
     assert [text for _, text, _ in page.segments] == ["Before it.", "After it.", "At the end."]
 
 
+def test_text_directly_in_the_body_can_be_main_text():
+    model, story = pages.fit_page_model(), "Plain words of a story that goes on for a while, with commas, and stops. " * 3
+    menu = "<ul class=menu><li><a href=/>Home</a><li><a href=/>News</a></ul>"
+    sources = [f"<body>{story}", f"<span>{story}</span><br><b>{story}</b>", f"{menu}<h1>A title</h1>{story}<h2>Next</h2><font>{story}</font><div class=footer>All rights</div>"]
+    found = [page.main_text(model.probability(page.features())) for page in map(pages.Page, sources)]
+    story = story.strip()
+    assert found == [story, f"{story} {story}", f"A title\n\n{story}\n\nNext\n\n{story}"]
+
+
 def test_main_text_of_pages(spark):
     html = (
         "<body><ul class='menu'><li><a href=/>Home</a><li><a href=/>News</a></ul><div class=ad>Buy &amp; save</div>"

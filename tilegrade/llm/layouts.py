@@ -20,18 +20,27 @@ ARTICLE = (("article", "main", "div", "section"), ("content", "article", "post",
 
 
 class Layout:
-    """One page; ``marks`` says for every block element, in page order, whether it belongs to the main text."""
+    """One page; ``marks`` says for every block element and run of text in the body, in page order, whether it belongs to the main text."""
 
     def __init__(self, seed: int):
         self.random, self.html, self.marks = random.Random(seed), ["<html><body>"], []
         pick = self.random
         self.named = pick.random() < 0.8
+        bare = pick.random() < 0.3
+        around = 0.6 if not bare or pick.random() < 0.6 else 0.1
         for part in ("notice", "header", "menu", "advert", "sidebar"):
-            if pick.random() < 0.6:
+            if pick.random() < around:
                 self._around(part)
-        self._article()
+        if pick.random() < 0.15:
+            self._bare_line()
+        if bare:
+            self._bare_article()
+        else:
+            self._article()
+        if pick.random() < 0.15:
+            self._bare_line()
         for part in ("comments", "form", "sidebar", "advert", "footer"):
-            if pick.random() < 0.6:
+            if pick.random() < around:
                 self._around(part)
         self.html.append("</body></html>")
 
@@ -64,6 +73,27 @@ class Layout:
             self.html.append(self._words(2, 25))
         self.html.append(f"</{tag}>")
 
+    def _bare(self, text: str, main: bool) -> None:
+        self.html.append(text)
+        self.marks.append(main)
+
+    def _bare_line(self) -> None:
+        """Links or a short notice directly in the body."""
+        pick = self.random
+        links = " | ".join(f'<a href="/">{self._words(1, 3)}</a>' for _ in range(pick.randint(2, 9)))
+        self._bare(f"<hr>{pick.choice((links, self._words(2, 10)))}<hr>", False)
+
+    def _bare_article(self) -> None:
+        """An article whose text stands directly in the body, between headings or without any block."""
+        pick = self.random
+        if pick.random() < 0.6:
+            self._block(pick.choice(("h1", "h2")), self._words(2, 12), True)
+        for part in range(pick.choice((1, 1, 2, 4, 8))):
+            if part:
+                self._block(*pick.choice((("h2", self._words(1, 8)), ("p", self._words(4, 90)))), True)
+            forms = pick.choices(("{}", "<b>{}</b>", "<span>{}</span>", '<font size="2">{}</font>'), k=pick.choice((1, 1, 2, 5)))
+            self._bare(pick.choice((" ", "<br>", "<br><br>")).join(form.format(self._words(12, 90)) for form in forms), True)
+
     def _article(self) -> None:
         pick, (tags, names) = self.random, ARTICLE
         tag = pick.choice(tags)

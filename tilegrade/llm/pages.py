@@ -26,6 +26,7 @@ BLOCKS = (
     ("p",), ("h1", "h2", "h3", "h4", "h5", "h6", "hgroup"), ("li", "dt", "dd"), ("ul", "ol", "dl", "menu"),
     ("div", "section", "center", "details", "summary", "body"), ("article", "main"), ("nav",), ("header",), ("footer", "address"), ("aside", "dialog"),
     ("form", "fieldset", "legend", "button", "label"), ("table", "thead", "tbody", "tfoot", "tr", "td", "th", "caption"), ("blockquote", "pre"), ("figure", "figcaption"),
+    ("#text",),  # a run of text directly in the body
 )
 KIND = {tag: i for i, tags in enumerate(BLOCKS) for tag in tags}
 #: A start tag of the key ends an open element of the values.
@@ -46,18 +47,28 @@ def tags(source: str) -> Iterator[tuple[int, int, str, str, str]]:
 
 
 class Page:
-    """The block elements of a page in order, and the text segments that stand directly in them."""
+    """The block elements of a page in order, and the text segments that stand directly in them.
+
+    Each run of text directly in the body counts as a block element of its own.
+    """
 
     def __init__(self, source: str):
         self.kinds, self.parents, self.depths, self.names = [KIND["body"]], [-1], [0], [""]
         self.segments: list[tuple[int, str, int]] = []
         opened, parts, linked, link, at, skip = [("body", 0)], [], 0, False, 0, ""
 
+        def add_node(tag: str, names: str) -> int:
+            self.kinds.append(KIND[tag])
+            self.parents.append(opened[-1][1])
+            self.depths.append(len(opened))
+            self.names.append(names)
+            return len(self.kinds) - 1
+
         def close_segment() -> None:
             nonlocal linked
             text = " ".join("".join(parts).split())
             if text:
-                self.segments.append((opened[-1][1], text, linked))
+                self.segments.append((opened[-1][1] or add_node("#text", ""), text, linked))
             parts.clear()
             linked = 0
 
@@ -75,6 +86,8 @@ class Page:
                 skip = "" if closing or rest.endswith("/") else tag
             elif tag == "a":
                 link = not closing
+            elif tag == "hr" and len(opened) == 1:
+                close_segment()
             elif tag in ("br", "hr", "img", "input"):
                 parts.append(" ")
             elif tag in KIND and tag != "body":
@@ -87,12 +100,7 @@ class Page:
                 ended = ENDS.get(tag, set()) | {"p"}
                 if opened[-1][0] in ended:
                     opened.pop()
-                node = len(self.kinds)
-                self.kinds.append(KIND[tag])
-                self.parents.append(opened[-1][1])
-                self.depths.append(len(opened))
-                self.names.append(" ".join(NAMES.findall(rest)) if "=" in rest else "")
-                opened.append((tag, node))
+                opened.append((tag, add_node(tag, " ".join(NAMES.findall(rest)) if "=" in rest else "")))
         if not skip and at < len(source):
             parts.append(html.unescape(source[at:]))
         close_segment()
@@ -140,7 +148,7 @@ class Page:
         keep = [True] * len(kept)
         for node in range(1, len(kept)):
             keep[node] = keep[self.parents[node]] and kept[node] > alone[node]
-        return "\n\n".join(text for node, text, _ in self.segments if node and keep[node])
+        return "\n\n".join(text for node, text, _ in self.segments if keep[node])
 
 
 class BoostedTrees:
