@@ -187,6 +187,15 @@ def test_personal_data(docs):
     assert all(TEXTS[10][s.start : s.end] == text for text, s in spans.items() if s.kind in ("email", "ip"))
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Well-known example numbers; the sentences around them are made up for the test.
+    numbers = ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NO93 8601 1117 947", "FR14 2004 1010 0505 0001 3M02 606", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"]
+    after = ["", " Please pay", " BIC COBADEFF", " 2024-05-01", " 12 EUR", ", A", "\nGB"]
+    texts = [f"IBAN {number}{end}" for number in numbers for end in after] + ["DE89 3704 0044 0532 0130 01 Please", "DE89 3704 0044 0532 0130 007"]
+    found = {row.doc_id: [s.text for s in row.spans if s.kind == "iban"] for row in pii.find_personal_data(rows(spark, texts)).collect()}
+    assert [found[i] for i in range(len(texts))] == [[number] for number in numbers for _ in after] + [[], []]
+
+
 def test_licenses(docs):
     found = {row.doc_id: row for row in licenses.scan_licenses(docs).collect()}
     assert (found[12].n_base, found[12].first_word, found[12].last_word) == (4, 1, 15)
