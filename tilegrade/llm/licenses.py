@@ -24,18 +24,58 @@ PHRASES = (
     ("apache-2", "apache license version 2"),
     ("cc-by-nc", "cc by nc"),
 )
-#: Longer wordings with optional and replaceable parts.
+#: How the short licences begin. Other licences begin like that too, and go on with conditions of their own.
+MIT_OPENING = (
+    "permission is hereby granted free of charge to any person obtaining a copy of this {3} and associated documentation files [the {2}] "
+    "to deal in the {2} without restriction"
+)
+BSD_OPENING = "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"
+ISC_OPENING = "permission to use copy modify and [or] distribute this software for any purpose with or without fee is hereby granted"
+#: "As is", in plain or typographic quotation marks.
+AS_IS = "[as is] [“as is”]"
+
+#: Longer wordings with optional and replaceable parts: the short licences whole, and notices that name a licence.
 TEMPLATES = (
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this {3} and associated documentation files [the {2}] to deal in the {2} without restriction"),
+    (
+        "mit",
+        f"{MIT_OPENING} including without limitation the rights to use copy modify merge publish distribute sublicense and [or] sell copies of the {{2}} "
+        "and to permit persons to whom the {2} is furnished to do so subject to the following conditions "
+        "the above copyright notice and this permission notice [including the next paragraph] shall be included in all copies or substantial portions of the {2} "
+        f"the {{2}} is provided {AS_IS} without warranty of any kind express or implied including but not limited to the warranties of merchantability "
+        "fitness for a particular purpose and [noninfringement] [non infringement] in no event shall {12} be liable for any claim damages or other liability "
+        "whether in an action of contract tort or otherwise arising from out of or in connection with the {2} or the use or other dealings in the software",
+    ),
+    (
+        "bsd",
+        f"{BSD_OPENING} {{1}} redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer "
+        "{1} redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer "
+        "in the documentation and or other materials provided with the distribution "
+        "[{1} all advertising materials mentioning features or use of this software must display the following {1} this product includes software developed by {16}] "
+        "[{1} neither the name of {12} nor the names of {3} contributors may be used to endorse or promote products derived from this software without specific prior written permission] "
+        "[{1} the name of {12} may not be used to endorse or promote products derived from this software without specific prior written permission] "
+        f"this software is provided by {{12}} {AS_IS} and any express or implied warranties including but not limited to the implied warranties of merchantability "
+        "and fitness for a particular purpose are disclaimed in no event shall {12} be liable for any direct indirect incidental special exemplary or consequential damages "
+        "including but not limited to procurement of substitute goods or services loss of use data or profits or business interruption "
+        "however caused and on any theory of liability whether in contract strict liability or tort including negligence or otherwise "
+        "arising in any way out of the use of this software even if advised of the possibility of such damage",
+    ),
+    (
+        "isc",
+        f"{ISC_OPENING} provided that the above copyright notice and this permission notice appear in all copies "
+        f"the software is provided {AS_IS} and {{12}} disclaims all warranties with regard to this software including all implied warranties of merchantability and fitness "
+        "in no event shall {12} be liable for any special direct indirect or consequential damages or any damages whatsoever resulting from loss of use data or profits "
+        "whether in an action of contract negligence or other tortious action arising out of or in connection with the use or performance of this software",
+    ),
+    ("mit-opening", MIT_OPENING),
+    ("bsd-opening", BSD_OPENING),
+    ("isc-opening", ISC_OPENING),
     ("apache-2", "licensed under the apache license version 2 [0] [the license] you may not use this file except in compliance with the license"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
-    ("isc", "permission to use copy modify and [or] distribute this software for any purpose with or without fee is hereby granted"),
     ("gpl-2", "gnu general public license [as published by the free software foundation either] version 2"),
     ("gpl-3", "gnu general public license [as published by the free software foundation either] version 3"),
     ("lgpl", "gnu lesser general public license"),
     ("agpl-3", "gnu affero general public license [as published by the free software foundation either] version 3"),
     ("mpl-2", "subject to the terms of the mozilla public license [v] [version] 2 0"),
-    ("cc-by", "[creative commons] attribution {1} international license"),
+    ("cc-by", "[creative commons] attribution {2} international [public] license"),
     ("cc-by-sa", "cc by sa"),
     ("cc0", "cc0 1 0 [universal]"),
     ("all-rights-reserved", "copyright {8} all rights reserved"),
