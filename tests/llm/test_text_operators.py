@@ -74,6 +74,14 @@ def test_repeated_and_unnamed_rows_are_all_answered(spark, docs, name):
     assert OPERATORS[name](odd).count() == 6
 
 
+def test_mixing_keeps_unnamed_rows_and_texts_that_share_an_id(spark, docs):
+    some = docs.where("doc_id in (0, 1, 3, 6, 7)")
+    odd = some.union(some).union(some.withColumn("doc_id", F.lit(None).cast("long"))).union(some.withColumn("doc_id", F.lit(3).cast("long")))
+    wanted = {(i, TEXTS[j]) for j in (0, 1, 3, 6, 7) for i in (j, None, 3)}
+    assert {(row.doc_id, row.text) for row in mixing.mixed_documents(odd).collect()} == wanted
+    assert mixing.mix_sources(odd).where("copy = 0").count() == len(wanted)
+
+
 def bare(text):
     return re.sub(r"[ \t-\r]", "", text or "")
 

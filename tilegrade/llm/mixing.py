@@ -46,6 +46,11 @@ def _source() -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
 
 
+def _text_id() -> Column:
+    """Tells documents apart that share a doc_id or have none."""
+    return F.xxhash64(F.col("text").cast("string"))
+
+
 def mix_sources(
     docs: DataFrame,
     max_repeats: float = MAX_REPEATS,
@@ -62,18 +67,18 @@ def mix_sources(
     budget is used; the position in that run decides the block, so each block gets each source's
     share to within a document.
 
-    Returns one row per appearance: ``doc_id``, ``source``, ``tokens``, ``copy`` (from 0), ``block``
+    Returns one row per appearance: ``doc_id``, ``text_id`` (a hash of the text), ``source``, ``tokens``, ``copy`` (from 0), ``block``
     and ``place`` in the block (both from 0). The same input gives the same result.
 
-    A null source is a source of its own, null texts count as empty, a doc_id that occurs more than
-    once is taken once, and an empty table gives an empty result. Texts never leave the first scan:
+    A null source is a source of its own, null texts count as empty, rows that repeat both
+    doc_id and text are taken once, and an empty table gives an empty result. Texts never leave the first scan:
     later steps handle ids and token counts, and a source with a third of the rows is cut into
     slices whose token sums give every document its place.
     """
     tokens = F.regexp_count(text_or_empty(), F.lit("[^ \\t-\\r]+")) + 1
-    order = F.xxhash64(F.lit(seed), "doc_id")
-    rows = docs.select("doc_id", "source", _source().alias("from"), tokens.cast("long").alias("tokens"))
-    rows = stored(rows.dropDuplicates(["doc_id"]).withColumn("order", order).withColumn("slice", F.pmod("order", F.lit(SLICES))))
+    order = F.xxhash64(F.lit(seed), "doc_id", "text_id")
+    rows = docs.select("doc_id", _text_id().alias("text_id"), "source", _source().alias("from"), tokens.cast("long").alias("tokens"))
+    rows = stored(rows.dropDuplicates(["doc_id", "text_id"]).withColumn("order", order).withColumn("slice", F.pmod("order", F.lit(SLICES))))
 
     shares = stored(rows.groupBy("from").agg(F.sum("tokens").alias("tokens")))
     exponent = temperature_exponent(shares, max_repeats, target_entropy)
@@ -85,7 +90,7 @@ def mix_sources(
     before = Window.partitionBy("from").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = rows.groupBy("from", "slice").agg(F.sum("tokens").alias("held"))
     slices = slices.select("from", "slice", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("ahead"))
-    within = Window.partitionBy("from", "slice").orderBy("order", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("from", "slice").orderBy("order", "doc_id", "text_id").rowsBetween(Window.unboundedPreceding, -1)
     placed = rows.withColumn("inside", F.coalesce(F.sum("tokens").over(within), F.lit(0)))
     placed = placed.join(slices, ["from", "slice"]).join(budgets, "from")
 
@@ -94,12 +99,13 @@ def mix_sources(
     seen = placed.withColumn("start", start).withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), copies - 1)))
     part = (F.col("copy") * F.col("once") + F.col("start")) / F.col("budget")
     seen = seen.withColumn("block", F.least(F.floor(part * blocks), F.lit(blocks - 1)).cast("long"))
-    shuffled = Window.partitionBy("block").orderBy(F.xxhash64("order", "copy"), "doc_id", "copy")
-    return seen.select("doc_id", "source", "tokens", "copy", "block", (F.row_number().over(shuffled) - 1).alias("place"))
+    shuffled = Window.partitionBy("block").orderBy(F.xxhash64("order", "copy"), "doc_id", "text_id", "copy")
+    return seen.select("doc_id", "text_id", "source", "tokens", "copy", "block", (F.row_number().over(shuffled) - 1).alias("place"))
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """``docs`` with each document as often as ``mix_sources`` uses it, columns as they were."""
-    uses = mix_sources(docs, **settings).select(F.col("doc_id").alias("_used_id"))
-    once = docs.dropDuplicates(["doc_id"])
-    return once.join(uses, once["doc_id"].eqNullSafe(uses["_used_id"])).drop("_used_id")
+    uses = mix_sources(docs, **settings).select(F.col("doc_id").alias("_used_id"), F.col("text_id").alias("_used_text"))
+    once = docs.withColumn("_text_id", _text_id()).dropDuplicates(["doc_id", "_text_id"])
+    same = once["doc_id"].eqNullSafe(uses["_used_id"]) & (once["_text_id"] == uses["_used_text"])
+    return once.join(uses, same).drop("_text_id", "_used_id", "_used_text")
