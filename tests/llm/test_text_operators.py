@@ -297,6 +297,18 @@ def test_pairs_seen_once_count_in_scores(spark):
         assert row.score == pytest.approx(expected, abs=1e-9)
 
 
+def test_more_passes_give_the_same_scores(spark, docs, monkeypatch):
+    some = docs.where("doc_id in (3, 6, 10)")
+    odd = some.union(some).union(some.withColumn("doc_id", F.lit(None).cast("long")))
+
+    def scores():
+        return sorted((row.doc_id or -1, row.n_tokens, row.n_known, row.train_tokens, round(row.base_score, 6), round(row.score, 6)) for row in ngrams.score_texts(odd, docs).collect())
+
+    in_one_pass = scores()
+    monkeypatch.setattr(ngrams, "BROADCAST_BYTES", 1)
+    assert len(in_one_pass) == 9 and scores() == in_one_pass
+
+
 def test_quality_is_learnt_from_lines():
     good = ["A calm line of plain words.\nAnd one more of them.", "Some words here, and there."] * 20
     junk = ["BUY!! NOW!! BUY!! NOW!!\nBUY!! NOW!!", "x | y | z | x | y | z"] * 20

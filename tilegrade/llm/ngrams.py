@@ -208,8 +208,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         return map_batches(texts, work, SUMS)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.lit(0).cast("long").alias("row"), text_or_empty().alias("text"))
-    if len(groups) > 1:  # tells apart rows that repeat a doc_id
-        texts = texts.withColumn("row", F.xxhash64("text"))
+    if len(groups) > 1:  # written once, so that a row has the same number in every pass
+        texts = stored(texts.withColumn("row", F.monotonically_increasing_id()))
     edges = [0, *[group[0] for group in groups[1:]], 1 << bits]
     passes = [scores(group, *edges[i : i + 2]) for i, group in enumerate(groups)]
     result = passes[0]
