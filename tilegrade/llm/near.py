@@ -1,6 +1,6 @@
 """Near duplicates: groups of texts whose word-shingle sets are similar, found without comparing all pairs.
 
-Similar sets are found by the signatures of PartEnum. The shingle domain is cut into many parts by
+Similar sets are found by prefix filtering, almost always on single shingles. The shingle domain is cut into many parts by
 hash, for each band of set sizes anew. Two sets with a Jaccard similarity of 3/4 differ in so few
 shingles that in all parts but a bounded number they hold exactly the same. A signature names a part
 and what a set holds of it; a set gives one signature more than the parts that may differ, the
