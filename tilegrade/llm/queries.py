@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilegrade.llm import exact, fingerprints, licenses, mixing, near, ngrams, packing, pages, pii, quality
+from tilegrade.llm import exact, fingerprints, licenses, mixing, near, ngrams, packing, pages, passages, pii, quality
 from tilegrade.llm.tables import read
 
 
@@ -62,3 +62,9 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     return pages.main_texts(read(spark, root, "pages"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages of 35 words or more that also stand elsewhere."""
+    found = passages.drop_repeated_passages(read(spark, root, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
