@@ -20,7 +20,7 @@ def npy_bytes(arr):
     return buf.getvalue()
 
 
-def npy_decoder(blob):
+def npy_decoder(blob, level):
     return np.load(io.BytesIO(blob))
 
 

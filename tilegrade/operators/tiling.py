@@ -18,7 +18,7 @@ as well.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -240,6 +240,7 @@ def cut_tiles(
     pixels: bool = True,
     masks: bool = False,
     pen: dict | None = None,
+    decoder: Callable[[bytes], np.ndarray | None] | None = None,
     metrics: Sequence[str] = (),
     flush_rows: int = 4096,
     flush_bytes: int = 32 << 20,
@@ -258,7 +259,9 @@ def cut_tiles(
     ``pixels``, and for the ``mask_summary`` metric.
     With ``pen`` (keyword arguments of ``raster.pen_region`` plus
     ``zero_to_white``), rows whose boolean ``pen`` column is true are cleaned
-    of pen marks before tiling, in the same pass. ``metrics`` (names of
+    of pen marks before tiling, in the same pass. With ``decoder`` the image and
+    mask columns hold file contents, decoded one slide at a time; rows whose
+    image decodes to None are left out. ``metrics`` (names of
     ``METRICS``) are computed for all of a slide's emitted tiles at once, so a
     query that needs only numbers never serialises tile pixels. Output batches
     are cut at ``flush_rows`` tiles or ``flush_bytes`` of pixels.
@@ -285,13 +288,18 @@ def cut_tiles(
     def fresh() -> dict[str, list]:
         return {f.name: [] for f in schema.fields}
 
+    def pixels_of(col: pa.Array) -> Iterable[np.ndarray | None]:
+        if decoder is None:
+            return decode_rasters(col)
+        return (decoder(content.as_py()) if content.is_valid else None for content in col)
+
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = fresh()
         pending = 0
         for batch in batches:
             ids = batch.column("image_id").to_pylist()
-            imgs = decode_rasters(batch.column("image"))
-            msks = decode_rasters(batch.column("mask")) if masks else [None] * len(ids)
+            imgs = pixels_of(batch.column("image"))
+            msks = pixels_of(batch.column("mask")) if masks else [None] * len(ids)
             pens = batch.column("pen").to_pylist() if pen is not None else [False] * len(ids)
             for image_id, img, msk, marked in zip(ids, imgs, msks, pens):
                 if img is None:

@@ -374,6 +374,21 @@ def ids_state(ids: DataFrame) -> tuple:
     return tuple(ids.agg(F.count("image_id"), F.bit_xor(F.xxhash64("image_id"))).first())
 
 
+def tiles_to_store(images: DataFrame, marked: DataFrame, **settings) -> DataFrame:
+    """Kept tiles with their rasters, masks and statistics, slides of ``marked`` cleaned of pen marks first.
+
+    ``marked`` has ``pen`` true per slide; ``settings`` are those of ``cut_tiles``.
+    """
+    staged = images.join(marked, "image_id", "left").select(
+        "image_id", "image", "mask", F.coalesce("pen", F.lit(False)).alias("pen")
+    )
+    tiles = TL.cut_tiles(staged, masks=True, metrics=["channel_stats", "checksum", "mask_summary"], **settings)
+    return tiles.select(
+        "image_id", "tile_rank", "grid_idx", "grid_row", "grid_col", "tissue", "mean", "std",
+        F.col("checksum").alias("image_checksum"), "mask_checksum", "tile", F.col("mask_tile").alias("mask"),
+    )
+
+
 def stored_tiles(
     spark: SparkSession,
     root: str,
@@ -419,25 +434,8 @@ def stored_tiles(
     )
 
     def tile_chunk(images: DataFrame) -> DataFrame:
-        staged = (
-            images.join(excluded, "image_id", "left_anti")
-            .join(marked, "image_id", "left")
-            .select("image_id", "image", "mask", F.coalesce("pen", F.lit(False)).alias("pen"))
-        )
-        tiles = TL.cut_tiles(
-            staged,
-            size=size,
-            pad_mode=pad_mode,
-            threshold=threshold,
-            cap=cap,
-            masks=True,
-            pen=pen,
-            metrics=["channel_stats", "checksum", "mask_summary"],
-        )
-        return tiles.select(
-            "image_id", "tile_rank", "grid_idx", "grid_row", "grid_col", "tissue", "mean", "std",
-            F.col("checksum").alias("image_checksum"), "mask_checksum", "tile", F.col("mask_tile").alias("mask"),
-        )
+        kept = images.join(excluded, "image_id", "left_anti")
+        return tiles_to_store(kept, marked, size=size, pad_mode=pad_mode, threshold=threshold, cap=cap, pen=pen)
 
     written = []
 
@@ -472,11 +470,12 @@ def stored_tiles(
     return stored
 
 
+TILE_COLUMNS = ("image_id", "tile_rank", "grid_idx", "tissue", "mean", "std", "image_checksum", "mask_checksum")
+
+
 def tile_slides_job(spark: SparkSession, root: str, **settings) -> DataFrame:
     """The tiling job: one row per tile that ``stored_tiles`` keeps under ``settings``, without its pixels."""
-    return stored_tiles(spark, root, **settings).select(
-        "image_id", "tile_rank", "grid_idx", "tissue", "mean", "std", "image_checksum", "mask_checksum"
-    )
+    return stored_tiles(spark, root, **settings).select(*TILE_COLUMNS)
 
 
 def embed_tiles_job(

@@ -8,6 +8,7 @@ time, into the raster struct the rest of the library works on.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 import numpy as np
@@ -40,26 +41,42 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def image_id_of(name) -> F.Column:
-    """Slide id from a file name: before '.tiff', before the first '_' for '.png', else before the first '.'."""
-    return (
-        F.when(name.endswith(".tiff"), F.regexp_extract(name, r"^(.*)\.tiff$", 1))
-        .when(name.endswith(".png"), F.substring_index(name, "_", 1))
-        .otherwise(F.substring_index(name, ".", 1))
+def slide_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
+    """(image_id, path, length, state) of every file under ``folder``; contents are not read.
+
+    The id is the file name up to its first '.', without ``suffix``; files whose name lacks the
+    suffix are left out. ``state`` changes when the file does.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    stem = F.substring_index(F.substring_index("path", "/", -1), ".", 1)
+    return files.where(stem.endswith(suffix)).select(
+        F.left(stem, F.length(stem) - len(suffix)).alias("image_id"),
+        "path",
+        "length",
+        F.xxhash64("path", "length", "modificationTime").alias("state"),
     )
 
 
+def read_contents(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """(path, content) of the given files, whatever characters their names hold."""
+    if not paths:
+        return spark.createDataFrame([], "path string, content binary")
+    exact = [re.sub(r"([\\\[\]{}*?])", r"\\\1", path) for path in paths]
+    return spark.read.format("binaryFile").load(exact).select("path", "content")
+
+
 def read_image_files(
     spark: SparkSession,
     folder: str,
-    decoder: Callable[[bytes], np.ndarray],
+    decoder: Callable[[bytes, int], np.ndarray | None],
     level: int = 1,
     glob: str = "*",
 ) -> DataFrame:
     """Slide image rows (image_id, level, source_path, image, mask) decoded from the files under ``folder``.
 
-    ``decoder`` turns a file's bytes into an (H, W, C) uint8 array; it runs on
-    the workers. Masks are null; attach them by id and level when available.
+    ``decoder`` turns a file's bytes and a level into an (H, W, C) uint8 array, or None when the file
+    lacks the level; it runs on the workers. The id is the file name up to its first '.'. Masks are
+    null; ``plans.slide_files`` tiles images together with a folder of masks.
     """
     prefix = _qualified(spark, folder)
     files = (
@@ -70,12 +87,12 @@ def read_image_files(
     )
     named = files.select(
         F.substring(F.col("path"), len(prefix) + 1, 1 << 30).alias("source_path"), "content"
-    ).withColumn("image_id", image_id_of(F.regexp_extract("source_path", r"([^/]*)$", 1)))
+    ).withColumn("image_id", F.substring_index(F.substring_index("source_path", "/", -1), ".", 1))
 
     def compute(batch: pa.RecordBatch) -> dict[str, list]:
         images = []
         for blob in batch.column("content").to_pylist():
-            images.append(None if blob is None else _raster(np.asarray(decoder(blob), dtype=np.uint8)))
+            images.append(None if blob is None else _raster(decoder(blob, level)))
         return {"image": images}
 
     decoded = with_kernel_columns(named, compute, [T.StructField("image", IMAGE)], drop=["content"])
