@@ -100,7 +100,8 @@ def samples(
     the row's statistics when ``normalise``. Adds height, width, channels,
     n_slots, ranks (rank per slot, null when blank), zsum (per channel), wsum
     and, per channel, the pixel mean and sample variance of the sample; with
-    ``pixels`` also the sample as a raster of ``dtype``.
+    ``pixels`` also the sample as a raster of ``dtype``; 'uint8' holds 255 x, and needs
+    ``normalise`` off.
     """
     R.check_pad_mode(pad_mode)
     if layout not in ("mosaic", "stack"):
@@ -135,7 +136,7 @@ def samples(
             out["mean"].append(flat.mean(axis=0).tolist())
             out["var"].append(flat.var(axis=0, ddof=1).tolist() if flat.shape[0] > 1 else [0.0] * ch)
             if pixels:
-                arr = np.ascontiguousarray(sample.astype(dtype))
+                arr = np.ascontiguousarray((np.rint(255 * sample) if dtype == "uint8" else sample).astype(dtype))
                 out["sample"].append(
                     {
                         "height": int(arr.shape[0]) if layout == "mosaic" else int(arr.shape[0] * arr.shape[1]),

@@ -13,12 +13,14 @@ from tilegrade.functions.hashing import uniform
 from tilegrade.functions.sizing import small_side
 from tilegrade.operators import samples as SM
 from tilegrade.operators import splits as S
+from tilegrade.operators.epochs import write_epoch
+from tilegrade.operators.sampling import shard_assignment, stratified_batches
 from tilegrade.operators.scoring import block_encoder, score_samples
 from tilegrade.operators.tiling import tile_version
 from tilegrade.plans.cohort import cohort_of
 from tilegrade.operators.cohort import DEFAULT_SEED
 from tilegrade.plans.tiling import CAP, LEVEL, PAD_MODE, SIZE, kept_tiles, slides_at_level, with_slide_stats
-from tilegrade.session import materialize, path_exists, store_dir
+from tilegrade.session import inputs_tag, materialize, path_exists, store_dir
 from tilegrade.sources.tables import Tables
 
 NUM_TILES = 16
@@ -187,6 +189,46 @@ def augmented_mosaics(spark: SparkSession, root: str, fold: int = 0, epoch: int
     return SM.augmented_samples(staged, num_tiles=NUM_TILES)
 
 
+def epoch_samples_job(
+    spark: SparkSession,
+    root: str,
+    fold: int = 0,
+    epoch: int = 0,
+    shards: int = 4,
+    batch_size: int = 16,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """One training epoch of a fold, written for ``shards`` workers: one row per sample, without its pixels.
+
+    The fold's training slides are dealt into label-balanced batches, the short last one dropped, and
+    the batches to the workers in turn, wrapping round so that all get as many. Each mosaic is
+    standardised with the fold's own statistics (its provider's where no deviation is 0, else the
+    global ones), then transposed and flipped both ways, each with probability 0.5.
+    """
+    t = Tables(spark, root)
+    cohort = materialize(cohort_of(t))
+    folds = S.stand_in_folds(cohort)
+    train = S.split_by_fold(S.fold_column(cohort, folds)).where((F.col("fold") == fold) & (F.col("split") == "train"))
+    imaged = slides_at_level(t).select("image_id")
+    slides = materialize(cohort.join(train, "image_id", "left_semi").join(imaged, "image_id", "left_semi").select("image_id", "isup_grade"))
+    batches = materialize(stratified_batches(slides, "isup_grade", batch_size, drop_last=True, seed=seed, epoch=epoch))
+    dealt = small_side(shard_assignment(spark, batches, shards))
+
+    stats = stats_for(t, cohort, folds).where((F.col("fold") == fold) & (F.col("stratum_col").isNull() | F.col("stratum").isNotNull()))
+    usable = F.col("stratum").isNull() | ~F.array_contains("std", 0.0)
+    table = materialize(stats.where(usable).select("stratum", F.col("mean").alias("norm_mean"), F.col("std").alias("norm_std")))
+    tag = inputs_tag(spark, root, ["slides", "slide_images", "patients", "marked_slides", "excluded_slides", "tile_features"])
+    folder = os.path.join(store_dir(spark, root, "epoch_samples"), f"{tag}-{fold}-{epoch}-{shards}-{batch_size}-{seed}")
+    if slides.isEmpty() or dealt.isEmpty():
+        return spark.createDataFrame([], "shard int, shard_pos int, position int, batch int, image_id string, isup_grade int, zsum array<double>")
+
+    images = with_slide_stats(spark, cohort_images(t, slides).select("image_id", "image"), t.slides, table=table)
+    flips = [(uniform(seed, f"epoch-{name}:{epoch}", "image_id") < 0.5).alias(name) for name in ("t", "v", "h")]
+    places = batches.join(dealt, "batch").join(slides, "image_id")
+    written = write_epoch(images.select("*", *flips), places, folder, num_tiles=NUM_TILES)
+    return written.select("shard", "shard_pos", "position", "batch", "image_id", "isup_grade", "zsum")
+
+
 def normalise_with_fold_stats(spark: SparkSession, root: str, fold: int = 0) -> DataFrame:
     """Kept tiles standardised with one fold's own training statistics, as that fold's training sees them:
     the provider's rows of ``fold_image_stats`` where present, else the fold's global row."""
