@@ -153,6 +153,30 @@ def test_packing_is_gapless_and_keeps_every_token(docs):
         assert end <= 4096
 
 
+def test_ids_are_the_tokenizers_for_every_kind_of_white_space(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer, draw = Tokenizer.from_file(packing.default_tokenizer()), np.random.default_rng(7)
+    texts = [f"a{chr(c)}b c{chr(c)}{chr(c)} D1" for c in range(0x3001) if chr(c).isspace() or c < 32]
+    texts += ["It's 'START' don't <|endoftext|>x <|ENDOFTEXT|> a<b", "\u0301é e \u0301x É×é÷", "İI ΑΣ ΣΣ. １2"]
+    letters = list("abZÉé×'<|> \t\n\x1c\x85\xa012-,.漢\u0301sS")
+    texts += ["".join(draw.choice(letters, draw.integers(0, 40))) for _ in range(2000)]
+    found = {row.doc_id: (row.length, row.ids_crc32) for row in packing.pack(rows(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+        assert found[i] == (len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())), ascii(text)
+
+
+def test_tokenizers_with_other_rules_get_whole_words():
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    plain = Tokenizer(models.BPE({letter: i for i, letter in enumerate("abAB-1")}, []))
+    plain.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    encoder, text = packing.PieceEncoder(plain.to_str()), "ab-1 Ba\nA1 -b"
+    ids, first = encoder.encode(np.frombuffer(text.encode(), np.uint8), np.array([0, 9, len(text)]))
+    assert not encoder.split and ids.tolist() == plain.encode(text).ids and first.tolist() == [0, 7, 10]
+
+
 def test_best_two_fit_uses_every_item_and_few_bins():
     draw = np.random.default_rng(3)
     for high in (20, 60, 100):
@@ -293,10 +317,43 @@ def test_pairs_seen_once_count_in_scores(spark):
         own, expected = [*texts[row.doc_id].split(), None], 0
         for last, word in zip([None, *own], own):
             single = (words[word] + 0.5) / (9 + 0.5 * 5)
-            expected += math.log10((before[last, word] + ngrams.PRIOR * single) / (words[word] + ngrams.PRIOR))
+            expected += math.log10((before[last, word] + ngrams.PRIOR * single) / (words[last] + ngrams.PRIOR))
         assert row.score == pytest.approx(expected, abs=1e-9)
 
 
+@pytest.mark.parametrize("at_once", [ngrams.BROADCAST_BYTES, 1])
+def test_next_words_share_one_probability(spark, monkeypatch, at_once):
+    monkeypatch.setattr(ngrams, "BROADCAST_BYTES", at_once)
+    monkeypatch.setattr(ngrams, "PRIOR", 0.5)
+    known = ["red fox", "red hen", "red red fox", "old fox runs", "a red fox"] * 3
+    words = ["red", "fox", "hen", "old", "runs", "a"]
+    texts = [f"{first} {second}" for first in words for second in words]
+    scores = {texts[row.doc_id]: row.score for row in ngrams.score_texts(rows(spark, texts), rows(spark, known)).collect()}
+    model = score_by_hand(known, ngrams.PRIOR)
+    for first in words:
+        following = [10 ** model(first, second) for second in [*words, None]]
+        assert 0.5 < sum(following) <= 1
+    off = []
+    for text, score in scores.items():
+        first, second = text.split()
+        off.append(score - model(None, first) - model(first, second) - model(second, None))
+    # A filter seldom takes a pair for one that it holds, and never misses one.
+    assert min(off) > -1e-9 and sum(abs(value) < 1e-9 for value in off) > 0.9 * len(off)
+
+
+def score_by_hand(texts, prior):
+    """The log10 probability of a word after another, with pair counts rounded down to powers of two."""
+    tokens = [token for text in texts for token in [*text.split(), None]]
+    single, pairs = Counter(tokens), Counter(zip([None, *tokens], tokens))
+
+    def score(first, second):
+        pair = 2 ** int(math.log2(pairs[first, second])) if pairs[first, second] else 0
+        share = (single[second] + 0.5) / (len(tokens) + 0.5 * (len(single) + 1))
+        return math.log10((pair + prior * share) / (single[first] + prior))
+
+    return score
+
+
 def test_more_passes_give_the_same_scores(spark, docs, monkeypatch):
     some = docs.where("doc_id in (3, 6, 10)")
     odd = some.union(some).union(some.withColumn("doc_id", F.lit(None).cast("long")))

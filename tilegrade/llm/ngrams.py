@@ -4,7 +4,8 @@ The filter holds each pair of neighbouring words once for every power of two tha
 so a pair's count is read back, rounded down to a power of two, by probing level after level until
 one is missing. Words are counted exactly. Everything about a word (its count, and the pairs that
 end with it) is in one shard, chosen by its hash. Shards are broadcast together while they fit into
-a fixed size; more of them take further passes over the texts, whose sums add up to the same scores.
+a fixed size; more of them take further passes over the texts, one after the other, whose sums add up
+to the same scores.
 """
 
 from __future__ import annotations
@@ -164,7 +165,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     Tokens are words (A-Z in lower case) and one end per text. Returns per row ``doc_id``,
     ``n_tokens``, ``n_known`` (those in the training texts), ``train_tokens``, ``base_score`` (the
     log10 probability by single words, with half a count added to each) and ``score`` (the log10
-    probability by the word before, smoothed with the single-word probability).
+    probability by the word before: how often the pair occurs among all pairs with that first word,
+    smoothed with the single-word probability).
 
     Null and empty texts are the end alone. Rows that repeat a doc_id are scored each; with an
     empty training table nothing is known. Other columns are not read.
@@ -193,19 +195,25 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             for batch in batches:
                 sums = []
                 for own, before, starts in tokens(batch.column(2)):
-                    shard = own >> U(64 - bits)
-                    here = (shard >= first) & (shard < last)
-                    count = model.count(own)
+                    shard = np.append(END, own) >> U(64 - bits)  # before each token stands the one before it, or an end
+                    held = (shard >= first) & (shard < last)
+                    counts = model.count(np.append(END, own))
+                    here, count = held[1:], counts[1:]
                     single = (count + 0.5) / model.prior_total
-                    both = np.log10(model.pair_count(before, own) + PRIOR * single) - np.log10(count + PRIOR)
-                    values = (here, here & (count > 0), np.where(here, np.log10(single), 0.0), np.where(here, both, 0.0))
+                    together = np.where(here, np.log10(model.pair_count(before, own) + PRIOR * single), 0.0)
+                    both = together - np.where(held[:-1], np.log10(counts[:-1] + PRIOR), 0.0)
+                    values = (here, here & (count > 0), np.where(here, np.log10(single), 0.0), both)
                     sums.append([np.add.reduceat(v, starts[:-1], dtype=float) for v in values])
                 if sums:
                     n, known, base, score = (np.concatenate(parts) for parts in zip(*sums, strict=True))
                     columns = [pa.array(n.astype(np.int64)), pa.array(known.astype(np.int64)), pa.array(base), pa.array(score)]
                     yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], [f.split()[0] for f in SUMS.split(", ")])
 
-        return map_batches(texts, work, SUMS)
+        scored = map_batches(texts, work, SUMS)
+        if len(groups) > 1:  # before the next shards are fetched
+            scored = stored(scored)
+            shared.destroy()
+        return scored
 
     texts = docs.select(F.col("doc_id").cast("long"), F.lit(0).cast("long").alias("row"), text_or_empty().alias("text"))
     if len(groups) > 1:  # written once, so that a row has the same number in every pass
