@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tilegrade.operators import splits as S
+from tilegrade.operators.components import connected_components
+from tilegrade.operators.copies import copy_links
 from tilegrade.plans.cohort import cohort_of
 from tilegrade.session import materialize
 from tilegrade.sources.tables import Tables
@@ -75,3 +77,21 @@ def split_balance(spark: SparkSession, root: str) -> DataFrame:
     )
     # One row per (role, grade): the window over a role is small.
     return counts.withColumn("share", F.col("slides") / F.sum("slides").over(Window.partitionBy("role")))
+
+
+def group_copies(images: DataFrame, patients: DataFrame, store: str) -> DataFrame:
+    """Groups of slides that a split must not separate, written to ``store``: near copies, and slides of one patient.
+
+    ``images`` (image_id, image) has a row per slide, ``patients`` links slides to patients; a slide may
+    have several. Returns ``image_id``, ``group_id`` (the group's smallest id) and ``group_size``. A
+    slide that is linked with none is its own group.
+    """
+    ids = materialize(images.select("image_id").distinct())
+    owned = patients.where("patient_id is not null").join(ids, "image_id", "left_semi").select("image_id", "patient_id")
+    first = owned.groupBy("patient_id").agg(F.min("image_id").alias("a"))
+    shared = owned.join(first, "patient_id").selectExpr("a", "image_id b")
+    roots = connected_components(copy_links(images).union(shared))
+    groups = ids.join(roots, F.col("image_id") == F.col("node"), "left").select("image_id", F.coalesce("root", "image_id").alias("group_id"))
+    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    groups.join(sizes, "group_id").select("image_id", "group_id", "group_size").write.mode("overwrite").parquet(store)
+    return images.sparkSession.read.parquet(store)
