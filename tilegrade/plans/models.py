@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +14,12 @@ from pyspark.sql import functions as F
 from tilegrade.functions.grading import DEFAULT_CUTS, grade_with_cuts
 from tilegrade.functions.sizing import small_side
 from tilegrade.operators import calibrate as CB
+from tilegrade.operators import criteria as CR
 from tilegrade.operators import features as FT
 from tilegrade.operators import heads as HD
 from tilegrade.operators import predictions as PR
 from tilegrade.operators import splits as S
+from tilegrade.operators.history import improvement_flags
 from tilegrade.plans.cohort import cohort_of
 from tilegrade.plans.features import pooled_slides
 from tilegrade.session import inputs_tag, materialize, path_exists, store_dir
@@ -213,3 +217,44 @@ def score_unlabelled_job(spark: SparkSession, root: str, folds=HD.DEFAULT_FOLDS)
         "prediction_raw",
         grade_with_cuts(F.col("prediction_raw"), [float(c) for c in mean_cuts]).alias("prediction"),
     )
+
+
+HISTORY = "criterion string, fold int, step int, weights array<array<double>>, loss double, kappa_score double, val_loss double, val_kappa_score double"
+
+
+def train_criteria_job(spark: SparkSession, root: str, criteria: Sequence[str] = tuple(CR.CRITERIA)) -> DataFrame:
+    """Train each fold's head under every named criterion, and return the history: one row per step.
+
+    ``saves`` marks steps whose validation loss or kappa beats every earlier one. Written next to the
+    history: the weights of those steps, and the graded outputs of the validation and holdout slides
+    under the step with the best validation kappa (the last one if there is none).
+    """
+    t = Tables(spark, root)
+    base = training_store(spark, root, "train_criteria_job")
+    cohort = materialize(cohort_of(t))
+    roles = S.split_by_fold(S.fold_column(cohort, S.stand_in_folds(cohort))).where(F.col("fold").isin(list(HD.DEFAULT_FOLDS)))
+    in_order = F.transform(F.array_sort(F.collect_list(F.struct("fold", "split"))), lambda role: role["split"])
+    slides = materialize(
+        _features(t, [FT.PRIMARY_ENCODER])
+        .join(roles.groupBy("image_id").agg(in_order.alias("roles")), "image_id")
+        .join(cohort.select("image_id", F.col("isup_grade").cast("int")), "image_id")
+    )
+    steps = CR.train_heads(slides, len(HD.DEFAULT_FOLDS), criteria)
+    history = materialize(spark.createDataFrame(steps, HISTORY))
+    flags = improvement_flags(history.withColumnRenamed("criterion", "run")).select(F.col("run").alias("criterion"), "fold", "step", "saves")
+    store = os.path.join(base, "history")
+    history.join(flags, ["criterion", "fold", "step"]).write.mode("overwrite").parquet(store)
+    found = spark.read.parquet(store)
+    found.where("saves").select("criterion", "fold", "step", "weights").write.mode("overwrite").partitionBy("criterion", "fold").parquet(
+        os.path.join(base, "weights")
+    )
+
+    chosen = {}
+    for step in steps:
+        kappa, key = step["val_kappa_score"], (step["criterion"], step["fold"])
+        held = chosen.get(key)
+        if held is None or (kappa is not None and (held[0] is None or kappa > held[0])) or (kappa is None and held[0] is None):
+            chosen[key] = (kappa, np.array(step["weights"]))
+    outputs = CR.score_heads(slides, {key: weights for key, (_, weights) in chosen.items()})
+    outputs.write.mode("overwrite").partitionBy("criterion", "fold", "split").parquet(os.path.join(base, "predictions"))
+    return found.select("criterion", "fold", "step", "weights", "loss", "kappa_score", "val_loss", "val_kappa_score", "saves")
