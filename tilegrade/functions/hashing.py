@@ -14,6 +14,7 @@ of all rows is still spread over all of its buckets.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,6 +34,12 @@ def uniform(seed, salt, *keys) -> Column:
     return F.conv(F.substring(digest, 1, 13), 16, 10).cast("double") / F.lit(TWO_POW_52)
 
 
+def uniform_value(seed, salt, *keys) -> float:
+    """The draw of ``uniform`` for one row's keys, for use inside a task."""
+    text = ":".join(map(str, (seed, salt, *keys)))
+    return int(hashlib.md5(text.encode()).hexdigest()[:13], 16) / TWO_POW_52
+
+
 def exact_rank(
     df: DataFrame,
     order: Sequence[Column],

@@ -204,7 +204,8 @@ def slot_layout(
     ``slides`` carries ``image_id`` and ``M`` (tiles available, ranks 0..M-1).
     By rank, slot i takes rank i; with ``replace`` short slides repeat ranks
     cyclically (i mod M), otherwise the extra slots are blank (null). With
-    ``sample_random`` the ranks follow a repeatable permutation per (slide, bag).
+    ``sample_random`` the ranks follow a repeatable permutation per (slide, bag);
+    with ``replace``, a slide of fewer tiles than slots draws each slot's tile anew.
     """
     g = int(num_tiles**0.5)
     while (g + 1) * (g + 1) <= num_tiles:
@@ -224,8 +225,12 @@ def slot_layout(
     perm = uniform_rank(
         perm, uniform(seed, "slots", F.col("bag"), "image_id", F.col("_rank")), ["_rank"], by=["image_id", "bag"], name="_pos"
     ).select("image_id", "bag", "_pos", "_rank")
+    rank = F.col("_rank")
+    if replace:
+        redrawn = F.floor(uniform(seed, "redraw", F.col("bag"), "image_id", F.col("slot")) * F.col("M"))
+        rank = F.when(F.col("M") < slots, redrawn).otherwise(rank)
     return grid.join(perm, ["image_id", "bag", "_pos"], "left").select(
-        "image_id", F.col("bag").cast("int"), F.col("slot").cast("int"), F.col("_rank").cast("int").alias("tile_rank")
+        "image_id", F.col("bag").cast("int"), F.col("slot").cast("int"), rank.cast("int").alias("tile_rank")
     )
 
 

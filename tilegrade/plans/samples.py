@@ -13,6 +13,7 @@ from tilegrade.functions.hashing import uniform
 from tilegrade.functions.sizing import small_side
 from tilegrade.operators import samples as SM
 from tilegrade.operators import splits as S
+from tilegrade.operators.composed import ImageFunction, composed_samples, hide_corner, score_bags
 from tilegrade.operators.epochs import write_epoch
 from tilegrade.operators.sampling import shard_assignment, stratified_batches
 from tilegrade.operators.scoring import block_encoder, score_samples
@@ -106,6 +107,12 @@ def stats_for(
     return SM.fold_statistics(slide_moments(t, cohort, strata), roles, strata=strata)
 
 
+def usable_stats(stats: DataFrame) -> DataFrame:
+    """(fold, stratum, norm_mean, norm_std): global rows (null stratum) and those of providers where no deviation is 0."""
+    usable = F.col("stratum_col").isNull() | (F.col("stratum").isNotNull() & ~F.array_contains("std", 0.0))
+    return stats.where(usable).select("fold", "stratum", F.col("mean").alias("norm_mean"), F.col("std").alias("norm_std"))
+
+
 def fold_image_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per fold, channel mean and std over the training slides' mosaics, globally and per provider."""
     t = Tables(spark, root)
@@ -214,9 +221,7 @@ def epoch_samples_job(
     batches = materialize(stratified_batches(slides, "isup_grade", batch_size, drop_last=True, seed=seed, epoch=epoch))
     dealt = small_side(shard_assignment(spark, batches, shards))
 
-    stats = stats_for(t, cohort, folds).where((F.col("fold") == fold) & (F.col("stratum_col").isNull() | F.col("stratum").isNotNull()))
-    usable = F.col("stratum").isNull() | ~F.array_contains("std", 0.0)
-    table = materialize(stats.where(usable).select("stratum", F.col("mean").alias("norm_mean"), F.col("std").alias("norm_std")))
+    table = materialize(usable_stats(stats_for(t, cohort, folds)).where(F.col("fold") == fold).drop("fold"))
     tag = inputs_tag(spark, root, ["slides", "slide_images", "patients", "marked_slides", "excluded_slides", "tile_features"])
     folder = os.path.join(store_dir(spark, root, "epoch_samples"), f"{tag}-{fold}-{epoch}-{shards}-{batch_size}-{seed}")
     if slides.isEmpty() or dealt.isEmpty():
@@ -229,6 +234,89 @@ def epoch_samples_job(
     return written.select("shard", "shard_pos", "position", "batch", "image_id", "isup_grade", "zsum")
 
 
+def custom_samples_job(
+    spark: SparkSession,
+    root: str,
+    tile_functions: Sequence[str | ImageFunction] = ("standardise", hide_corner(8)),
+    mosaic_functions: Sequence[str | ImageFunction] = ("turn",),
+    num_tiles: int | None = None,
+    replace: bool = False,
+) -> DataFrame:
+    """Training samples that hold all tiles of a slide, through the caller's functions, as stored with their pixels.
+
+    Functions get an image and the slide's columns, among them ``data_provider``, ``norm_mean`` and
+    ``norm_std``; ``composed.IMAGE_FUNCTIONS`` has some to give by name. Returns the rows without pixels.
+    """
+    t = Tables(spark, root)
+    cohort = materialize(cohort_of(t))
+    images = with_slide_stats(spark, cohort_images(t, cohort).select("image_id", "image"), t.slides)
+    slides = images.join(small_side(cohort.select("image_id", "isup_grade", "data_provider")), "image_id")
+    store = os.path.join(store_dir(spark, root, "custom_samples_job"), "samples")
+    made = composed_samples(slides, tile_functions, mosaic_functions, num_tiles, replace)
+    made.drop("norm_mean", "norm_std").write.mode("overwrite").parquet(store)
+    return spark.read.parquet(store).select("image_id", "height", "width", "channels", "zsum", "wsum")
+
+
+def corner_scorer(side: int = 4) -> Callable:
+    """A small fixed model whose score changes when tiles are turned: it sees the upper right quarter of each only."""
+    encode = block_encoder(side)
+
+    def score(batch):
+        n, height, width, channels = batch.shape
+        tiles = batch.reshape(n, side, height // side, side, width // side, channels)
+        corners = tiles[:, :, : height // side // 2, :, width // side // 2 :]
+        return encode(corners.reshape(n, height // 2, width // 2, channels)).sum(axis=1)
+
+    return score
+
+
+def score_bags_job(
+    spark: SparkSession,
+    root: str,
+    make_model: Callable = corner_scorer,
+    folds: int = 5,
+    test_bags: int = 5,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Validation and holdout slides of each fold through the caller's model, as stored with their grades.
+
+    Validation slides are scored once, on their best tiles. Holdout slides are scored on ``test_bags``
+    bags of random, randomly flipped tiles, and their raw scores are averaged before grading with the
+    default cuts. Tiles are standardised with the fold's own training statistics. ``make_model``
+    builds a function from a batch of mosaics (n, height, width, channels) to one score each.
+    """
+    t = Tables(spark, root)
+    cohort = materialize(cohort_of(t))
+    patient_folds = S.stand_in_folds(cohort)
+    placed = S.fold_column(cohort, patient_folds).where(F.col("is_test") | (F.col("fold") < folds))
+    slides = materialize(placed.drop("patient_id").join(cohort.select("image_id", "isup_grade", "data_provider"), "image_id"))
+
+    # Each provider's statistics in every fold, the fold's global ones where it has none of its own.
+    stats = materialize(usable_stats(stats_for(t, cohort, patient_folds)).where(F.col("fold") < folds))
+    general = stats.where("stratum is null").selectExpr("fold", "norm_mean mean", "norm_std std")
+    pairs = slides.select("data_provider").distinct().withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(folds - 1))))
+    own = stats.where("stratum is not null").withColumnRenamed("stratum", "data_provider")
+    chosen = pairs.join(own, ["data_provider", "fold"], "left").join(general, "fold")
+    norm = F.struct("fold", F.coalesce("norm_mean", "mean").alias("norm_mean"), F.coalesce("norm_std", "std").alias("norm_std"))
+    norms = chosen.groupBy("data_provider").agg(F.sort_array(F.collect_list(norm)).alias("norms"))
+
+    images = slides_at_level(t).select("image_id", "image").join(small_side(slides), "image_id")
+    staged = images.join(small_side(norms.withColumnRenamed("data_provider", "_provider")), F.col("data_provider").eqNullSafe(F.col("_provider")))
+    own_fold = F.filter("norms", lambda n: F.col("is_test") | (n["fold"] == F.col("fold")))
+    bags = F.when(F.col("is_test"), test_bags).otherwise(0).alias("bags")
+    scored = score_bags(staged.select("image_id", "image", bags, own_fold.alias("norms")), make_model, seed, NUM_TILES)
+
+    known = slides.select("image_id", "isup_grade", F.when(F.col("is_test"), "test").otherwise("val").alias("split"))
+    rows = scored.join(known, "image_id").withColumn("prediction_raw", F.col("output")[0])
+    store = os.path.join(store_dir(spark, root, "score_bags_job"), "predictions")
+    rows.select(
+        "fold", "split", "image_id", "isup_grade", "ranks", "flips",
+        F.transform("bag_outputs", lambda outputs: outputs[0]).alias("bag_scores"),
+        "prediction_raw", grade_with_cuts(F.col("prediction_raw")).alias("prediction"),
+    ).write.mode("overwrite").parquet(store)
+    return spark.read.parquet(store)
+
+
 def normalise_with_fold_stats(spark: SparkSession, root: str, fold: int = 0) -> DataFrame:
     """Kept tiles standardised with one fold's own training statistics, as that fold's training sees them:
     the provider's rows of ``fold_image_stats`` where present, else the fold's global row."""
