@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,7 +15,9 @@ from pyspark.sql import functions as F
 from tilegrade.llm.layouts import ARTICLE, AROUND, Layout
 from tilegrade.llm.tables import map_batches
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)([^>]*)>|<[!?/][^>]*>""", re.S)
+TAG_START = re.compile(r"<!--|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)|<[!?/]")
+#: The rest of a tag up to its end, or up to and with the next quoted value.
+TAG_PART = re.compile(r"""[^>"']*+(?:>|("[^"]*"|'[^']*'))""")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 #: Elements without text of the page.
@@ -35,12 +38,41 @@ WORD_GROUPS = [re.compile(rf"(?<![a-z])(?:{'|'.join(words)})s?(?![a-z])", re.I)
 
 
 def tags(source: str) -> Iterator[tuple[int, int, str, str, str]]:
-    """Start, end, slash of an end tag, lower-case name and attributes of every tag; comments have no name."""
-    at = 0
-    while match := TAG.search(source, at):
-        closing, tag, rest = (match[1], match[2], match[3]) if match[2] else (match[4], match[5], match[6])
-        tag, at = (tag or "").lower(), match.end()
-        yield match.start(), at, closing, tag, rest
+    """Start, end, slash of an end tag, lower-case name and attributes of every tag; comments have no name.
+
+    A tag ends at the first ``>`` outside quotes or, if its quotes leave none, at the first at all. No
+    part of the page is searched again and again, however many tags are broken.
+    """
+    at, last, endless = 0, source.rfind(">"), set()
+
+    def quoted_end(at: int) -> int:
+        """Where a tag ends whose attributes start at ``at``, or -1. Places from which there is no end are noted."""
+        passed = []
+        while at not in endless:
+            passed.append(at)
+            part = TAG_PART.match(source, at)
+            if part is None:
+                break
+            at = part.end()
+            if part[1] is None:
+                return at
+        endless.update(passed)
+        return -1
+
+    while match := TAG_START.search(source, at):
+        start, at = match.span()
+        closing, tag, rest = match[1] or "", (match[2] or "").lower(), ""
+        if match[0] == "<!--":
+            at = source.find("-->", at) + 3
+            at = len(source) if at == 2 else at
+        elif start > last:
+            continue
+        else:
+            named = at
+            at = quoted_end(named) if tag else -1
+            at = source.index(">", named) + 1 if at < 0 else at
+            rest = source[named : at - 1] if tag else ""
+        yield start, at, closing, tag, rest
         if tag in RAW_TEXT_END and not closing and not rest.endswith("/"):
             end = RAW_TEXT_END[tag].search(source, at)
             at = end.start() if end else len(source)
@@ -56,6 +88,7 @@ class Page:
         self.kinds, self.parents, self.depths, self.names = [KIND["body"]], [-1], [0], [""]
         self.segments: list[tuple[int, str, int]] = []
         opened, parts, linked, link, at, skip = [("body", 0)], [], 0, False, 0, ""
+        open_tags: Counter[str] = Counter()
 
         def add_node(tag: str, names: str) -> int:
             self.kinds.append(KIND[tag])
@@ -93,13 +126,16 @@ class Page:
             elif tag in KIND and tag != "body":
                 close_segment()
                 if closing:
-                    if any(name == tag for name, _ in opened[1:]):
-                        while opened.pop()[0] != tag:
-                            pass
+                    while open_tags[tag]:
+                        ended = opened.pop()[0]
+                        open_tags[ended] -= 1
+                        if ended == tag:
+                            break
                     continue
                 ended = ENDS.get(tag, set()) | {"p"}
                 if opened[-1][0] in ended:
-                    opened.pop()
+                    open_tags[opened.pop()[0]] -= 1
+                open_tags[tag] += 1
                 opened.append((tag, add_node(tag, " ".join(NAMES.findall(rest)) if "=" in rest else "")))
         if not skip and at < len(source):
             parts.append(html.unescape(source[at:]))
