@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +54,9 @@ KINDS = (
     ("iban", IBAN, r"[A-Z]{2}[0-9]{2}", "iban|account|bank|konto|cuenta|compte", 0.9),
 )
 CONTEXT_CHARS = 40
+SPANS = "array<struct<kind:string,start:int,end:int,text:string,score:double>>"
+#: Numbers that are added up in one go.
+BLOCK = 256
 
 
 def _digits(text: Column) -> Column:
@@ -101,25 +106,57 @@ def _confirmed(kind: str, hit: Column) -> Column:
     return F.lit(True)
 
 
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often the body names it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def running_totals(numbers: Column) -> Column:
+    """The sum of an integer array up to each of its places.
+
+    An array that grows is copied at each step, so it grows in blocks, and then by whole blocks.
+    """
+
+    def last(values: Column) -> Column:
+        return F.get(values, F.size(values) - 1)
+
+    def totals(values: Column) -> Column:
+        def step(state: Column, number: Column) -> Column:
+            total = state["sum"] + number
+            return F.struct(total.alias("sum"), F.concat(state["totals"], F.array(total)).alias("totals"))
+
+        start = F.struct(F.lit(0).alias("sum"), F.array().cast("array<int>").alias("totals"))
+        return F.aggregate(values, start, step, lambda state: state["totals"])
+
+    def blocks(values: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(BLOCK))
+        return F.transform(starts, lambda start: totals(F.slice(values, start, BLOCK)))
+
+    def joined(found: Column) -> Column:
+        return F.flatten(F.zip_with(found, totals(F.transform(found, last)), lambda own, end: F.transform(own, lambda n: n + end - last(own))))
+
+    return _bound(_bound(numbers, blocks), joined)
+
+
 def _spans(text: Column, kind: str, pattern: str, hint: str, words: str, score: float) -> Column:
     """The confirmed spans of one kind, in order. Positions add up the lengths of the matches and the gaps between them."""
-    hits, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    span = "array<struct<kind:string,start:int,end:int,text:string,score:double>>"
 
-    def step(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["hit"])
+    def span(pair: Column, end: Column) -> Column:
         near = F.lower(F.substring(pair["gap"], -CONTEXT_CHARS, CONTEXT_CHARS)).rlike(words)
-        found = F.struct(
-            F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), pair["hit"].alias("text"),
+        return F.struct(
+            F.lit(kind).alias("kind"), (end - F.length(pair["hit"])).alias("start"), end.alias("end"), pair["hit"].alias("text"),
             F.when(near, (1 + F.lit(score)) / 2).otherwise(F.lit(score)).alias("score"),
         )
-        more = F.when(_confirmed(kind, pair["hit"]), F.concat(state["spans"], F.array(found))).otherwise(state["spans"])
-        return F.struct(end.alias("at"), more.cast(span).alias("spans"))
 
-    pairs = F.zip_with(F.slice(gaps, 1, F.size(hits)), hits, lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(span).alias("spans"))
-    return F.when(text.rlike(hint), F.aggregate(pairs, start, step, lambda s: s["spans"])).otherwise(F.array().cast(span))
+    def placed(pairs: Column) -> Column:
+        ends = running_totals(F.transform(pairs, lambda pair: F.length(pair["gap"]) + F.length(pair["hit"])))
+        return F.filter(F.zip_with(pairs, ends, span), lambda found: _confirmed(kind, found["text"]))
+
+    # The text after the last match is a gap without a match.
+    gaps, hits = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pairs = F.zip_with(gaps, hits, lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
+    matched = _bound(F.filter(pairs, lambda pair: pair["hit"].isNotNull()), placed)
+    return F.when(text.rlike(hint), matched).otherwise(F.array().cast(SPANS))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
