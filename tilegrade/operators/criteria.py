@@ -84,7 +84,7 @@ def _inputs(batch: pa.RecordBatch) -> np.ndarray:
     return np.append(features, np.ones((len(features), 1)), axis=1)
 
 
-def _grades(outputs: np.ndarray) -> np.ndarray:
+def grades_of(outputs: np.ndarray) -> np.ndarray:
     return np.searchsorted(DEFAULT_CUTS, outputs[:, 0], "right") if outputs.shape[1] == 1 else outputs.argmax(axis=1)
 
 
@@ -105,7 +105,7 @@ def _sums(slides: DataFrame, weights: Weights, criteria: dict[str, Criterion]) -
                     rows = roles[:, fold] == role
                     outputs = x[rows] @ own.T
                     loss, slope, curvature = criteria[name].measure(outputs, labels[rows])
-                    cells = np.bincount((labels[rows] * GRADES + _grades(outputs)).astype(int), minlength=GRADES**2)
+                    cells = np.bincount((labels[rows] * GRADES + grades_of(outputs)).astype(int), minlength=GRADES**2)
                     parts += [[loss.sum(), rows.sum()], cells]
                     if role == TRAIN:
                         bowl = np.einsum("nkl,ni,nj->kilj", curvature, x[rows], x[rows], optimize=True)
@@ -135,7 +135,7 @@ def _sums(slides: DataFrame, weights: Weights, criteria: dict[str, Criterion]) -
     return found
 
 
-def _kappa(cells: np.ndarray) -> float | None:
+def grade_kappa(cells: np.ndarray) -> float | None:
     labels, grades = np.divmod(np.arange(GRADES**2), GRADES)
     kappa = kappa_of_grid(labels, grades, cells)
     return None if np.isnan(kappa) else kappa
@@ -181,8 +181,8 @@ def train_heads(
         for key, (train, cells, val, val_cells, slope, bowl) in found.items():
             loss, held = float(train[0] / train[1]), best.get(key, {"loss": np.inf, "step": 0, "caution": 0.0})
             if loss <= held["loss"]:
-                entry = {"criterion": key[0], "fold": key[1], "step": held["step"] + 1, "weights": own[key].tolist(), "loss": loss, "kappa_score": _kappa(cells)}
-                history.append(entry | {"val_loss": float(val[0] / val[1]) if val[1] else None, "val_kappa_score": _kappa(val_cells)})
+                entry = {"criterion": key[0], "fold": key[1], "step": held["step"] + 1, "weights": own[key].tolist(), "loss": loss, "kappa_score": grade_kappa(cells)}
+                history.append(entry | {"val_loss": float(val[0] / val[1]) if val[1] else None, "val_kappa_score": grade_kappa(val_cells)})
                 done = held["loss"] - loss <= least_gain and held["caution"] < 1e-4
                 caution = held["caution"] / 10 if held["caution"] > 1e-6 else 0.0
                 best[key] = {"loss": loss, "step": held["step"] + 1, "caution": caution, "at": (own[key], slope, bowl)}
@@ -209,7 +209,7 @@ def score_heads(slides: DataFrame, weights: Weights) -> DataFrame:
                 rows = np.flatnonzero(roles[:, fold] != TRAIN) if len(x) else np.zeros(0, int)
                 outputs, taken = x[rows] @ own.T, pa.array(rows)
                 columns = [pa.array([name] * len(rows), pa.string()), pa.array([fold] * len(rows), pa.int32()), pa.array(roles[rows, fold].tolist() if len(rows) else [], pa.string())]
-                columns += [batch.column("image_id").take(taken), batch.column("isup_grade").take(taken), pa.array(outputs.tolist(), pa.list_(pa.float64())), pa.array(_grades(outputs).astype(np.int32))]
+                columns += [batch.column("image_id").take(taken), batch.column("isup_grade").take(taken), pa.array(outputs.tolist(), pa.list_(pa.float64())), pa.array(grades_of(outputs).astype(np.int32))]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
     schema = "criterion string, fold int, split string, image_id string, isup_grade int, outputs array<double>, prediction int"

@@ -17,6 +17,7 @@ from tilegrade.operators import calibrate as CB
 from tilegrade.operators import criteria as CR
 from tilegrade.operators import features as FT
 from tilegrade.operators import heads as HD
+from tilegrade.operators import network as NW
 from tilegrade.operators import predictions as PR
 from tilegrade.operators import splits as S
 from tilegrade.operators.history import improvement_flags
@@ -219,6 +220,17 @@ def score_unlabelled_job(spark: SparkSession, root: str, folds=HD.DEFAULT_FOLDS)
     )
 
 
+def slides_with_roles(t: Tables, cohort: DataFrame, encoders: Sequence[str]) -> DataFrame:
+    """Cohort slides with features: ``image_id``, ``features``, ``roles`` (the slide's split in each fold) and ``isup_grade``, stored."""
+    roles = S.split_by_fold(S.fold_column(cohort, S.stand_in_folds(cohort))).where(F.col("fold").isin(list(HD.DEFAULT_FOLDS)))
+    in_order = F.transform(F.array_sort(F.collect_list(F.struct("fold", "split"))), lambda role: role["split"])
+    return materialize(
+        _features(t, encoders)
+        .join(roles.groupBy("image_id").agg(in_order.alias("roles")), "image_id")
+        .join(cohort.select("image_id", F.col("isup_grade").cast("int")), "image_id")
+    )
+
+
 HISTORY = "criterion string, fold int, step int, weights array<array<double>>, loss double, kappa_score double, val_loss double, val_kappa_score double"
 
 
@@ -232,13 +244,7 @@ def train_criteria_job(spark: SparkSession, root: str, criteria: Sequence[str] =
     t = Tables(spark, root)
     base = training_store(spark, root, "train_criteria_job")
     cohort = materialize(cohort_of(t))
-    roles = S.split_by_fold(S.fold_column(cohort, S.stand_in_folds(cohort))).where(F.col("fold").isin(list(HD.DEFAULT_FOLDS)))
-    in_order = F.transform(F.array_sort(F.collect_list(F.struct("fold", "split"))), lambda role: role["split"])
-    slides = materialize(
-        _features(t, [FT.PRIMARY_ENCODER])
-        .join(roles.groupBy("image_id").agg(in_order.alias("roles")), "image_id")
-        .join(cohort.select("image_id", F.col("isup_grade").cast("int")), "image_id")
-    )
+    slides = slides_with_roles(t, cohort, [FT.PRIMARY_ENCODER])
     steps = CR.train_heads(slides, len(HD.DEFAULT_FOLDS), criteria)
     history = materialize(spark.createDataFrame(steps, HISTORY))
     flags = improvement_flags(history.withColumnRenamed("criterion", "run")).select(F.col("run").alias("criterion"), "fold", "step", "saves")
@@ -258,3 +264,25 @@ def train_criteria_job(spark: SparkSession, root: str, criteria: Sequence[str] =
     outputs = CR.score_heads(slides, {key: weights for key, (_, weights) in chosen.items()})
     outputs.write.mode("overwrite").partitionBy("criterion", "fold", "split").parquet(os.path.join(base, "predictions"))
     return found.select("criterion", "fold", "step", "weights", "loss", "kappa_score", "val_loss", "val_kappa_score", "saves")
+
+
+def blend_network_job(spark: SparkSession, root: str, hidden: int = 256) -> DataFrame:
+    """Blend two encoders with a trained network per fold: its weights, its losses and its kappas.
+
+    ``w1`` has the hidden layer's weights per feature, ``w2`` the score's weights per hidden value.
+    Written next to that result: the history, one row per step, and the graded scores of each fold's
+    validation and holdout slides.
+    """
+    t = Tables(spark, root)
+    base = training_store(spark, root, "blend_network_job")
+    slides = slides_with_roles(t, materialize(cohort_of(t)), [FT.PRIMARY_ENCODER, FT.SECONDARY_ENCODER])
+    networks, steps = NW.train_networks(slides, len(HD.DEFAULT_FOLDS), hidden)
+    measures = "train_loss double, val_loss double, test_loss double, train_kappa double, val_kappa double, test_kappa double"
+    spark.createDataFrame(steps, f"fold int, step int, {measures}").write.mode("overwrite").parquet(os.path.join(base, "history"))
+    if networks:
+        NW.score_networks(slides, networks).write.mode("overwrite").partitionBy("fold", "split").parquet(os.path.join(base, "predictions"))
+    last = {step["fold"]: step for step in steps}
+    rows = [last[fold] | {"w1": first.tolist(), "w2": second.tolist()} for fold, (first, second) in networks.items()]
+    store = os.path.join(base, "networks")
+    spark.createDataFrame(rows, f"fold int, w1 array<array<double>>, w2 array<double>, {measures}").write.mode("overwrite").parquet(store)
+    return spark.read.parquet(store).select("fold", "w1", "w2", "train_loss", "val_loss", "val_kappa", "test_kappa")
