@@ -1,7 +1,8 @@
 """Licence statements in text, found with token automata compiled from template markup.
 
 A template is the licence's wording in lower-case words. ``[...]`` encloses words that may be
-missing, ``{n}`` stands for up to ``n`` words that may be anything, such as a holder's name.
+missing, ``(...|...)`` encloses wordings one of which must stand there, and ``{n}`` stands for up
+to ``n`` words that may be anything, such as a holder's name.
 All other words must stand there exactly, one after another.
 """
 
@@ -32,7 +33,7 @@ MIT_OPENING = (
 BSD_OPENING = "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"
 ISC_OPENING = "permission to use copy modify and [or] distribute this software for any purpose with or without fee is hereby granted"
 #: "As is", in plain or typographic quotation marks.
-AS_IS = "[as is] [“as is”]"
+AS_IS = "(as is|“as is”)"
 
 #: Longer wordings with optional and replaceable parts: the short licences whole, and notices that name a licence.
 TEMPLATES = (
@@ -42,7 +43,7 @@ TEMPLATES = (
         "and to permit persons to whom the {2} is furnished to do so subject to the following conditions "
         "the above copyright notice and this permission notice [including the next paragraph] shall be included in all copies or substantial portions of the {2} "
         f"the {{2}} is provided {AS_IS} without warranty of any kind express or implied including but not limited to the warranties of merchantability "
-        "fitness for a particular purpose and [noninfringement] [non infringement] in no event shall {12} be liable for any claim damages or other liability "
+        "fitness for a particular purpose and (noninfringement|non infringement) in no event shall {12} be liable for any claim damages or other liability "
         "whether in an action of contract tort or otherwise arising from out of or in connection with the {2} or the use or other dealings in the software",
     ),
     (
@@ -92,12 +93,19 @@ class TokenAutomaton:
         self.label, self.required = label, 0
         self.moves: list[dict[bytes | None, int]] = [{}]
         self.skips: list[set[int]] = [set()]
-        opened = []
-        for part in re.findall(r"\[|\]|\{\d+\}|[^\s\[\]{}]+", template):
-            if part == "[":
-                opened.append(len(self.moves) - 1)
+        opened: list[list[int]] = []  # where each open bracket began, and where its wordings so far ended
+        for part in re.findall(r"[\[\]()|]|\{\d+\}|[^\s\[\](){}|]+", template):
+            if part in "[(":
+                opened.append([len(self.moves) - 1])
             elif part == "]":
-                self.skips[opened.pop()].add(len(self.moves) - 1)
+                self.skips[opened.pop()[0]].add(len(self.moves) - 1)
+            elif part == "|":
+                opened[-1].append(len(self.moves) - 1)
+                self._add_state()
+                self.skips[opened[-1][0]].add(len(self.moves) - 1)
+            elif part == ")":
+                for end in opened.pop()[1:]:
+                    self.skips[end].add(len(self.moves) - 1)
             elif part[0] == "{":
                 free, first = int(part[1:-1]), len(self.moves) - 1
                 for _ in range(free):
@@ -111,6 +119,9 @@ class TokenAutomaton:
 
     def _step(self, word: bytes | None) -> None:
         self.moves[-1][word] = len(self.moves)
+        self._add_state()
+
+    def _add_state(self) -> None:
         self.moves.append({})
         self.skips.append(set())
 
