@@ -2,7 +2,7 @@
 
 The model is whatever the caller's factory builds: a function from a stacked
 batch of samples, shape (n, height, width, channels), to one score per sample
-(or one vector per sample). It is built once per Python worker and fed
+(or one vector per sample). It is built once per task and fed
 ``batch_size`` samples at a time, so a network or any NumPy model runs where
 the samples already are, without collecting them anywhere.
 """
@@ -19,8 +19,6 @@ from pyspark.sql import types as T
 from tilegrade.functions.raster import inverted
 from tilegrade.operators.tiling import with_kernel_columns
 
-_MODELS: dict[int, Callable] = {}
-
 DTYPES = {"uint8": np.uint8, "float32": np.float32, "float64": np.float64}
 
 
@@ -74,12 +72,7 @@ def score_samples(
     With ``standardise``, samples are stored tiles: their values are inverted, scaled and
     standardised with the row's ``norm_mean`` and ``norm_std`` before the model sees them.
     """
-    key = id(make_model)
-
-    def model() -> Callable[[np.ndarray], np.ndarray]:
-        if key not in _MODELS:
-            _MODELS[key] = make_model()
-        return _MODELS[key]
+    built: list[Callable[[np.ndarray], np.ndarray]] = []  # filled by the first batch of a task
 
     def compute(batch: pa.RecordBatch) -> dict[str, list]:
         samples = _decode_samples(batch.column(sample_col))
@@ -88,10 +81,11 @@ def score_samples(
             samples = [None if x is None else (inverted(x) - m) / sd for x, (m, sd) in zip(samples, stats)]
         out: list = [None] * len(samples)
         idx = [i for i, s in enumerate(samples) if s is not None]
-        fn = model()
+        if idx and not built:
+            built.append(make_model())
         for start in range(0, len(idx), batch_size):
             chunk = idx[start : start + batch_size]
-            preds = np.asarray(fn(np.stack([samples[i] for i in chunk])))
+            preds = np.asarray(built[0](np.stack([samples[i] for i in chunk])))
             for i, p in zip(chunk, preds):
                 out[i] = [float(v) for v in np.ravel(p)] if vector else float(p)
         return {output: out}
