@@ -1,8 +1,34 @@
-"""Broadcast only within the checked size; beyond it the join shuffles."""
+"""Broadcasts and the batches of image kernels stay within their sizes."""
 
 from __future__ import annotations
 
-from tilegrade.functions.sizing import small_side
+import numpy as np
+import pytest
+from pyspark.sql import types as T
+
+from tilegrade.functions.sizing import BATCH_BYTES, BATCH_SETTING, small_side
+from tilegrade.operators import samples as SM
+from tilegrade.operators import tiling as TL
+from tilegrade.sources.tables import SCHEMAS
+
+
+@pytest.fixture()
+def unset_batches(spark):
+    """The session as a caller has it who sets no batch size."""
+    spark.conf.unset(BATCH_SETTING)
+    yield
+    spark.conf.unset(BATCH_SETTING)
+
+
+def slides(spark, count, height=8, width=8):
+    """``count`` grey slides in one partition."""
+    pixels = bytearray(np.full((height, width, 3), 100, np.uint8).tobytes())
+    rows = [(f"s{k}", 1, None, (height, width, 3, "uint8", pixels), None) for k in range(count)]
+    return spark.createDataFrame(rows, SCHEMAS["slide_images"]).select("image_id", "image").coalesce(1)
+
+
+def bytes_at_once(batch):
+    return {"bytes": [batch.nbytes] * batch.num_rows}
 
 
 def test_small_side_broadcasts_only_within_the_limit(spark):
@@ -19,3 +45,23 @@ def test_small_side_broadcasts_only_within_the_limit(spark):
         assert within.count() == beyond.count() == 50
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_large_samples_reach_the_next_kernel_a_few_at_a_time(spark, unset_batches):
+    samples = SM.samples(slides(spark, 12), num_tiles=4, size=256, normalise=False, pixels=True)  # 3 MB each
+    got = TL.with_kernel_columns(samples, bytes_at_once, [T.StructField("bytes", T.LongType())], drop=["sample"]).collect()
+    assert len(got) == 12
+    assert max(row.bytes for row in got) < BATCH_BYTES + (4 << 20)
+
+
+def test_kernel_columns_are_computed_a_few_rows_at_a_time(spark):
+    count = lambda batch: {"together": [batch.num_rows] * batch.num_rows}
+    got = TL.with_kernel_columns(slides(spark, 7), count, [T.StructField("together", T.IntegerType())], rows=3).collect()
+    assert [row.together for row in got] == [3, 3, 3, 3, 3, 3, 1]
+    assert [row.image_id for row in got] == [f"s{k}" for k in range(7)]
+
+
+def test_a_batch_size_set_by_the_caller_stays(spark, unset_batches):
+    spark.conf.set(BATCH_SETTING, "1m")
+    TL.with_checksum(slides(spark, 1), "image")
+    assert spark.conf.get(BATCH_SETTING) == "1m"

@@ -1,15 +1,24 @@
-"""Size checks before broadcasting, and shipping of Python kernels to workers."""
+"""Size checks before broadcasting, and running of Python kernels on workers in bounded memory."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Largest row count we broadcast for a key-only or per-slide side table. Such a
 # side is at most a few tens of bytes per row, so this keeps a broadcast under
 # roughly 100 MB; above it the join falls back to a shuffle join.
 BROADCAST_ROW_LIMIT = 2_000_000
 
+# Bytes of rows that a raster kernel gets or gives at a time, about. A batch always holds at
+# least one row, so a slide larger than this comes alone.
+BATCH_BYTES = 8 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``df`` with a broadcast hint when it holds at most ``max_rows`` rows.
@@ -30,3 +39,17 @@ def ship_package() -> None:
         cloudpickle.register_pickle_by_value(tilegrade)
     except ValueError:
         pass
+
+
+def map_rasters(
+    df: DataFrame, kernel: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: T.StructType | str
+) -> DataFrame:
+    """``df.mapInArrow`` for rows that hold images, a few megabytes of them in a worker at a time.
+
+    Spark's own limit is 64 MB a batch, which every worker holds several times over. The limit
+    can only be set on the session, where a value that the caller has set stays as it is.
+    """
+    ship_package()
+    conf = df.sparkSession.conf
+    conf.set(BATCH_SETTING, conf.get(BATCH_SETTING, str(BATCH_BYTES)))
+    return df.mapInArrow(kernel, schema)

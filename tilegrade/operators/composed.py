@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tilegrade.functions import raster as R
 from tilegrade.functions.hashing import uniform_value
-from tilegrade.functions.sizing import ship_package
+from tilegrade.functions.sizing import map_rasters
 from tilegrade.operators.samples import DOUBLES, mosaic_of, weighted_sum
 from tilegrade.operators.tiling import DEFAULT_THRESHOLD, DEFAULT_TILE_SIZE, PAD_VALUE, decode_rasters
 from tilegrade.sources.tables import IMAGE
@@ -105,7 +105,6 @@ def composed_samples(
     ``sample``, the pixels as float32. Slides without an image are left out.
     """
     R.check_pad_mode(pad_mode)
-    ship_package()
     on_tile, on_mosaic = named_functions(tile_functions), named_functions(mosaic_functions)
     keep = [f for f in slides.schema.fields if f.name != "image"]
     new = [T.StructField(name, T.IntegerType()) for name in ("height", "width", "channels")]
@@ -149,7 +148,7 @@ def composed_samples(
                 # One row at a time: a large slide's mosaic need not wait for others in memory.
                 yield pa.RecordBatch.from_pylist([slide | found | {"sample": pixels}], schema=arrow_schema)
 
-    return slides.mapInArrow(kernel, schema)
+    return map_rasters(slides, kernel, schema)
 
 
 def score_bags(
@@ -177,7 +176,6 @@ def score_bags(
     their mean ``output``.
     """
     R.check_pad_mode(pad_mode)
-    ship_package()
     side = R.grid_side(num_tiles)
     slots = range(side * side)
     schema = T.StructType.fromDDL(
@@ -234,4 +232,4 @@ def score_bags(
         if waiting:
             yield from finish()
 
-    return slides.select("image_id", "image", "bags", "norms").mapInArrow(kernel, schema)
+    return map_rasters(slides.select("image_id", "image", "bags", "norms"), kernel, schema)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tilegrade.functions.sizing import ship_package
+from tilegrade.functions.sizing import map_rasters
 from tilegrade.operators.tiling import decode_rasters, with_kernel_columns
 from tilegrade.session import materialize
 
@@ -88,7 +88,6 @@ def copy_links(images: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     White slides, null and empty images are nobody's copy. Slides with equal pixels are linked to the
     smallest id among them, and only that one is compared with others.
     """
-    ship_package()
     slides = materialize(describe_slides(images).where("inked > 0"))
     first = slides.groupBy("digest").agg(F.min("image_id").alias("first"))
     equal = slides.join(first, "digest").where("image_id > first").selectExpr("first a", "image_id b")
@@ -119,4 +118,4 @@ def copy_links(images: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
             keep = pa.array([are_copies(a, b, tolerance) for a, b in rasters], pa.bool_())
             yield batch.select(["a", "b"]).filter(keep)
 
-    return equal.union(both.select("a", "b", "image_a", "image_b").mapInArrow(verify, "a string, b string"))
+    return equal.union(map_rasters(both.select("a", "b", "image_a", "image_b"), verify, "a string, b string"))

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tilegrade.functions import raster as R
-from tilegrade.functions.sizing import ship_package
+from tilegrade.functions.sizing import BATCH_BYTES, map_rasters
 from tilegrade.operators.tiling import (
     DEFAULT_THRESHOLD,
     DEFAULT_TILE_SIZE,
@@ -161,7 +161,10 @@ def samples(
     ]
     if pixels:
         fields.append(T.StructField("sample", IMAGE))
-    return with_kernel_columns(slides, compute, fields, drop=["image"])
+    held = R.grid_side(num_tiles) ** 2 * s * s * 3 * 8  # bytes of a sample while it is made
+    return with_kernel_columns(
+        slides, compute, fields, drop=["image"], rows=max(1, BATCH_BYTES // max(1, held)) if pixels else None
+    )
 
 
 def augmented_samples(
@@ -180,7 +183,6 @@ def augmented_samples(
     Output: image_id, split, bag, the parameters, zsum and wsum.
     """
     R.check_pad_mode(pad_mode)
-    ship_package()
     s = int(size)
     schema = T.StructType(
         [
@@ -218,7 +220,7 @@ def augmented_samples(
                     out["wsum"].append(weighted_sum(sample))
             yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
 
-    return slides.select("image_id", "image", "norm_mean", "norm_std", "bags").mapInArrow(kernel, schema)
+    return map_rasters(slides.select("image_id", "image", "norm_mean", "norm_std", "bags"), kernel, schema)
 
 
 def channel_average(col: str, channels: int, finish=None) -> F.Column:

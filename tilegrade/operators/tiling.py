@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tilegrade.functions import raster as R
-from tilegrade.functions.sizing import ship_package, small_side
+from tilegrade.functions.sizing import map_rasters, ship_package, small_side
 from tilegrade.sources.tables import IMAGE
 
 DEFAULT_TILE_SIZE = 16
@@ -140,21 +140,28 @@ def with_kernel_columns(
     compute: Callable[[pa.RecordBatch], dict[str, list]],
     fields: Sequence[T.StructField],
     drop: Sequence[str] = (),
+    rows: int | None = None,
 ) -> DataFrame:
-    """Append the columns ``compute`` derives from each Arrow batch; other columns pass through."""
-    ship_package()
+    """Append the columns ``compute`` derives from each Arrow batch; other columns pass through.
+
+    With ``rows``, batches are computed and given out that many rows at a time, for columns much
+    larger than those they are derived from.
+    """
     keep = [f for f in df.schema.fields if f.name not in set(drop)]
     out_schema = T.StructType(keep + list(fields))
     arrow_schema = to_arrow_schema(out_schema)
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            new = compute(batch)
-            arrays = [batch.column(f.name).cast(arrow_schema.field(f.name).type) for f in keep]
-            arrays += [pa.array(new[f.name], type=arrow_schema.field(f.name).type) for f in fields]
-            yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
-
-    return df.mapInArrow(kernel, out_schema)
+        for whole in batches:
+            step = rows or max(1, whole.num_rows)
+            for start in range(0, whole.num_rows, step):
+                batch = whole.slice(start, step)
+                new = compute(batch)
+                arrays = [batch.column(f.name).cast(arrow_schema.field(f.name).type) for f in keep]
+                arrays += [pa.array(new[f.name], type=arrow_schema.field(f.name).type) for f in fields]
+                yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+
+    return map_rasters(df, kernel, out_schema)
 
 
 # ---------------------------------------------------------------------------

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tilegrade.functions.sizing import BATCH_BYTES, BATCH_SETTING
+
 _LOCAL_SCRATCH: dict[str, str] = {}
 
 
@@ -23,7 +25,7 @@ def build_session(master: str = "local[*]", partitions: int = 8, app: str = "til
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .config("spark.sql.execution.arrow.maxBytesPerBatch", str(64 << 20))
+        .config(BATCH_SETTING, str(BATCH_BYTES))
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
