@@ -65,3 +65,8 @@ def test_a_batch_size_set_by_the_caller_stays(spark, unset_batches):
     spark.conf.set(BATCH_SETTING, "1m")
     TL.with_checksum(slides(spark, 1), "image")
     assert spark.conf.get(BATCH_SETTING) == "1m"
+
+
+def test_tiling_takes_a_few_megabytes_of_slides_at_a_time(spark, unset_batches):
+    TL.cut_tiles(slides(spark, 1), pixels=False, metrics=["inverted_summary"])
+    assert int(spark.conf.get(BATCH_SETTING)) == BATCH_BYTES

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tilegrade.functions import raster as R
-from tilegrade.functions.sizing import map_rasters, ship_package, small_side
+from tilegrade.functions.sizing import map_rasters, small_side
 from tilegrade.sources.tables import IMAGE
 
 DEFAULT_TILE_SIZE = 16
@@ -279,7 +279,6 @@ def cut_tiles(
         raise ValueError(f"unknown tile metrics {sorted(unknown)}")
     if "mask_summary" in metrics and not masks:
         raise ValueError("the mask_summary metric needs masks=True")
-    ship_package()
     s = int(size)
     cap = int(cap or 0)
     metrics = list(metrics)
@@ -353,7 +352,7 @@ def cut_tiles(
         if out["image_id"]:
             yield emit(out)
 
-    return images.select(*cols).mapInArrow(kernel, schema)
+    return map_rasters(images.select(*cols), kernel, schema)
 
 
 # ---------------------------------------------------------------------------
