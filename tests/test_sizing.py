@@ -70,3 +70,23 @@ def test_a_batch_size_set_by_the_caller_stays(spark, unset_batches):
 def test_tiling_takes_a_few_megabytes_of_slides_at_a_time(spark, unset_batches):
     TL.cut_tiles(slides(spark, 1), pixels=False, metrics=["inverted_summary"])
     assert int(spark.conf.get(BATCH_SETTING)) == BATCH_BYTES
+
+
+@pytest.mark.parametrize("metric", ["checksum", "inverted_summary"])
+def test_a_large_slides_tiles_are_measured_in_parts(spark, monkeypatch, metric):
+    limit, measure = 1 << 20, TL.tile_metrics
+
+    def measure_few(tiles, masks, metrics):
+        if 8 * tiles.nbytes > limit:
+            raise MemoryError(f"{tiles.nbytes} bytes of tiles at once")
+        return measure(tiles, masks, metrics)
+
+    large = slides(spark, 1, 512, 512)
+    whole = TL.cut_tiles(large, pixels=False, keep_all=True, metrics=[metric]).collect()
+    monkeypatch.setattr(TL, "tile_metrics", measure_few)
+    parts = TL.cut_tiles(large, pixels=False, keep_all=True, metrics=[metric], flush_bytes=limit).collect()
+    assert len(whole) == len(parts) == 32 * 32
+    for part, other in zip(parts, whole):
+        assert part[:10] == other[:10]
+        # Weighted sums are dot products, whose last bits depend on how many tiles are multiplied at once.
+        assert np.allclose(np.hstack(part[10:]), np.hstack(other[10:]), rtol=1e-12, atol=0)

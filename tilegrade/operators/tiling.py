@@ -9,7 +9,7 @@ the kernel is exact because a slide is one row. Everything around the kernel
 labels, counting tiles) is plain DataFrame work.
 
 Per-tile numbers (checksums, channel statistics, inverted summaries, mask
-summaries) are computed in the same kernel for all of a slide's emitted tiles
+summaries) are computed in the same kernel for many of a slide's emitted tiles
 at once, so queries that need only numbers never serialise tile pixels. The
 tile kernels further down work row by row on tile rasters that were emitted
 or stored (augmentation, or statistics of a stored tile table) and are narrow
@@ -269,8 +269,9 @@ def cut_tiles(
     of pen marks before tiling, in the same pass. With ``decoder`` the image and
     mask columns hold file contents, decoded one slide at a time; rows whose
     image decodes to None are left out. ``metrics`` (names of
-    ``METRICS``) are computed for all of a slide's emitted tiles at once, so a
-    query that needs only numbers never serialises tile pixels. Output batches
+    ``METRICS``) are computed in the same pass, so a query that needs only
+    numbers never serialises tile pixels. A slide's tiles are taken together as
+    long as they and their 8-byte values fit into ``flush_bytes``. Output batches
     are cut at ``flush_rows`` tiles or ``flush_bytes`` of pixels.
     """
     R.check_pad_mode(pad_mode)
@@ -321,8 +322,8 @@ def cut_tiles(
                     m0 = np.zeros(img.shape[:2] + (1,), np.uint8) if msk is None else msk[:, :, :1]
                     mtiles = R.cut_grid(R.pad_to_grid(R.orient(m0), s, pad_mode, 0), s)
                 chosen = order if keep_all else order[kept[order]]
-                per_tile = tiles[0].nbytes + (mtiles[0].nbytes if masks and pixels else 0)
-                step = max(1, min(flush_rows, flush_bytes // per_tile)) if pixels else max(1, len(chosen))
+                per_tile = (tiles[0].nbytes + (mtiles[0].nbytes if masks else 0)) * (9 if metrics else 1)
+                step = max(1, min(flush_rows, flush_bytes // per_tile))
                 for start in range(0, len(chosen), step):
                     idx = chosen[start : start + step]
                     n = len(idx)
