@@ -12,10 +12,10 @@ from tilegrade.functions.grading import grade_with_cuts
 from tilegrade.functions.hashing import uniform
 from tilegrade.functions.sizing import small_side
 from tilegrade.operators import samples as SM
+from tilegrade.operators import sampling
 from tilegrade.operators import splits as S
 from tilegrade.operators.composed import ImageFunction, composed_samples, hide_corner, score_bags
 from tilegrade.operators.epochs import write_epoch
-from tilegrade.operators.sampling import shard_assignment, stratified_batches
 from tilegrade.operators.scoring import block_encoder, score_samples
 from tilegrade.operators.tiling import tile_version
 from tilegrade.plans.cohort import cohort_of
@@ -218,8 +218,8 @@ def epoch_samples_job(
     train = S.split_by_fold(S.fold_column(cohort, folds)).where((F.col("fold") == fold) & (F.col("split") == "train"))
     imaged = slides_at_level(t).select("image_id")
     slides = materialize(cohort.join(train, "image_id", "left_semi").join(imaged, "image_id", "left_semi").select("image_id", "isup_grade"))
-    batches = materialize(stratified_batches(slides, "isup_grade", batch_size, drop_last=True, seed=seed, epoch=epoch))
-    dealt = small_side(shard_assignment(spark, batches, shards))
+    batches = materialize(sampling.stratified_batches(slides, "isup_grade", batch_size, drop_last=True, seed=seed, epoch=epoch))
+    dealt = small_side(sampling.shard_assignment(spark, batches, shards))
 
     table = materialize(usable_stats(stats_for(t, cohort, folds)).where(F.col("fold") == fold).drop("fold"))
     tag = inputs_tag(spark, root, ["slides", "slide_images", "patients", "marked_slides", "excluded_slides", "tile_features"])
