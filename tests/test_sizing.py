@@ -90,3 +90,11 @@ def test_a_large_slides_tiles_are_measured_in_parts(spark, monkeypatch, metric):
         assert part[:10] == other[:10]
         # Weighted sums are dot products, whose last bits depend on how many tiles are multiplied at once.
         assert np.allclose(np.hstack(part[10:]), np.hstack(other[10:]), rtol=1e-12, atol=0)
+
+
+def test_tiling_from_files_reads_a_few_megabytes_of_them_at_a_time(spark, unset_batches):
+    files = spark.createDataFrame([("s0", b"12", b"12")], "image_id string, image binary, mask binary")
+    decode = lambda content: np.full((16, 16 * len(content), 3), 100, np.uint8)
+    tiles = TL.cut_tiles(files, masks=True, metrics=["checksum", "mask_summary"], decoder=decode)
+    assert int(spark.conf.get(BATCH_SETTING)) == BATCH_BYTES
+    assert tiles.count() == 2
