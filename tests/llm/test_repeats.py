@@ -72,6 +72,20 @@ def test_spelling_variants(spark):
     assert found["holidayest"][:2] == ("holidayes", "holiday")
 
 
+def test_words_are_counted_in_a_few_megabytes_of_text_at_a_time(spark, monkeypatch):
+    runs = spelling.letter_runs
+
+    def runs_of_few(data, offsets):
+        if len(data) > 4 << 20:
+            raise MemoryError(f"{len(data)} bytes of text at once")
+        return runs(data, offsets)
+
+    monkeypatch.setattr(spelling, "letter_runs", runs_of_few)
+    texts = rows(spark, ["Holiday holidays " * 4000, None] * 100).coalesce(1)  # 68 KB each
+    found = {(row.word, row.n) for row in spelling.count_words(texts).collect()}
+    assert found == {("holiday", 400_000), ("holidays", 400_000)}
+
+
 def plain_passages(texts, window):
     split = [words(text) for text in texts]
     counts = Counter(tuple(own[i : i + window]) for own in split for i in range(len(own) - window + 1))

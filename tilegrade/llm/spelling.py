@@ -20,14 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilegrade.llm.tables import map_batches, stored, text_or_empty
-from tilegrade.llm.words import row_slices, text_bytes, word_hashes, word_spans
+from tilegrade.llm.words import text_bytes, text_slices, word_hashes, word_spans
 
 #: Letters of a word: a to z, and the range of Latin-1 letters from À to ÿ.
 LETTERS = [*map(chr, range(0x61, 0x7B)), *map(chr, range(0xC0, 0x100))]
 PARTS = 4
 LEAST_LETTERS, LEAST_COUNT, RATIO = 6, 5, 5
-#: Bytes of text whose words are counted before the counts are passed on.
-COUNTED_BYTES = 16 << 20
+#: Bytes of text whose words are counted at a time, and of counted words that are added up before they are passed on.
+TEXT_BYTES, COUNTED_BYTES = 2 << 20, 8 << 20
 
 
 def letter_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -36,8 +36,8 @@ def letter_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     inside = (data >= 0x61) & (data <= 0x7A) | wide
     inside[1:] |= wide[:-1]
     begin, end, _ = word_spans(inside.view(np.uint8), offsets, np.array([True, False]))
-    before = np.append(0, np.cumsum(wide))
-    return begin, end, end - begin - before[end] + before[begin]
+    leads = np.flatnonzero(wide)
+    return begin, end, end - begin - np.searchsorted(leads, end) + np.searchsorted(leads, begin)
 
 
 def substrings(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pa.Array:
@@ -50,15 +50,26 @@ def substrings(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pa.Array
 def count_words(docs: DataFrame) -> DataFrame:
     """How often (``n``) each ``word`` of at least six letters occurs, A-Z in lower case."""
 
+    def counts_of(texts: pa.RecordBatch) -> pa.Table:
+        data, offsets = text_bytes(texts.column("text"))
+        begin, end, letters = letter_runs(data, offsets)
+        begin, end = begin[letters >= LEAST_LETTERS], end[letters >= LEAST_LETTERS]
+        _, first, counts = np.unique(word_hashes(data, begin, end), return_index=True, return_counts=True)
+        return pa.table({"word": substrings(data, begin[first], end[first]), "n": counts})
+
+    def added_up(parts: list[pa.Table]) -> list[pa.RecordBatch]:
+        total = pa.concat_tables(parts).group_by("word").aggregate([("n", "sum")])
+        return total.select(["word", "n_sum"]).rename_columns(["word", "n"]).to_batches()
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = text_bytes(batch.column(0))
-            for low, high in row_slices(offsets, COUNTED_BYTES):
-                part = data[offsets[low] : offsets[high]]
-                begin, end, letters = letter_runs(part, offsets[low : high + 1] - offsets[low])
-                begin, end = begin[letters >= LEAST_LETTERS], end[letters >= LEAST_LETTERS]
-                _, first, counts = np.unique(word_hashes(part, begin, end), return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([substrings(part, begin[first], end[first]), pa.array(counts)], ["word", "n"])
+        parts = []
+        for texts in text_slices(batches, TEXT_BYTES):
+            parts.append(counts_of(texts))
+            if sum(part.nbytes for part in parts) >= COUNTED_BYTES:
+                yield from added_up(parts)
+                parts = []
+        if parts:
+            yield from added_up(parts)
 
     return map_batches(docs.select(text_or_empty().alias("text")), count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 

@@ -7,8 +7,11 @@ outside a separator table; bytes of non-ASCII characters always belong to words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 U = np.uint64
 _MIX_A, _MIX_B, _STEP = U(0xBF58476D1CE4E5B9), U(0x94D049BB133111EB), U(0x9E3779B97F4A7C15)
@@ -122,3 +125,11 @@ def row_slices(offsets: np.ndarray, most: int = 4 << 20) -> list[tuple[int, int]
         cuts.append((row, min(end, rows)))
         row = end
     return cuts
+
+
+def text_slices(batches: Iterator[pa.RecordBatch], most: int, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` with at most ``most`` bytes of text at a time (a longer single row stands alone)."""
+    for batch in batches:
+        sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
+        for low, high in row_slices(np.append(0, np.cumsum(sizes, dtype=np.int64)), most):
+            yield batch.slice(low, high - low)
